@@ -321,3 +321,49 @@ def pathology_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFra
 def file_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = file_name_alerts(read_table(spark, tables_dir, "file_events"))
     return VersionedTable(spark, fresh_folder(spark, "file_alerts")).write(alerts)
+
+
+# ---- learned offline extractors ----------------------------------------------------------------
+
+def _learned(spark: SparkSession, tables_dir: str, name: str, label, output: str) -> DataFrame:
+    """Train, save the rules and the held-out accuracy, and return one prediction per note."""
+    from cohortkit.operators import learned
+    result = learned.learn_and_predict(read_table(spark, tables_dir, "clinical_notes"),
+                                       read_table(spark, tables_dir, "gold_labels"), label)
+    root = fresh_folder(spark, name)
+    VersionedTable(spark, f"{root}/rules").write(result.rules)
+    VersionedTable(spark, f"{root}/held_out_accuracy").write(result.accuracy)
+    return VersionedTable(spark, f"{root}/predictions").write(
+        result.predictions.select("note_id", F.col("prediction").alias(output))
+    )
+
+
+def learned_site_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortkit.operators.learned import site_label
+    return _learned(spark, tables_dir, "learned_site", site_label(F.col("primary_site")), "site_pred")
+
+
+def learned_stage_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortkit.operators.learned import stage_label
+    return _learned(spark, tables_dir, "learned_stage", stage_label(F.col("ajcc_stage")), "ajcc_stage_pred")
+
+
+# ---- model calls -------------------------------------------------------------------------------
+
+def note_extraction_live(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    """One extraction call per note (offline backend unless one is given), written once and read back."""
+    from cohortkit.operators import models
+    result = models.extract_notes(read_table(spark, tables_dir, "clinical_notes"), backend)
+    return VersionedTable(spark, fresh_folder(spark, "note_extraction")).write(result)
+
+
+def stage_answer(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    from cohortkit.operators import models
+    result = models.answer_question(read_table(spark, tables_dir, "clinical_notes"), models.STAGE_QUESTION, backend)
+    return VersionedTable(spark, fresh_folder(spark, "stage_answers")).write(result)
+
+
+def note_sentiment(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    from cohortkit.operators import models
+    result = models.score_sentiment(read_table(spark, tables_dir, "clinical_notes"), backend)
+    return VersionedTable(spark, fresh_folder(spark, "note_sentiment")).write(result)
