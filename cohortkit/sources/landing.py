@@ -31,7 +31,7 @@ class JsonLanding:
 
 def read_whole_files(spark: SparkSession, landing: str) -> DataFrame:
     """(``_file``, ``body``) of every file under ``landing``, each read whole."""
-    return spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(landing).select(
+    return spark.read.text(landing, wholetext=True, recursiveFileLookup=True).select(
         relative_file(spark, landing).alias("_file"), F.col("value").alias("body")
     )
 
