@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.sizing import bounded_broadcast
-from cohortkit.session import checkpoint_root
 
 FOLDS = 5
 MAX_WORDS = 3
@@ -41,22 +40,31 @@ class LearnedExtraction:
     accuracy: DataFrame     # notes, correct, accuracy
 
 
-def note_ngrams(notes: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """Distinct word n-grams of each note: (note_id, gram, words)."""
-    words = F.filter(F.split(F.lower(F.col("note_text")), "[^a-z]+"), lambda w: w != "")
-    def gram_at(n: int):
-        return lambda i: F.struct(F.array_join(F.slice(F.col("_w"), i + 1, n), " ").alias("gram"), F.lit(n).alias("words"))
+def note_ngrams(notes: DataFrame, max_words: int = MAX_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Word n-grams (1 to ``max_words`` words) of each note row: (note_id, *keep, gram, words).
 
-    per_size = []
+    The word list is zipped with itself shifted by one and two places and
+    exploded once, so each n-gram is a plain projection of neighbouring words
+    (linear in the text, inside whole-stage code generation).  A gram
+    repeated within a note appears repeatedly; callers that count notes per
+    gram take distinct rows.
+    """
+    words = F.filter(F.split(F.lower(F.col("note_text")), "[^a-z]+"), lambda w: w != "")
+    w = F.col("_w")
+    shifted = [F.slice(w, k + 1, F.greatest(F.size(w), F.lit(1))).alias(f"w{k}") for k in range(max_words)]
+    positions = (
+        notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull())
+        .select("note_id", *keep, words.alias("_w"))
+        .select("note_id", *keep, F.explode(F.arrays_zip(*shifted)).alias("_z"))
+    )
+    grams = []
     for n in range(1, max_words + 1):
-        starts = F.when(F.size("_w") >= n, F.sequence(F.lit(0), F.size("_w") - n)).otherwise(F.array().cast("array<int>"))
-        per_size.append(F.transform(starts, gram_at(n)))
+        parts = [F.col(f"_z.w{k}") for k in range(n)]
+        grams.append(F.when(parts[-1].isNotNull(), F.struct(F.concat_ws(" ", *parts).alias("gram"), F.lit(n).alias("words"))))
     return (
-        notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull())
-        .select("note_id", words.alias("_w"))
-        .select("note_id", F.explode(F.array_distinct(F.flatten(F.array(*per_size)))).alias("_g"))
-        .select("note_id", "_g.gram", "_g.words")
-        .distinct()
+        positions.select("note_id", *keep, F.explode(F.array(*grams)).alias("_g"))
+        .where(F.col("_g").isNotNull())
+        .select("note_id", *keep, "_g.gram", "_g.words")
     )
 
 
@@ -97,32 +105,44 @@ def train_rules(grams: DataFrame, labels: DataFrame, folds: int = FOLDS, min_sup
     )
 
 
-def predict(grams: DataFrame, note_models: DataFrame, rules: DataFrame) -> DataFrame:
-    """Best firing rule per note under the note's model; null when none fires."""
-    fired = grams.join(note_models, "note_id").join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
+def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Best firing rule per note under the note's model; null when none fires.
+
+    A labelled note uses the model of its fold, every other note the model
+    trained on all labels.  The notes' n-grams stream through a join with
+    the rules (broadcast when proven small), so only firing rules reach the
+    shuffle, one row per note after a partial maximum.
+    """
+    model = F.when(F.col("_t"), fold_of(F.col("note_id"), folds)).otherwise(F.lit(folds))
+    tagged = notes.join(bounded_broadcast(train_ids.select("note_id", F.lit(True).alias("_t")), RULE_ROWS), "note_id", "left")
+    tagged = tagged.withColumn("model", model)
+    fired = note_ngrams(tagged, keep=("model",)).join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
     best = F.max(F.struct("precision", "words", "support", F.col("label")))
     chosen = fired.groupBy("note_id").agg(best.alias("_b")).select("note_id", F.col("_b.label").alias("prediction"))
-    return note_models.select("note_id").join(chosen, "note_id", "left")
+    note_ids = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).select("note_id").distinct()
+    return note_ids.join(chosen, "note_id", "left")
 
 
 def learn_and_predict(notes: DataFrame, gold: DataFrame, label: Column, folds: int = FOLDS,
-                      min_support: int = MIN_SUPPORT, min_precision: float = MIN_PRECISION) -> LearnedExtraction:
-    """Train on gold labels paired with note text and predict every note (cross-fitted where labelled)."""
-    # The n-grams feed training, prediction and the note list; checkpointing them cuts the lineage once.
-    notes.sparkSession.sparkContext.getCheckpointDir() or checkpoint_root(notes.sparkSession)
-    grams = note_ngrams(notes).checkpoint()
+                      min_support: int = MIN_SUPPORT, min_precision: float = MIN_PRECISION,
+                      save_rules=None, save_predictions=None) -> LearnedExtraction:
+    """Train on gold labels paired with note text and predict every note (cross-fitted where labelled).
+
+    ``save_rules`` and ``save_predictions`` persist an intermediate result and
+    return it read back, so prediction and scoring do not retrain.
+    """
+    notes = notes.select("note_id", "note_text")
+    texts = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull())
     labels = single_labels(gold, label)
+    train_labels = labels.join(texts.select("note_id").distinct(), "note_id", "left_semi")
+    train_grams = note_ngrams(texts.join(train_labels.select("note_id"), "note_id", "left_semi")).distinct()
+    rules = train_rules(train_grams, train_labels, folds, min_support, min_precision)
+    if save_rules is not None:
+        rules = save_rules(rules)
+    predictions = predict(notes, train_labels.select("note_id"), rules, folds)
+    if save_predictions is not None:
+        predictions = save_predictions(predictions)
     labelled_ids = gold.select("note_id").distinct()
-    train_labels = labels.join(grams.select("note_id").distinct(), "note_id", "left_semi")
-    rules = train_rules(grams, train_labels, folds, min_support, min_precision)
-    note_ids = grams.select("note_id").distinct().unionByName(
-        notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).select("note_id")
-    ).distinct()
-    is_train = train_labels.select("note_id", F.lit(True).alias("_t"))
-    note_models = note_ids.join(is_train, "note_id", "left").select(
-        "note_id", F.when(F.col("_t"), fold_of(F.col("note_id"), folds)).otherwise(F.lit(folds)).alias("model")
-    )
-    predictions = predict(grams, note_models, rules)
     scored = labels.join(predictions, "note_id").join(labelled_ids, "note_id", "left_semi")
     correct = F.coalesce(F.col("label") == F.col("prediction"), F.col("label").isNull() & F.col("prediction").isNull())
     accuracy = scored.agg(

@@ -326,16 +326,16 @@ def file_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- learned offline extractors ----------------------------------------------------------------
 
 def _learned(spark: SparkSession, tables_dir: str, name: str, label, output: str) -> DataFrame:
-    """Train, save the rules and the held-out accuracy, and return one prediction per note."""
+    """Train, save the rules (the model), predict every note, save the held-out accuracy."""
     from cohortkit.operators import learned
-    result = learned.learn_and_predict(read_table(spark, tables_dir, "clinical_notes"),
-                                       read_table(spark, tables_dir, "gold_labels"), label)
     root = fresh_folder(spark, name)
-    VersionedTable(spark, f"{root}/rules").write(result.rules)
-    VersionedTable(spark, f"{root}/held_out_accuracy").write(result.accuracy)
-    return VersionedTable(spark, f"{root}/predictions").write(
-        result.predictions.select("note_id", F.col("prediction").alias(output))
+    result = learned.learn_and_predict(
+        read_table(spark, tables_dir, "clinical_notes"), read_table(spark, tables_dir, "gold_labels"), label,
+        save_rules=VersionedTable(spark, f"{root}/rules").write,
+        save_predictions=VersionedTable(spark, f"{root}/predictions").write,
     )
+    VersionedTable(spark, f"{root}/held_out_accuracy").write(result.accuracy)
+    return result.predictions.select("note_id", F.col("prediction").alias(output))
 
 
 def learned_site_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
