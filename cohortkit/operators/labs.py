@@ -201,7 +201,7 @@ def lab_counts(labs: DataFrame, current: DataFrame) -> DataFrame:
     one row per patient on each side.
     """
     counts = labs.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(F.count(F.lit(1)).alias("lab_count"))
-    patients = bounded_broadcast(current.select("patient_id").distinct(), PER_PATIENT_ROWS)
+    patients = bounded_broadcast(current.select("patient_id"), PER_PATIENT_ROWS)
     return counts.join(patients, "patient_id", "left_semi").orderBy(F.col("lab_count").desc(), "patient_id")
 
 
@@ -218,7 +218,7 @@ def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20, tracke
     without a full per-patient count.  Their counts are then recounted exactly
     through a broadcast of those ``k`` ids, so each estimate is the true count.
     """
-    patients = bounded_broadcast(current.select("patient_id").distinct(), PER_PATIENT_ROWS)
+    patients = bounded_broadcast(current.select("patient_id"), PER_PATIENT_ROWS)
     eligible = labs.where(F.col("patient_id").isNotNull()).join(patients, "patient_id", "left_semi")
     top = eligible.agg(F.expr(f"approx_top_k(patient_id, {int(k)}, {int(tracked)})").alias("_top")).select(F.explode("_top").alias("_t"))
     candidates = F.broadcast(top.select(F.col("_t.item").alias("patient_id")))
