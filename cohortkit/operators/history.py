@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.time import ntz
+
 TRACKED = ("primary_site", "ajcc_stage", "tnm_stage")
 HISTORY_COLUMNS = ("patient_id", *TRACKED, "loaded_at", "valid_from", "valid_to")
 HISTORY_SCHEMA = (
@@ -25,9 +27,7 @@ HISTORY_SCHEMA = (
 
 
 def _instant(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def latest_per_patient(extractions: DataFrame, order_by: str = "note_id") -> DataFrame:

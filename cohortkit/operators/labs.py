@@ -9,11 +9,11 @@ _loaded_at is the least among the rows sharing their result id.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.time import ntz
 from cohortkit.functions.labs import lab_file_name_ok, lab_value_number
 from cohortkit.operators.sizing import LOOKUP_ROWS, PER_PATIENT_ROWS, bounded_broadcast
 
@@ -26,9 +26,7 @@ CURATED_SCHEMA = (
 
 
 def _instant(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def type_lab_values(raw: DataFrame) -> DataFrame:

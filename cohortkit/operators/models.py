@@ -15,9 +15,7 @@ model quality.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

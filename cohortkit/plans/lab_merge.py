@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.time import ntz
 from cohortkit.operators import labs
 from cohortkit.sources.storage import BatchTable
 
@@ -14,7 +15,7 @@ def batch_merge(spark: SparkSession, raw: DataFrame, split, merged_at, root: str
 
     Returns the inserted rows as appended to the table (batch 1).
     """
-    split_at = F.lit(split).cast("timestamp_ntz")
+    split_at = ntz(split)
     table = BatchTable(spark, f"{root}/lab_results")
     existing = labs.type_lab_values(raw.where(F.col("_loaded_at") < split_at)).withColumn(
         "merged_at", F.lit(None).cast("timestamp_ntz")

@@ -12,7 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortkit.functions.time import ntz
 
 from cohortkit.operators.quality import DataTestFailure
 from cohortkit.plans.registry import RegistryBuild
@@ -40,8 +43,8 @@ def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime = NIGHT
     mart = build.cohort_mart
     report = build.quality_report(fail=False)
     status = "failed" if build.failed_tests else "succeeded"
-    record = spark.createDataFrame([Row(as_of=as_of, status=status, failed_tests=len(build.failed_tests))],
-                                   "as_of timestamp_ntz, status string, failed_tests int")
+    record = spark.range(1).select(ntz(as_of).alias("as_of"), F.lit(status).alias("status"),
+                                   F.lit(len(build.failed_tests)).alias("failed_tests"))
     build.table("run_log").write(record)
     if raise_on_failure and build.failed_tests:
         raise DataTestFailure(f"nightly build at {as_of} failed data tests: {build.failed_tests}")

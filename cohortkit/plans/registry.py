@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.time import ntz
 from cohortkit.operators import extraction as ex
 from cohortkit.operators import history as hist
 from cohortkit.operators import marts
@@ -70,7 +71,7 @@ class RegistryBuild:
         store = self.table("patient_history")
         current = hist.empty_history(self.spark)
         for as_of in self.snapshot_runs:
-            rows = self.extraction_store.where(F.col("replied_at") < F.lit(as_of).cast("timestamp_ntz"))
+            rows = self.extraction_store.where(F.col("replied_at") < ntz(as_of))
             current = store.write(hist.snapshot(current, hist.latest_per_patient(rows), as_of))
         return current
 
