@@ -51,3 +51,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/cohortkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 512 << 20) -> dict[str, str]:
+    """Runtime SQL settings sized for jobs reading about ``input_bytes`` of Parquet.
+
+    Shuffles start with one partition per ``partition_bytes`` of input
+    (between 200 and 200,000) and adaptive execution coalesces small ones and
+    splits skewed ones; scans split files at the same size, so tasks stay
+    well inside executor memory at any scale.
+    """
+    partitions = min(200_000, max(200, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+    }
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def apply_scale_settings(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Set ``scale_settings`` for the size of ``tables_dir`` on the session and return them."""
+    settings = scale_settings(folder_bytes(spark, tables_dir))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
