@@ -236,3 +236,37 @@ def file_key_ranges(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
         F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def value_quality(raw: DataFrame) -> DataFrame:
+    """Per test name: rows, values that type as numbers, non-null values that do not, and null values.
+
+    Shows which tests report text results (such as '3+') that the numeric
+    typing turns into null, before anyone relies on the curated numbers.
+    """
+    number = lab_value_number(F.col("test_value"))
+    return raw.groupBy("test_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(number).alias("numeric"),
+        F.count_if(F.col("test_value").isNotNull() & number.isNull()).alias("non_numeric"),
+        F.count_if(F.col("test_value").isNull()).alias("null_values"),
+    ).select("test_name", "rows", "numeric", "non_numeric", "null_values",
+             (F.col("numeric") / F.col("rows")).alias("numeric_share"))
+
+
+def late_arrivals(raw: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per landed file: rows, rows collected more than ``late_days`` before the file landed, and the longest delay.
+
+    The insert-only merge accepts late rows whatever their age; this report
+    shows how late they come, per file.
+    """
+    delay_days = F.datediff(F.col("_loaded_at"), F.col("collected_at"))
+    return (
+        raw.where(F.col("_file").isNotNull())
+        .groupBy("_file")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(delay_days > late_days).alias("late_rows"),
+            F.max(delay_days).alias("max_delay_days"),
+        )
+    )

@@ -367,3 +367,11 @@ def note_sentiment(spark: SparkSession, tables_dir: str, backend=None) -> DataFr
     from cohortkit.operators import models
     result = models.score_sentiment(read_table(spark, tables_dir, "clinical_notes"), backend)
     return VersionedTable(spark, fresh_folder(spark, "note_sentiment")).write(result)
+
+
+def lab_value_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labs.value_quality(_raw_labs(spark, tables_dir))
+
+
+def late_lab_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labs.late_arrivals(_raw_labs(spark, tables_dir))
