@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from cohortkit.functions.replies import _pairs_without_repeats, _reject_constant
+from cohortkit.functions.replies import _pairs_without_repeats, _reject_constant, compact_json
 
 # The UDFs below travel to Python workers by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +40,7 @@ def split_documents(body: str | None) -> list[str] | None:
     except (ValueError, RecursionError):
         return None
     items = value if isinstance(value, list) else [value]
-    return [json.dumps(item, ensure_ascii=False, separators=(",", ":")) for item in items]
+    return [compact_json(item) for item in items]
 
 
 @F.pandas_udf(ArrayType(StringType()))

@@ -65,7 +65,17 @@ def canonical_json_text(text: str | None) -> str | None:
         value = json.loads(text, object_pairs_hook=_pairs_without_repeats, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return compact_json(value)
+
+
+def compact_json(value) -> str:
+    """Compact JSON with characters kept as they are; escaped only where UTF-8 cannot carry them (lone surrogates)."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        text = json.dumps(value, ensure_ascii=True, separators=(",", ":"))
+    return text
 
 
 @F.pandas_udf(StringType())

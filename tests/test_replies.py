@@ -33,3 +33,12 @@ def test_extraction_cases(spark):
             tuple(expected), name
     failures = {r["note_id"]: r["reason"] for r in reply_failures(replies).collect()}
     assert failures == {name: reason for name, _, _, reason in CASES if reason is not None}
+
+
+def test_lone_surrogate_does_not_fail_the_job(spark):
+    # A made-up reply escaping half of a surrogate pair; Spark strings cannot hold it, so one
+    # replacement character stands in for it and the row is kept.
+    replies = spark.createDataFrame([("N1", "P1", "m", '{"primary_site": "lung \\ud800"}')],
+                                    "note_id string, patient_id string, model string, reply string")
+    site = extract_replies(replies).first()["primary_site"]
+    assert site.startswith("lung ") and len(site) == 6
