@@ -7,8 +7,8 @@ Arrow batches, and a failure on one row is recorded in an ``error`` column
 instead of failing the job.  Callers write the results once, since every
 action on a lazy plan would call the model again.
 
-Without a backend, each job uses a deterministic offline stand-in written as
-JVM expressions over the note text.  The offline stand-ins say nothing about
+Without a backend, each job uses a deterministic offline backend written as
+JVM expressions over the note text.  The offline backends say nothing about
 model quality.
 """
 

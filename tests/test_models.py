@@ -1,4 +1,4 @@
-"""Model calls through a pluggable backend: batching, per-row failures, offline stand-ins."""
+"""Model calls through a pluggable backend: batching, per-row failures, offline backends."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def test_backend_extraction_records_failures(spark):
     assert got["N3"]["treatments"] == ["x"]
 
 
-def test_offline_stand_ins(spark):
+def test_offline_backends(spark):
     answers = {r["note_id"]: (r["answer"], r["score"]) for r in models.answer_question(notes(spark)).collect()}
     assert answers == {"N1": ("IV", 1.0), "N2": (None, 0.0), "N3": ("IIIA", 1.0)}
     scores = [r["sentiment"] for r in models.score_sentiment(notes(spark)).collect()]

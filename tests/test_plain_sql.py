@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the same raw tables."""
+"""Jobs against their plain SQL versions, run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cohortkit.plans import jobs
-from cohortkit.plans.oracle import reference_sql
+from cohortkit.plans.sql_versions import plain_sql
 from tests import brute
 
 TABLES = ["clinical_notes", "lab_results_raw", "model_replies", "gold_labels", "pathology_files", "file_events",
@@ -24,9 +24,9 @@ def duck(tables_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, tables_dir, duck, name):
-    cursor = duck.execute(reference_sql()[name])
+@pytest.mark.parametrize("name", sorted(plain_sql()))
+def test_job_matches_plain_sql(spark, tables_dir, duck, name):
+    cursor = duck.execute(plain_sql()[name])
     columns = [d[0] for d in cursor.description]
     expected = brute.bag([dict(zip(columns, row)) for row in cursor.fetchall()], columns)
     got = getattr(jobs, name)(spark, tables_dir)
