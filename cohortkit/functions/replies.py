@@ -103,19 +103,30 @@ def string_field(parsed: Column, key: str) -> Column:
     return F.when(_is_type(value, "STRING"), F.variant_get(value, "$", "string"))
 
 
-def list_field(parsed: Column, key: str) -> Column:
-    """The key's array as strings, in order; empty when missing or null; null when not an array."""
+def list_field(parsed: Column, key: str, missing: str = "empty") -> Column:
+    """The key's array as strings, in order; null when not an array.
+
+    A missing or null key gives an empty list (``missing="empty"``) or null
+    (``missing="null"``).
+    """
     value = F.variant_get(parsed, f"$.{key}", "variant")
-    empty = F.array().cast("array<string>")
+    empty = F.array().cast("array<string>") if missing == "empty" else F.lit(None).cast("array<string>")
     return (
         F.when(value.isNull() | F.is_variant_null(value), empty)
         .when(_is_type(value, "ARRAY"), F.try_variant_get(value, "$", "array<string>"))
     )
 
 
-def registry_fields(parsed: Column) -> list[Column]:
+def registry_fields(parsed: Column, missing_lists: str = "empty") -> list[Column]:
     """The five registry columns; all null unless the reply parsed to an object."""
     obj = is_object(parsed)
     cols = [F.when(obj, string_field(parsed, k)).alias(k) for k in STRING_FIELDS]
-    cols += [F.when(obj, list_field(parsed, k)).alias(k) for k in LIST_FIELDS]
+    cols += [F.when(obj, list_field(parsed, k, missing_lists)).alias(k) for k in LIST_FIELDS]
     return cols
+
+
+def require_parsed(cleaned: Column, parsed: Column) -> Column:
+    """``parsed``, or a job failure naming the first reply that is not exactly one JSON value."""
+    return F.when(cleaned.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("reply is not valid JSON: "), F.substring(cleaned, 1, 200)))
+                  ).otherwise(parsed)

@@ -105,9 +105,12 @@ def _fill_pct(column: str) -> F.Column:
     return F.when(F.count(F.lit(1)) > 0, tenths / F.lit(10.0))
 
 
-def fill_rates(mart: DataFrame) -> DataFrame:
-    """Percent of mart rows with a site and with a stage; null on an empty mart."""
-    return mart.agg(_fill_pct("primary_site").alias("site_fill_pct"), _fill_pct("ajcc_stage").alias("stage_fill_pct"))
+FILL_RATE_COLUMNS = {"primary_site": "site_fill_pct", "ajcc_stage": "stage_fill_pct"}
+
+
+def fill_rates(mart: DataFrame, columns: dict[str, str] = FILL_RATE_COLUMNS) -> DataFrame:
+    """Percent of rows where each column is not null (output name per column); null on an empty input."""
+    return mart.agg(*[_fill_pct(c).alias(name) for c, name in columns.items()])
 
 
 def dashboard_metrics(mart: DataFrame, stages: Sequence[str] | None = None, n_top: int = 15) -> DataFrame:

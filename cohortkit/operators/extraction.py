@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.replies import clean_reply, is_object, parse_reply, registry_fields
+from cohortkit.functions.replies import clean_reply, is_object, parse_reply, registry_fields, require_parsed
 from cohortkit.functions.text import EXTRACTION_INSTRUCTION, extraction_prompt
 
 EXTRACTION_COLUMNS = (
@@ -20,16 +20,22 @@ EXTRACTION_COLUMNS = (
 STAGED_COLUMNS = ("note_id", "patient_id", "primary_site", "ajcc_stage", "tnm_stage", "treatments", "biomarkers")
 
 
-def extract_replies(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One extraction row per reply: strip fences, parse strictly, project the registry fields.
+def extract_replies(replies: DataFrame, keep: tuple[str, ...] = (), strict: bool = False,
+                    missing_lists: str = "empty") -> DataFrame:
+    """One extraction row per reply: strip fences, parse, project the registry fields.
 
-    ``keep`` names extra reply columns carried through (such as replied_at).
+    Parsing is tolerant by default: a reply that is not exactly one JSON value
+    keeps its row with null fields.  ``strict=True`` fails the job on such a
+    reply instead.  ``missing_lists`` chooses an empty list or null for a
+    missing list key.  ``keep`` names extra reply columns carried through
+    (such as replied_at).
     """
-    parsed = replies.select(
-        "note_id", "patient_id", F.col("reply").alias("raw_json"), *keep,
-        parse_reply(clean_reply(F.col("reply"))).alias("_parsed"),
-    )
-    return parsed.select("note_id", "patient_id", "raw_json", *registry_fields(F.col("_parsed")), *keep)
+    cleaned = clean_reply(F.col("reply"))
+    parsed = parse_reply(cleaned)
+    if strict:
+        parsed = require_parsed(cleaned, parsed)
+    rows = replies.select("note_id", "patient_id", F.col("reply").alias("raw_json"), *keep, parsed.alias("_parsed"))
+    return rows.select("note_id", "patient_id", "raw_json", *registry_fields(F.col("_parsed"), missing_lists), *keep)
 
 
 def reply_failures(replies: DataFrame) -> DataFrame:

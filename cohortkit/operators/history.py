@@ -49,47 +49,54 @@ def latest_per_patient(extractions: DataFrame, order_by: str = "note_id") -> Dat
     )
 
 
-def _version(patient_id, tracked: dict, loaded_at, valid_from, valid_to) -> F.Column:
+def _version(key: str, key_value, tracked: dict, loaded_at, valid_from, valid_to) -> F.Column:
     return F.struct(
-        patient_id.alias("patient_id"),
-        *[tracked[c].alias(c) for c in TRACKED],
+        key_value.alias(key),
+        *[value.alias(name) for name, value in tracked.items()],
         loaded_at.cast("timestamp_ntz").alias("loaded_at"),
         valid_from.cast("timestamp_ntz").alias("valid_from"),
         valid_to.cast("timestamp_ntz").alias("valid_to"),
     )
 
 
-def snapshot(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
-    """The history after one snapshot run at ``as_of`` over ``latest`` (one row per patient).
+def snapshot(history: DataFrame, latest: DataFrame, as_of, key: str = "patient_id",
+             tracked: tuple[str, ...] = TRACKED) -> DataFrame:
+    """The history after one snapshot run at ``as_of`` over ``latest`` (one row per ``key``).
 
     Closed versions pass through untouched.  Open versions meet the run's
-    rows in one full outer join on patient_id, and each joined row emits the
-    zero to two versions it stands for (kept, closed, opened).
+    rows in one full outer join on the key, and each joined row emits the
+    zero to two versions it stands for (kept, closed, opened).  Tracked
+    columns compare exactly, null equal only to null.
     """
     at = _instant(as_of)
-    history = history.select(*HISTORY_COLUMNS)
+    columns = (key, *tracked, "loaded_at", "valid_from", "valid_to")
+    history = history.select(*columns)
     closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull()).select(
-        "patient_id", F.struct(*[F.col(c) for c in HISTORY_COLUMNS]).alias("o")
-    )
-    run = latest.select("patient_id", F.struct(*[F.col(c) for c in TRACKED]).alias("c"))
-    joined = open_.join(run, "patient_id", "full_outer")
+    open_ = history.where(F.col("valid_to").isNull()).select(key, F.struct(*[F.col(c) for c in columns]).alias("o"))
+    run = latest.select(key, F.struct(*[F.col(c) for c in tracked]).alias("c"))
+    joined = open_.join(run, key, "full_outer")
     o, c = F.col("o"), F.col("c")
     same = F.lit(True)
-    for col in TRACKED:
+    for col in tracked:
         same = same & o[col].eqNullSafe(c[col])
     has_o, has_c = o.isNotNull(), c.isNotNull()
     null_ts = F.lit(None).cast("timestamp_ntz")
-    kept = F.when(has_o & (~has_c | same), _version(o["patient_id"], {k: o[k] for k in TRACKED},
-                                                     o["loaded_at"], o["valid_from"], o["valid_to"]))
-    closing = F.when(has_o & has_c & ~same, _version(o["patient_id"], {k: o[k] for k in TRACKED},
-                                                      o["loaded_at"], o["valid_from"], at))
-    opened = F.when(has_c & (~has_o | ~same), _version(F.col("patient_id"), {k: c[k] for k in TRACKED},
-                                                        at, at, null_ts))
+    old_values = {k: o[k] for k in tracked}
+    kept = F.when(has_o & (~has_c | same), _version(key, o[key], old_values, o["loaded_at"], o["valid_from"], o["valid_to"]))
+    closing = F.when(has_o & has_c & ~same, _version(key, o[key], old_values, o["loaded_at"], o["valid_from"], at))
+    opened = F.when(has_c & (~has_o | ~same), _version(key, F.col(key), {k: c[k] for k in tracked}, at, at, null_ts))
     emitted = joined.select(F.explode(F.filter(F.array(kept, closing, opened), lambda v: v.isNotNull())).alias("v"))
     return closed.unionByName(emitted.select("v.*"))
 
 
+def check_run_order(history: DataFrame, as_of) -> None:
+    """Refuse a snapshot run dated before the history's latest version start (a rerun at the same instant is fine)."""
+    latest_start = history.agg(F.max("valid_from")).first()[0]
+    at = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    if latest_start is not None and at < latest_start:
+        raise ValueError(f"snapshot run at {at} is before the latest version start {latest_start}")
+
+
 def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 

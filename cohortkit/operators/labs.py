@@ -67,14 +67,19 @@ def first_deliveries(raw: DataFrame, merged_at=None) -> DataFrame:
     )
 
 
-def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, max_broadcast_keys: int = LOOKUP_ROWS) -> DataFrame:
+def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, max_broadcast_keys: int = LOOKUP_ROWS,
+                      dedupe_source: bool = False) -> DataFrame:
     """Rows of ``source`` a MERGE ... WHEN NOT MATCHED THEN INSERT on result_id would insert.
 
     Every source row with a null id or an id absent from the target lands,
-    repeats included.  The target is narrowed to the source's ids first; when
-    the source's distinct ids are proven few, they are broadcast so the large
+    repeats included.  With ``dedupe_source``, null ids are dropped and each
+    new id lands once, from its first delivery (as ``dedupe_first_delivery``
+    picks it).  The target is narrowed to the source's ids first; when the
+    source's distinct ids are proven few, they are broadcast so the large
     target is filtered without a shuffle.
     """
+    if dedupe_source:
+        source = first_delivery_rows(source)
     source_ids = source.where(F.col("result_id").isNotNull()).select("result_id").distinct()
     existing = target_ids.select("result_id").where(F.col("result_id").isNotNull())
     existing = existing.join(bounded_broadcast(source_ids, max_broadcast_keys), "result_id", "left_semi").distinct()
@@ -82,22 +87,24 @@ def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, max_b
     return type_lab_values(inserted).withColumn("merged_at", _instant(merged_at))
 
 
-def dedupe_first_delivery(raw: DataFrame) -> DataFrame:
-    """One row per non-null result id from its first delivery.
-
-    Ties on _loaded_at go to the least test value as text (null last), then the
-    least collected_at (null last).  A grouped minimum of a struct, so it
-    pre-aggregates in every task.
-    """
+def first_delivery_rows(raw: DataFrame) -> DataFrame:
+    """One raw row per non-null result id: least _loaded_at, then least test value (null last), then
+    least collected_at (null last).  A grouped minimum of a struct, so it pre-aggregates in every task."""
     order = F.struct(
         F.col("_loaded_at"), F.col("test_value").isNull(), F.col("test_value"),
         F.col("collected_at").isNull(), F.col("collected_at"), F.col("patient_id"), F.col("test_name"),
     )
-    best = F.min(F.struct(order.alias("_o"), "patient_id", "test_name", "test_value", "collected_at"))
+    others = [c for c in raw.columns if c != "result_id"]
+    best = F.min(F.struct(order.alias("_o"), *[F.col(c) for c in others]))
     rows = raw.where(F.col("result_id").isNotNull()).groupBy("result_id").agg(best.alias("_b"))
-    return rows.select(
-        "result_id", "_b.patient_id", "_b.test_name", lab_value_number(F.col("_b.test_value")).alias("test_value_num"),
-        "_b.collected_at",
+    return rows.select("result_id", *[F.col(f"_b.{c}").alias(c) for c in others])
+
+
+def dedupe_first_delivery(raw: DataFrame) -> DataFrame:
+    """The curated lab rows with source de-duplication: one typed row per non-null result id."""
+    return first_delivery_rows(raw).select(
+        "result_id", "patient_id", "test_name", lab_value_number(F.col("test_value")).alias("test_value_num"),
+        "collected_at",
     )
 
 

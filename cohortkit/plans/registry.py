@@ -71,6 +71,7 @@ class RegistryBuild:
         store = self.table("patient_history")
         current = hist.empty_history(self.spark)
         for as_of in self.snapshot_runs:
+            hist.check_run_order(current, as_of)
             rows = self.extraction_store.where(F.col("replied_at") < ntz(as_of))
             current = store.write(hist.snapshot(current, hist.latest_per_patient(rows), as_of))
         return current

@@ -120,3 +120,21 @@ class BatchTable:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*[self.batch_path(i) for i in ids])
+
+
+def materialize(spark: SparkSession, df: DataFrame, root: str, name: str, layer: str | None = None,
+                kind: str = "table", default_layer: str = "staging") -> DataFrame:
+    """Publish ``df`` as a view or a table of a layer.
+
+    The layer name is used as given, trimmed, or ``default_layer`` when it is
+    empty.  A view is a temporary view named ``<layer>_<name>`` that stays
+    lazy; a table is written as the next version of ``<root>/<layer>/<name>``
+    and returned as read back.
+    """
+    schema = (layer or "").strip() or default_layer
+    if kind == "view":
+        df.createOrReplaceTempView(f"{schema}_{name}")
+        return df
+    if kind != "table":
+        raise ValueError(f"unknown kind {kind!r}")
+    return VersionedTable(spark, f"{root.rstrip('/')}/{schema}/{name}").write(df)
