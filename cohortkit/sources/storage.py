@@ -86,7 +86,14 @@ class VersionedTable:
 
 
 class BatchTable:
-    """An append-only table whose batches are idempotent under their ids."""
+    """An append-only table whose batches are idempotent under their ids.
+
+    ``compact`` folds every complete batch up to an id into one
+    ``compact=<id>`` folder; readers then read that folder plus the later
+    batches, so a long-running stream does not list and open one folder per
+    micro-batch forever.  Batch folders are kept, so a request for an older
+    prefix (a replayed micro-batch) still reads exactly the batches before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -95,12 +102,18 @@ class BatchTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
+    def compact_path(self, through: int) -> str:
+        return f"{self.path}/compact={through}"
+
+    def _complete(self, prefix: str, path_of) -> list[int]:
+        return [i for i in _numbered(child_names(self.spark, self.path), prefix)
+                if path_exists(self.spark, f"{path_of(i)}/_SUCCESS")]
+
     def batch_ids(self) -> list[int]:
-        done = []
-        for batch_id in _numbered(child_names(self.spark, self.path), "batch="):
-            if path_exists(self.spark, f"{self.batch_path(batch_id)}/_SUCCESS"):
-                done.append(batch_id)
-        return done
+        return self._complete("batch=", self.batch_path)
+
+    def compactions(self) -> list[int]:
+        return self._complete("compact=", self.compact_path)
 
     def next_batch_id(self) -> int:
         ids = _numbered(child_names(self.spark, self.path), "batch=")
@@ -109,17 +122,39 @@ class BatchTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
+    def _paths(self, before: int | None) -> list[str]:
+        ids = [i for i in self.batch_ids() if before is None or i < before]
+        usable = [c for c in self.compactions() if before is None or c < before]
+        if usable:
+            base = usable[-1]
+            return [self.compact_path(base)] + [self.batch_path(i) for i in ids if i > base]
+        return [self.batch_path(i) for i in ids]
+
     def read(self, schema=None, before: int | None = None) -> DataFrame | None:
         """All complete batches (or those with id below ``before``); ``None`` when there are none."""
-        ids = [i for i in self.batch_ids() if before is None or i < before]
-        if not ids:
+        paths = self._paths(before)
+        if not paths:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[self.batch_path(i) for i in ids])
+        return reader.parquet(*paths)
+
+    def compact(self, through: int | None = None) -> int | None:
+        """Fold the complete batches up to ``through`` (default: all) into one folder; returns its id."""
+        ids = self.batch_ids()
+        if through is not None:
+            ids = [i for i in ids if i <= through]
+        if not ids:
+            return None
+        last = ids[-1]
+        if last in self.compactions():
+            return last
+        rows = self.read(before=last + 1)
+        rows.write.mode("overwrite").parquet(self.compact_path(last))
+        return last
 
 
 def materialize(spark: SparkSession, df: DataFrame, root: str, name: str, layer: str | None = None,

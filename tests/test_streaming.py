@@ -81,3 +81,29 @@ def test_ingest_stream_takes_each_file_once(spark):
         ("R2", None, "PSA ", None, dt.datetime(2025, 1, 1, 11), "lab_results/lab_results_20250101_a.csv"),
         ("R3", "P2", "Free PSA", "1.5", None, "lab_results/archive/lab_results_20250102_b.csv"),
     ]
+
+
+def test_compaction_keeps_every_prefix(spark):
+    table = BatchTable(spark, fresh_folder(spark, "compact-test"))
+    for i in range(5):
+        table.write_batch(spark.createDataFrame([(f"R{i}",), (f"R{i}",)], "result_id string"), i)
+    assert table.compact(2) == 2
+    assert sorted(r[0] for r in table.read().collect()) == sorted(f"R{i}" for i in range(5) for _ in range(2))
+    assert sorted(r[0] for r in table.read(before=2).collect()) == ["R0", "R0", "R1", "R1"]
+    assert sorted(r[0] for r in table.read(before=4).collect()) == sorted(f"R{i}" for i in range(4) for _ in range(2))
+    table.write_batch(spark.createDataFrame([("R5",)], "result_id string"), 5)
+    assert table.compact() == 5
+    assert table.read().count() == 11
+
+
+def test_merge_stream_with_compaction(spark):
+    root = fresh_folder(spark, "merge-compact")
+    raw, curated = BatchTable(spark, f"{root}/raw"), BatchTable(spark, f"{root}/curated")
+    waves = [rows(("R1", "1", T[0])), rows(("R1", "2", T[1]), ("R2", "3", T[1])), rows(("R2", "4", T[2]), ("R3", "5", T[2]))]
+    for i, wave in enumerate(waves):
+        raw.write_batch(spark.createDataFrame(wave, RAW_SCHEMA), i)
+        lab_streams.merge_lab_changes(lab_streams.lab_changes(spark, raw.path), curated, f"{root}/checkpoint",
+                                      {"availableNow": True}, compact_every=1).awaitTermination()
+    assert curated.compactions()
+    got = sorted((r["result_id"], r["test_value_num"]) for r in lab_streams.read_curated(spark, curated).collect())
+    assert got == [("R1", 1.0), ("R2", 3.0), ("R3", 5.0)]
