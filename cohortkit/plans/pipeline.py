@@ -34,7 +34,7 @@ class NightlyRun:
 
 def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime = NIGHTLY_AS_OF,
                 root: str | None = None, raise_on_failure: bool = True) -> NightlyRun:
-    build = RegistryBuild(spark, tables_dir, root=root, snapshot_runs=(as_of,))
+    build = RegistryBuild(spark, tables_dir, root=root, snapshot_runs=(as_of,), load_crosswalk=True)
     build.extraction_store
     build.crosswalk
     build.history

@@ -34,11 +34,12 @@ class RegistryBuild:
     """One run of the registry build over the raw tables of ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None,
-                 snapshot_runs=SNAPSHOT_RUNS):
+                 snapshot_runs=SNAPSHOT_RUNS, load_crosswalk: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root or fresh_folder(spark, "registry")
         self.snapshot_runs = tuple(snapshot_runs)
+        self.load_crosswalk = load_crosswalk
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
@@ -63,7 +64,9 @@ class RegistryBuild:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return self.table("site_crosswalk").write(self.raw("site_crosswalk").select("site_label", "icdo3_code"))
+        """The site crosswalk; loaded into this run's folder (replacing it) when the build owns the seed."""
+        seed = self.raw("site_crosswalk").select("site_label", "icdo3_code")
+        return self.table("site_crosswalk").write(seed) if self.load_crosswalk else seed
 
     @cached_property
     def history(self) -> DataFrame:
