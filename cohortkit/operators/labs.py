@@ -217,20 +217,31 @@ def labs_with_current_version(labs: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
-    """Heavy hitters among current patients' labs from a frequent-items sketch, counts then made exact.
-
-    The sketch (built partially per task and merged) picks ``k`` candidates
-    without a full per-patient count.  Their counts are then recounted exactly
-    through a broadcast of those ``k`` ids, so each estimate is the true count.
+    """The ``k`` patients with the most labs, without a full per-patient count when a sketch suffices.
+
+    A frequent-items sketch (built partially per task and merged) is exact
+    while it holds every distinct item, which a theta-sketch estimate of the
+    distinct patients checks first (with a wide margin).  Then the sketch's
+    top ``k`` are the true top ``k``, and their counts are recounted exactly
+    through a broadcast of those ``k`` ids.  When there are too many patients
+    for that guarantee, the exact per-patient count (pre-aggregated in every
+    task) ranks them instead, so no heavy hitter can be missed.
     """
     patients = bounded_broadcast(current.select("patient_id"), PER_PATIENT_ROWS)
     eligible = labs.where(F.col("patient_id").isNotNull()).join(patients, "patient_id", "left_semi")
-    top = eligible.agg(F.expr(f"approx_top_k(patient_id, {int(k)}, {int(tracked)})").alias("_top")).select(F.explode("_top").alias("_t"))
-    candidates = F.broadcast(top.select(F.col("_t.item").alias("patient_id")))
-    exact = eligible.join(candidates, "patient_id", "left_semi").groupBy("patient_id").agg(
-        F.count(F.lit(1)).cast("double").alias("lab_count_est")
-    )
-    return exact.orderBy(F.col("lab_count_est").desc(), "patient_id")
+    distinct_estimate = eligible.agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", 14)).alias("n")
+    ).first()["n"] or 0
+    if distinct_estimate * 1.1 <= tracked / 2:
+        top = eligible.agg(F.expr(f"approx_top_k(patient_id, {int(k)}, {int(tracked)})").alias("_top"))
+        candidates = F.broadcast(top.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias("patient_id")))
+        counts = eligible.join(candidates, "patient_id", "left_semi").groupBy("patient_id").agg(
+            F.count(F.lit(1)).cast("double").alias("lab_count_est")
+        )
+    else:
+        counts = eligible.groupBy("patient_id").agg(F.count(F.lit(1)).cast("double").alias("lab_count_est")) \
+            .orderBy(F.col("lab_count_est").desc(), "patient_id").limit(k)
+    return counts.orderBy(F.col("lab_count_est").desc(), "patient_id")
 
 
 def cluster_by(df: DataFrame, keys: list[str]) -> DataFrame:
