@@ -38,25 +38,32 @@ def call_backend(df: DataFrame, text_col: str, backend, method: str, out_schema:
     """
     out_cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
 
+    empty = tuple([None] * len(out_cols))
+
+    def call(texts):
+        """Outputs and errors for texts; a failing call is retried text by text so one bad input
+        does not void the others, and null texts are not sent at all."""
+        outputs, errors = [None] * len(texts), [None] * len(texts)
+        sent = [i for i, text in enumerate(texts) if text is not None]
+        try:
+            for i, out in zip(sent, getattr(backend, method)([texts[i] for i in sent]) if sent else []):
+                outputs[i] = out
+        except Exception:
+            for i in sent:
+                try:
+                    outputs[i] = getattr(backend, method)([texts[i]])[0]
+                except Exception as failure:
+                    outputs[i], errors[i] = empty, f"{type(failure).__name__}: {failure}"[:500]
+        return outputs, errors
+
     def run(batches):
         for pdf in batches:
-            results, errors = [], []
             texts = pdf[text_col].tolist()
+            results, errors = [], []
             for start in range(0, len(texts), batch_size):
-                chunk = texts[start:start + batch_size]
-                try:
-                    outs = getattr(backend, method)(chunk)
-                    results.extend(outs)
-                    errors.extend([None] * len(chunk))
-                except Exception as exc:
-                    for text in chunk:
-                        try:
-                            results.append(getattr(backend, method)([text])[0])
-                            errors.append(None)
-                        except Exception as one:
-                            results.append(tuple([None] * len(out_cols)))
-                            errors.append(f"{type(one).__name__}: {one}"[:500])
-                    del exc
+                outs, errs = call(texts[start:start + batch_size])
+                results.extend(outs)
+                errors.extend(errs)
             out = pdf[list(keep)].copy()
             for i, name in enumerate(out_cols):
                 out[name] = [r[i] if r is not None else None for r in results]
