@@ -142,15 +142,19 @@ class BatchTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def compact(self, through: int | None = None) -> int | None:
-        """Fold the complete batches up to ``through`` (default: all) into one folder; returns its id."""
+    def compact(self, through: int | None = None, rewrite: bool = False) -> int | None:
+        """Fold the complete batches up to ``through`` (default: all) into one folder; returns its id.
+
+        An existing compaction of the same batches is kept unless ``rewrite``
+        (a replayed batch may have rewritten the last of them).
+        """
         ids = self.batch_ids()
         if through is not None:
             ids = [i for i in ids if i <= through]
         if not ids:
             return None
         last = ids[-1]
-        if last in self.compactions():
+        if last in self.compactions() and not rewrite:
             return last
         rows = self.read(before=last + 1)
         rows.write.mode("overwrite").parquet(self.compact_path(last))
