@@ -107,3 +107,11 @@ def test_merge_stream_with_compaction(spark):
     assert curated.compactions()
     got = sorted((r["result_id"], r["test_value_num"]) for r in lab_streams.read_curated(spark, curated).collect())
     assert got == [("R1", 1.0), ("R2", 3.0), ("R3", 5.0)]
+
+
+def test_union_of_ingest_paths(spark):
+    from cohortkit.operators.labs import union_ingest_paths
+    streamed = spark.createDataFrame([("R1", "lab_results/a.csv")], "result_id string, _file string")
+    batch = spark.createDataFrame([("R2", "exports/b.csv", 7)], "result_id string, _file string, clinic_id bigint")
+    got = sorted(tuple(r) for r in union_ingest_paths(streamed, batch).select("result_id", "ingest_path", "clinic_id").collect())
+    assert got == [("R1", "stream", None), ("R2", "batch", 7)]
