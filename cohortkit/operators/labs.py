@@ -36,25 +36,20 @@ def type_lab_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def _spread_key() -> F.Column:
-    """The result id, or for a null id a hash of the whole row, so null ids never pile into one task."""
-    row_hash = F.xxhash64("patient_id", "test_name", "test_value", "collected_at", "_file", "_loaded_at")
-    return F.coalesce(F.col("result_id"), F.concat(F.lit("\u0000"), row_hash.cast("string")))
-
-
 def earliest_arrival_rows(raw: DataFrame) -> DataFrame:
     """Rows whose _loaded_at is the least among rows with their result id; null ids always kept.
 
-    One shuffle on the result id with a windowed minimum.  Rows with a null id
-    are spread by a hash of the row instead of meeting in one partition.
+    The least _loaded_at per id is a grouped minimum, pre-aggregated in every
+    task.  Rows then meet it in a left semi join on (result_id, _loaded_at):
+    the shuffle hashes both keys, so an id delivered many times spreads over
+    partitions, and adaptive execution can split a skewed partition of the
+    semi join (a window by id could do neither).  Rows with a null id never
+    enter the join.
     """
-    keyed = raw.withColumn("_key", _spread_key())
-    first = F.min("_loaded_at").over(Window.partitionBy("_key"))
-    return (
-        keyed.withColumn("_first", first)
-        .where(F.col("result_id").isNull() | (F.col("_loaded_at") == F.col("_first")))
-        .drop("_key", "_first")
-    )
+    ids = raw.where(F.col("result_id").isNotNull())
+    first = ids.groupBy("result_id").agg(F.min("_loaded_at").alias("_loaded_at"))
+    kept = ids.join(first, ["result_id", "_loaded_at"], "left_semi")
+    return kept.unionByName(raw.where(F.col("result_id").isNull()))
 
 
 def first_deliveries(raw: DataFrame, merged_at=None) -> DataFrame:
