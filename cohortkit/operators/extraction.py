@@ -95,28 +95,48 @@ def _normalised(c):
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
 
 
+def _field_values(df: DataFrame) -> DataFrame:
+    """(note_id, field, value) with each scored field's normalised value, one row per input row and field."""
+    return df.select("note_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), _normalised(F.col(f)).alias("value")) for f in SCORED_FIELDS
+    ])))
+
+
 def score_extractions(extractions: DataFrame, gold: DataFrame) -> DataFrame:
     """True and false positives, misses, precision, recall and micro-F1 per field and overall.
 
     Every gold row is paired with every extraction row of its note (or with
-    none, a null prediction).  Values compare after trimming and lower-casing.
+    none, a null prediction), values compared after trimming and
+    lower-casing.  The pairs are never built: per note and field, with G gold
+    rows (g of them non-null), P prediction rows (p non-null, P taken as 1
+    when the note has none) and E the pairs of equal non-null values (the sum
+    over values of gold count times prediction count), tp = E,
+    fp = p * G - E and fn = g * P - E.  Every step is an aggregate by note,
+    so a note with many copies costs no more than its counts.
     """
-    g = gold.select("note_id", *[F.col(f).alias(f"g_{f}") for f in SCORED_FIELDS])
-    e = extractions.select("note_id", *[F.col(f).alias(f"p_{f}") for f in SCORED_FIELDS])
-    pairs = g.join(e, "note_id", "left")
-    per_field = []
-    for f in SCORED_FIELDS:
-        gv, pv = _normalised(F.col(f"g_{f}")), _normalised(F.col(f"p_{f}"))
-        both = gv.isNotNull() & pv.isNotNull()
-        equal = both & (gv == pv)
-        per_field.append(F.struct(
-            F.lit(f).alias("field"),
-            equal.cast("long").alias("tp"),
-            (pv.isNotNull() & ~F.coalesce(equal, F.lit(False))).cast("long").alias("fp"),
-            (gv.isNotNull() & ~F.coalesce(equal, F.lit(False))).cast("long").alias("fn"),
-        ))
-    flat = pairs.select(F.inline(F.array(*per_field)))
-    counts = flat.rollup("field").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+    gold_values = _field_values(gold)
+    pred_values = _field_values(extractions)
+    gold_counts = gold_values.groupBy("note_id", "field").agg(
+        F.count(F.lit(1)).alias("g_rows"), F.count("value").alias("g_nonnull"))
+    pred_counts = pred_values.groupBy("note_id", "field").agg(
+        F.count(F.lit(1)).alias("p_rows"), F.count("value").alias("p_nonnull"))
+    g_by_value = gold_values.where(F.col("value").isNotNull()).groupBy("note_id", "field", "value").agg(
+        F.count(F.lit(1)).alias("g_n"))
+    p_by_value = pred_values.where(F.col("value").isNotNull()).groupBy("note_id", "field", "value").agg(
+        F.count(F.lit(1)).alias("p_n"))
+    equal = g_by_value.join(p_by_value, ["note_id", "field", "value"]).groupBy("note_id", "field").agg(
+        F.sum(F.col("g_n") * F.col("p_n")).alias("eq"))
+    per_note = (
+        gold_counts.join(pred_counts, ["note_id", "field"], "left")
+        .join(equal, ["note_id", "field"], "left")
+        .select(
+            "field",
+            F.coalesce("eq", F.lit(0)).alias("tp"),
+            (F.coalesce("p_nonnull", F.lit(0)) * F.col("g_rows") - F.coalesce("eq", F.lit(0))).alias("fp"),
+            (F.col("g_nonnull") * F.coalesce("p_rows", F.lit(1)) - F.coalesce("eq", F.lit(0))).alias("fn"),
+        )
+    )
+    counts = per_note.rollup("field").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
 
     def ratio(num, den):
