@@ -38,22 +38,27 @@ def reply_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies that gave no usable object, with the reason, to review or re-prompt."""
     return extraction.reply_failures(read_table(spark, tables_dir, "model_replies"))
 
 
 def staged_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging view of the extraction table: the seven columns the marts read."""
     return RegistryBuild(spark, tables_dir).staged
 
 
 def note_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One extraction prompt per note: the fixed instruction followed by the note text."""
     return extraction.note_prompts(read_table(spark, tables_dir, "clinical_notes"))
 
 
 def extraction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prompts of the five first notes (by note id as text), to check before paying for a full run."""
     return extraction.extraction_preview(read_table(spark, tables_dir, "clinical_notes"))
 
 
 def extraction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted site, AJCC stage and TNM scored against gold labels, per field and overall."""
     build = RegistryBuild(spark, tables_dir)
     return extraction.score_extractions(build.extractions, read_table(spark, tables_dir, "gold_labels"))
 
@@ -61,14 +66,17 @@ def extraction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- history -----------------------------------------------------------------------------------
 
 def latest_note_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's latest extraction (greatest note id as text), the patient dimension's input."""
     return history.latest_per_patient(RegistryBuild(spark, tables_dir).extractions)
 
 
 def patient_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient history after the two snapshot runs of the registry build."""
     return RegistryBuild(spark, tables_dir).history
 
 
 def current_patient_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open version of every patient in the history."""
     return RegistryBuild(spark, tables_dir).current_versions
 
 
@@ -108,41 +116,50 @@ def replay_runs(build: RegistryBuild, runs: list, table: str = "patient_history_
 
 
 def patient_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient history as monthly snapshot runs from 2023-02 to 2027-03 would leave it."""
     return backfill_history(RegistryBuild(spark, tables_dir))
 
 
 def patient_version_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's version in force on 2025-07-01 in the backfilled history."""
     return history.version_as_of(backfill_history(RegistryBuild(spark, tables_dir)), AS_OF_LOOKUP)
 
 
 # ---- marts and quality -------------------------------------------------------------------------
 
 def diagnoses_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The diagnosis fact: one row per extraction and matching crosswalk code, written."""
     return RegistryBuild(spark, tables_dir).diagnoses
 
 
 def encounters_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encounter fact: one row per extraction with its patient's current version start, written."""
     return RegistryBuild(spark, tables_dir).encounters
 
 
 def cohort_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort mart: current patients with all their diagnoses, written."""
     return RegistryBuild(spark, tables_dir).cohort_mart
 
 
 def unmapped_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted sites the crosswalk cannot code, with the diagnoses and patients they affect."""
     return marts.unmapped_sites(RegistryBuild(spark, tables_dir).diagnoses)
 
 
 def not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the marts whose required identifiers are null."""
     build = RegistryBuild(spark, tables_dir)
     return quality.not_null_failures(build.diagnoses, build.cohort_mart)
 
 
 def unique_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis ids that occur more than once in the diagnosis fact."""
     return quality.unique_failures(RegistryBuild(spark, tables_dir).diagnoses)
 
 
 def accepted_stage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort mart stages outside the accepted list, with their row counts."""
     return quality.accepted_value_failures(RegistryBuild(spark, tables_dir).cohort_mart)
 
 
@@ -167,46 +184,57 @@ def _mart(spark, tables_dir):
 
 
 def cohort_stage_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage picker values: distinct non-null stages of the cohort mart."""
     return cohort.stage_list(_mart(spark, tables_dir))
 
 
 def cohort_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort mart rows at the example stage pick (IIIA, IV, IIIC)."""
     return cohort.cohort_filter(_mart(spark, tables_dir), EXAMPLE_STAGE_PICK)
 
 
 def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients and sites of the whole cohort, and the number of stages picked."""
     return cohort.cohort_summary(_mart(spark, tables_dir))
 
 
 def patients_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients per AJCC stage of the cohort mart: the flagship question."""
     return cohort.patients_by_stage(_mart(spark, tables_dir))
 
 
 def approx_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort summary with sketch-based distinct counts, for very large marts."""
     return cohort.approx_cohort_summary(_mart(spark, tables_dir))
 
 
 def approx_patients_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per stage from mergeable theta sketches, for interactive use on large marts."""
     return cohort.approx_patients_by_stage(_mart(spark, tables_dir))
 
 
 def treatment_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per treatment mention of the cohort."""
     return cohort.treatment_mentions(_mart(spark, tables_dir))
 
 
 def treatment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per treatment in the cohort."""
     return cohort.treatment_counts(_mart(spark, tables_dir))
 
 
 def top_treatments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most mentioned treatments, ranked."""
     return cohort.top_treatments(_mart(spark, tables_dir))
 
 
 def mart_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of cohort mart rows with a site and with a stage."""
     return cohort.fill_rates(_mart(spark, tables_dir))
 
 
 def cohort_dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cohort explorer panel as one long (panel, label, value) table."""
     return cohort.dashboard_metrics(_mart(spark, tables_dir))
 
 
@@ -223,30 +251,37 @@ def curated_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lab_value_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lab rows with the value typed to a number where it is one."""
     return labs.type_lab_values(_raw_labs(spark, tables_dir))
 
 
 def lab_duplicate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result ids delivered more than once, and whether their values disagree."""
     return labs.duplicate_results(_raw_labs(spark, tables_dir))
 
 
 def lab_ingest_paths_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lab rows tagged with the path (stream, batch, unknown) that landed them."""
     return labs.tag_ingest_path(_raw_labs(spark, tables_dir))
 
 
 def lab_ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last file, last load time, files and rows of the raw lab table."""
     return labs.ingest_status(_raw_labs(spark, tables_dir))
 
 
 def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed lab file: naming rule, deliveries, rows and distinct results."""
     return labs.landed_file_audit(_raw_labs(spark, tables_dir))
 
 
 def lab_pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many files an equality filter on test_name = 'PSA' must read, from file key ranges."""
     return labs.pruning_report(_raw_labs(spark, tables_dir), "PSA")
 
 
 def lab_merge_dedupe_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated lab table with source de-duplication: one row per result id."""
     return labs.dedupe_first_delivery(_raw_labs(spark, tables_dir))
 
 
@@ -258,26 +293,31 @@ def lab_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def psa_lab_counts_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PSA-like labs (test name containing 'psa' in any case) per current patient, ranked."""
     build = RegistryBuild(spark, tables_dir)
     return labs.lab_counts(labs.labs_matching(curated_labs(spark, tables_dir), "%psa%"), build.current_versions)
 
 
 def psa_lab_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labs named exactly 'PSA' per current patient, ranked."""
     build = RegistryBuild(spark, tables_dir)
     return labs.lab_counts(labs.labs_named(curated_labs(spark, tables_dir), "PSA"), build.current_versions)
 
 
 def approx_top_lab_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty patients with the most PSA-like labs."""
     build = RegistryBuild(spark, tables_dir)
     return labs.approx_top_patients(labs.labs_matching(curated_labs(spark, tables_dir), "%psa%"), build.current_versions, 20)
 
 
 def labs_of_current_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated labs with their patient's current version start."""
     build = RegistryBuild(spark, tables_dir)
     return labs.labs_with_current_version(curated_labs(spark, tables_dir), build.current_versions)
 
 
 def cohort_with_lab_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort mart with each patient's number of curated labs."""
     build = RegistryBuild(spark, tables_dir)
     return marts.with_lab_counts(build.cohort_mart, curated_labs(spark, tables_dir))
 
@@ -291,11 +331,13 @@ def lab_table_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- notes, pathology, file events -------------------------------------------------------------
 
 def note_deidentification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes with e-mails, phone numbers and record numbers masked, written before notes leave landing."""
     masked = notes.deidentify_notes(read_table(spark, tables_dir, "clinical_notes"))
     return VersionedTable(spark, fresh_folder(spark, "notes_deidentified")).write(masked)
 
 
 def notes_reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes files loaded more than once, with the rows the extra loads added."""
     return notes.reloaded_files(read_table(spark, tables_dir, "clinical_notes"))
 
 
@@ -311,14 +353,17 @@ def pathology_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pathology_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed pathology file: picked, parsed, documents landed and landings."""
     return pathology.load_report(read_table(spark, tables_dir, "pathology_files"))
 
 
 def pathology_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pathology report ids landed more than once, and how many contents they have."""
     return pathology.duplicate_reports(pathology.flatten_reports(pathology.land_documents(_landed_pathology(spark, tables_dir))))
 
 
 def file_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One advisory alert per created object whose name breaks the lab naming rule, written."""
     alerts = file_name_alerts(read_table(spark, tables_dir, "file_events"))
     return VersionedTable(spark, fresh_folder(spark, "file_alerts")).write(alerts)
 
@@ -339,11 +384,13 @@ def _learned(spark: SparkSession, tables_dir: str, name: str, label, output: str
 
 
 def learned_site_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary site predicted for every note by the n-gram model learned from gold labels."""
     from cohortkit.operators.learned import site_label
     return _learned(spark, tables_dir, "learned_site", site_label(F.col("primary_site")), "site_pred")
 
 
 def learned_stage_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AJCC stage predicted for every note by the n-gram model learned from gold labels."""
     from cohortkit.operators.learned import stage_label
     return _learned(spark, tables_dir, "learned_stage", stage_label(F.col("ajcc_stage")), "ajcc_stage_pred")
 
@@ -358,20 +405,24 @@ def note_extraction_live(spark: SparkSession, tables_dir: str, backend=None) ->
 
 
 def stage_answer(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    """The answer to 'What is the cancer stage?' for every note, with its score."""
     from cohortkit.operators import models
     result = models.answer_question(read_table(spark, tables_dir, "clinical_notes"), models.STAGE_QUESTION, backend)
     return VersionedTable(spark, fresh_folder(spark, "stage_answers")).write(result)
 
 
 def note_sentiment(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    """A sentiment score in [-1, 1] for every note."""
     from cohortkit.operators import models
     result = models.score_sentiment(read_table(spark, tables_dir, "clinical_notes"), backend)
     return VersionedTable(spark, fresh_folder(spark, "note_sentiment")).write(result)
 
 
 def lab_value_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test name: values that type as numbers, fail typing or are missing."""
     return labs.value_quality(_raw_labs(spark, tables_dir))
 
 
 def late_lab_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed lab file: rows collected more than 30 days before the file landed."""
     return labs.late_arrivals(_raw_labs(spark, tables_dir))
