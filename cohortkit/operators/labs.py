@@ -97,7 +97,8 @@ def first_delivery_rows(raw: DataFrame) -> DataFrame:
 
 def dedupe_first_delivery(raw: DataFrame) -> DataFrame:
     """The curated lab rows with source de-duplication: one typed row per non-null result id."""
-    return first_delivery_rows(raw).select(
+    needed = raw.select("result_id", "patient_id", "test_name", "test_value", "collected_at", "_loaded_at")
+    return first_delivery_rows(needed).select(
         "result_id", "patient_id", "test_name", lab_value_number(F.col("test_value")).alias("test_value_num"),
         "collected_at",
     )
