@@ -47,7 +47,8 @@ def earliest_arrival_rows(raw: DataFrame) -> DataFrame:
     enter the join.
     """
     ids = raw.where(F.col("result_id").isNotNull())
-    first = ids.groupBy("result_id").agg(F.min("_loaded_at").alias("_loaded_at"))
+    # One row per result id grows with the data, so it is shuffled, never broadcast.
+    first = ids.groupBy("result_id").agg(F.min("_loaded_at").alias("_loaded_at")).hint("merge")
     kept = ids.join(first, ["result_id", "_loaded_at"], "left_semi")
     return kept.unionByName(raw.where(F.col("result_id").isNull()))
 
