@@ -1,11 +1,17 @@
-"""A learned offline extractor: a decision list over word n-grams, trained on gold labels.
+"""Learned offline extractors, trained on gold labels paired with note text.
 
-Training counts, for every word n-gram (1 to 3 lower-case alphabetic words)
-of the labelled notes, how often each label goes with it.  A rule maps an
-n-gram to its most frequent label when that label's smoothed precision
-(count / (n-gram count + 1)) is high enough and it was seen often enough.
-A note is labelled by the best rule among its n-grams (highest precision,
-then longest n-gram, then most support), or null when no rule fires.
+Two methods, both trained and applied as Spark jobs:
+
+* ``vocabulary`` (default): the labels seen in training form the vocabulary.
+  Each vocabulary label is written as lower-case words; its precision is how
+  often, in training notes where its words occur, it is the gold label
+  (smoothed as (right + 1) / (seen + 2)).  A note gets the longest vocabulary
+  label whose words it contains, ties by precision, or null when none with
+  enough precision occurs.
+* ``ngram_rules``: a decision list over word n-grams.  A rule maps an n-gram
+  to its most frequent label when that label's smoothed precision
+  (count / (n-gram count + 1)) is high enough and it was seen often enough;
+  a note takes the best firing rule.
 
 Predictions for labelled notes come from cross-fitting: notes are split into
 folds by a hash of the note id, and a labelled note is predicted by the model
@@ -13,7 +19,7 @@ trained on the other folds.  Every other note is predicted by the model
 trained on all labels.  All folds are trained in one pass: counts are taken
 per fold once, then summed per model.
 
-The rules table is the saved model; ``held_out_accuracy`` reports the
+The rules table is the saved model; the accuracy table reports the
 cross-fitted accuracy over notes with exactly one label row.
 """
 
@@ -30,6 +36,7 @@ FOLDS = 5
 MAX_WORDS = 3
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.6
+VOCABULARY_MIN_PRECISION = 0.3
 RULE_ROWS = 2_000_000
 
 
@@ -105,7 +112,43 @@ def train_rules(grams: DataFrame, labels: DataFrame, folds: int = FOLDS, min_sup
     )
 
 
-def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int = FOLDS) -> DataFrame:
+def label_words(label: Column) -> Column:
+    """A label as the lower-case words note n-grams are made of."""
+    return F.array_join(F.filter(F.split(F.lower(label), "[^a-z]+"), lambda w: w != ""), " ")
+
+
+def train_vocabulary(grams: DataFrame, labels: DataFrame, folds: int = FOLDS,
+                     min_precision: float = VOCABULARY_MIN_PRECISION) -> DataFrame:
+    """Vocabulary rules of every model: (model, gram, words, label, support, grams, precision).
+
+    ``grams`` are the distinct n-grams of the training notes; ``labels`` the
+    training notes' labels.  Model m leaves out fold m; model ``folds`` sees
+    every label.
+    """
+    labelled = labels.withColumn("fold", fold_of(F.col("note_id"), folds))
+    models = F.filter(F.sequence(F.lit(0), F.lit(folds)), lambda m: m != F.col("fold"))
+    named = labelled.where(F.col("label").isNotNull()).withColumn("gram", label_words(F.col("label"))).where(F.col("gram") != "")
+    spelled = named.withColumn("model", F.explode(models)).groupBy("model", "gram", "label").agg(F.count(F.lit(1)).alias("n"))
+    most_used = Window.partitionBy("model", "gram").orderBy(F.col("n").desc(), F.col("label"))
+    vocabulary = spelled.withColumn("_r", F.row_number().over(most_used)).where(F.col("_r") == 1).select("model", "gram", "label")
+    seen = (
+        grams.join(labelled.select("note_id", "fold", F.col("label").alias("_gold")), "note_id")
+        .withColumn("model", F.explode(models))
+        .join(vocabulary, ["model", "gram"])
+        .groupBy("model", "gram")
+        .agg(F.count(F.lit(1)).alias("grams"), F.count_if(F.col("label") == F.col("_gold")).alias("support"))
+    )
+    return (
+        vocabulary.join(seen, ["model", "gram"], "left")
+        .select("model", "gram", F.size(F.split("gram", " ")).alias("words"), "label",
+                F.coalesce("support", F.lit(0)).alias("support"), F.coalesce("grams", F.lit(0)).alias("grams"))
+        .withColumn("precision", (F.col("support") + F.lit(1)) / (F.col("grams") + F.lit(2)))
+        .where(F.col("precision") >= min_precision)
+    )
+
+
+def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int = FOLDS,
+            prefer: tuple[str, ...] = ("precision", "words", "support")) -> DataFrame:
     """Best firing rule per note under the note's model; null when none fires.
 
     A labelled note uses the model of its fold, every other note the model
@@ -117,15 +160,15 @@ def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int
     tagged = notes.join(bounded_broadcast(train_ids.select("note_id", F.lit(True).alias("_t")), RULE_ROWS), "note_id", "left")
     tagged = tagged.withColumn("model", model)
     fired = note_ngrams(tagged, keep=("model",)).join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
-    best = F.max(F.struct("precision", "words", "support", F.col("label")))
+    best = F.max(F.struct(*prefer, F.col("label")))
     chosen = fired.groupBy("note_id").agg(best.alias("_b")).select("note_id", F.col("_b.label").alias("prediction"))
     note_ids = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).select("note_id").distinct()
     return note_ids.join(chosen, "note_id", "left")
 
 
 def learn_and_predict(notes: DataFrame, gold: DataFrame, label: Column, folds: int = FOLDS,
-                      min_support: int = MIN_SUPPORT, min_precision: float = MIN_PRECISION,
-                      save_rules=None, save_predictions=None) -> LearnedExtraction:
+                      min_support: int = MIN_SUPPORT, min_precision: float | None = None,
+                      save_rules=None, save_predictions=None, method: str = "vocabulary") -> LearnedExtraction:
     """Train on gold labels paired with note text and predict every note (cross-fitted where labelled).
 
     ``save_rules`` and ``save_predictions`` persist an intermediate result and
@@ -136,10 +179,19 @@ def learn_and_predict(notes: DataFrame, gold: DataFrame, label: Column, folds: i
     labels = single_labels(gold, label)
     train_labels = labels.join(texts.select("note_id").distinct(), "note_id", "left_semi")
     train_grams = note_ngrams(texts.join(train_labels.select("note_id"), "note_id", "left_semi")).distinct()
-    rules = train_rules(train_grams, train_labels, folds, min_support, min_precision)
+    if method == "vocabulary":
+        threshold = VOCABULARY_MIN_PRECISION if min_precision is None else min_precision
+        rules = train_vocabulary(train_grams, train_labels, folds, threshold)
+        prefer = ("words", "precision", "support")
+    elif method == "ngram_rules":
+        threshold = MIN_PRECISION if min_precision is None else min_precision
+        rules = train_rules(train_grams, train_labels, folds, min_support, threshold)
+        prefer = ("precision", "words", "support")
+    else:
+        raise ValueError(f"unknown method {method!r}")
     if save_rules is not None:
         rules = save_rules(rules)
-    predictions = predict(notes, train_labels.select("note_id"), rules, folds)
+    predictions = predict(notes, train_labels.select("note_id"), rules, folds, prefer)
     if save_predictions is not None:
         predictions = save_predictions(predictions)
     labelled_ids = gold.select("note_id").distinct()
