@@ -70,15 +70,17 @@ def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, max_b
     Every source row with a null id or an id absent from the target lands,
     repeats included.  With ``dedupe_source``, null ids are dropped and each
     new id lands once, from its first delivery (as ``dedupe_first_delivery``
-    picks it).  The target is narrowed to the source's ids first; when the
-    source's distinct ids are proven few, they are broadcast so the large
-    target is filtered without a shuffle.
+    picks it).  When the source's distinct ids are proven few, the target's
+    ids are first filtered map-side by a broadcast of them; otherwise the
+    source is anti-joined with the target's ids in one shuffled join.
     """
     if dedupe_source:
         source = first_delivery_rows(source)
-    source_ids = source.where(F.col("result_id").isNotNull()).select("result_id").distinct()
     existing = target_ids.select("result_id").where(F.col("result_id").isNotNull())
-    existing = existing.join(bounded_broadcast(source_ids, max_broadcast_keys), "result_id", "left_semi").distinct()
+    source_ids = source.where(F.col("result_id").isNotNull()).select("result_id").distinct()
+    if source_ids.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        # Few new ids: filter the large target map-side by a broadcast of them.
+        existing = existing.join(F.broadcast(source_ids), "result_id", "left_semi")
     inserted = source.join(existing, "result_id", "left_anti")
     return type_lab_values(inserted).withColumn("merged_at", _instant(merged_at))
 
