@@ -115,3 +115,15 @@ def test_union_of_ingest_paths(spark):
     batch = spark.createDataFrame([("R2", "exports/b.csv", 7)], "result_id string, _file string, clinic_id bigint")
     got = sorted(tuple(r) for r in union_ingest_paths(streamed, batch).select("result_id", "ingest_path", "clinic_id").collect())
     assert got == [("R1", "stream", None), ("R2", "batch", 7)]
+
+
+def test_merge_stream_with_source_dedupe(spark):
+    root = fresh_folder(spark, "merge-dedupe")
+    raw, curated = BatchTable(spark, f"{root}/raw"), BatchTable(spark, f"{root}/curated")
+    waves = [rows(("R1", "2", T[0]), ("R1", "1", T[0]), (None, "5", T[0])), rows(("R1", "9", T[1]), ("R2", "3", T[1]))]
+    for i, wave in enumerate(waves):
+        raw.write_batch(spark.createDataFrame(wave, RAW_SCHEMA), i)
+        lab_streams.merge_lab_changes(lab_streams.lab_changes(spark, raw.path), curated, f"{root}/checkpoint",
+                                      {"availableNow": True}, dedupe_source=True).awaitTermination()
+    got = sorted((r["result_id"], r["test_value_num"]) for r in lab_streams.read_curated(spark, curated).collect())
+    assert got == [("R1", 1.0), ("R2", 3.0)]
