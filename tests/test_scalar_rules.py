@@ -47,3 +47,15 @@ def test_prompt_laws(spark):
     assert rows[1][0] is None
     for key in ("primary_site", "histology", "tnm_stage", "ajcc_stage", "treatments", "biomarkers"):
         assert key in EXTRACTION_INSTRUCTION
+
+
+def test_salted_patient_ids(spark):
+    import hashlib
+
+    from cohortkit.operators.notes import deidentify_notes
+    # Made-up notes and salt.
+    notes = spark.createDataFrame([("N1", "P1", None, "mail a@b.io"), ("N2", None, None, "x")],
+                                  "note_id string, patient_id string, note_date date, note_text string")
+    rows = {r["note_id"]: r for r in deidentify_notes(notes, id_salt="s3").collect()}
+    assert rows["N1"]["patient_id"] == hashlib.sha256(b"s3P1").hexdigest()
+    assert rows["N2"]["patient_id"] is None and rows["N1"]["note_text"] == "mail [EMAIL]"
