@@ -53,7 +53,7 @@ HEADERS = {
 }
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SKIP_FIELD = struct.Struct("<10sH2sHII")  # gzip header, length of extra fields, "sl", 8, member's and record's length
-PARTITION_BYTES = 128 << 20
+PARTITION_BYTES = 32 << 20
 MANIFEST = "_archives"
 
 
