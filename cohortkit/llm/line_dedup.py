@@ -67,7 +67,7 @@ def remove_widespread_lines(
     """
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "lines")
     document = F.xxhash64(id_column, text_column)
-    line = F.trim(F.regexp_replace("value", r"[\\x00-\\x20]+", " "))
+    line = F.regexp_replace("value", r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     narrow = docs.select(
         document.alias("document"), F.col(id_column).alias("id"), F.xxhash64(site_column).alias("site"),
         F.posexplode(F.split(text_column, "\n")).alias("position", "value"),
@@ -80,13 +80,15 @@ def remove_widespread_lines(
         lines.join(widespread_lines(lines, min_sites), "line").where("document <> keeper")
         .groupBy("document").agg(F.collect_set("position").alias("positions"))
     )
-    kept = [F.col(f"row.`{name}`") for name in docs.columns if name not in (text_column, "removed_lines")]
     text = F.col(f"row.`{text_column}`")
     joined = docs.select(F.struct("*").alias("row"), document.alias("document")).join(removals, "document", "left")
     cleaned = joined.select(
-        *kept,
-        F.when(F.col("positions").isNull(), text).otherwise(text_without(text, F.col("positions"))).alias(text_column),
-        F.greatest(F.size("positions"), F.lit(0)).cast("long").alias("removed_lines"),
+        "row",
+        F.when(F.col("positions").isNull(), text).otherwise(text_without(text, F.col("positions"))).alias("cleaned"),
+        F.greatest(F.size("positions"), F.lit(0)).cast("long").alias("removed"),
+    )
+    columns = [F.col("cleaned" if name == text_column else f"row.`{name}`").alias(name) for name in docs.columns]
+    return cleaned.select(
+        *[column for name, column in zip(docs.columns, columns) if name != "removed_lines"],
+        F.col("removed").alias("removed_lines"),
     )
-    order = [name for name in docs.columns if name != "removed_lines"]
-    return cleaned.select(*[F.col(f"`{name}`") for name in order], "removed_lines")

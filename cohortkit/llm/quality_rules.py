@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.session import fresh_folder
 
 WHITE = r"[\x20\x09-\x0D]+"
+NOT_WHITE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW_WORDS = 5
 # What each kind of character leaves when all others are deleted; the rest is a kind of its own.
@@ -77,10 +78,10 @@ def repeated_words(words: Column) -> Column:
 def base_counts(text: Column, words: Column) -> dict[str, Column]:
     """The counting rules' inputs: words, their characters, symbols, repeated lines and repeated words."""
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, WHITE, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_WHITE))
     return {
         "n_words": F.size(words),
-        "word_chars": F.length(F.regexp_replace(text, WHITE, "")),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")),
         "n_dup_lines": bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": repeated_words(words),
@@ -159,7 +160,7 @@ def assess_documents(
     )
     joined = counted.join(references, F.col(f"row.`{language_column}`").eqNullSafe(references["language"]), "left")
     kind_shares = bound(
-        character_counts(F.regexp_replace(text, WHITE, "")), lambda n: F.transform(n, lambda x: x / F.col("word_chars"))
+        character_counts(F.array_join("words", "")), lambda n: F.transform(n, lambda x: x / F.col("word_chars"))
     )
     word_shares = bound(
         F.split(F.lower(F.array_join("words", " ")), " "),
