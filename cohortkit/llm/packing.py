@@ -73,8 +73,8 @@ def pack_documents(
         raise ValueError("longest must be a power of two")
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "pieces")
     narrow = docs.select(F.col(id_column), F.col(text_column))
-    document_pieces(narrow, rank_file, longest, end_id).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    document_pieces(narrow, rank_file, longest, end_id).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
     # A row per task and length holds how many sequences come before: shorter ones, then those of earlier tasks.
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +85,9 @@ def pack_documents(
         per_task.groupBy("length").agg(F.sum("n").alias("n"))
         .select("length", F.coalesce(F.sum("n").over(before.orderBy("length")), F.lit(0)).alias("b"))
     )
-    return pieces.join(earlier.join(shorter, "length"), ["length", "task"]).select(
+    # Written, this small table has a size that Spark knows before it plans the join with the pieces.
+    earlier.join(shorter, "length").coalesce(1).write.parquet(f"{folder}/before")
+    return pieces.join(spark.read.parquet(f"{folder}/before"), ["length", "task"]).select(
         F.col("id").alias(id_column),
         "start",
         "length",
