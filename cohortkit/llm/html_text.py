@@ -41,6 +41,8 @@ UNWANTED = frozenset(
     "newsletter subscribe subscription signup login share sharing social comment comments commentlist disqus reply replies "
     "respond related recommended pagination pager widget toolbar contentinfo complementary search hidden".split()
 )
+# A tag or comment that the end of the page cuts off.
+CUT_OFF = re.compile(r"<[!/a-zA-Z][^<>]*\Z")
 ARTICLE = frozenset(("article", "main"))
 LEVELS = 5
 
@@ -165,7 +167,7 @@ def container_scores(page: PageBlocks) -> list[float]:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = PageBlocks(page or "")
+    blocks = PageBlocks(CUT_OFF.sub("", page or ""))
     if not blocks.texts:
         return ""
     scores = container_scores(blocks)

@@ -25,7 +25,7 @@ from cohortkit.llm.row_maps import fields, map_rows
 SPACE = "▁"  # how the model writes a space
 # A run of spaces belongs to the word after it.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
 
 
@@ -86,12 +86,15 @@ class PieceBpe:
             longest[last - length + 1] = length
         failed = 0  # bit i: no cut of the rest from position i agrees
         pieces: list[str] = []
+        agreeing = self._agreeing
         at, length, end = 0, longest[0], len(word)
         while at < end:
             while length:
                 piece = word[at : at + length]
                 if (length == 1 or piece in self._ids) and not failed >> (at + length) & 1:
-                    if self._agree(pieces[-1] if pieces else "", piece):
+                    before = pieces[-1] if pieces else ""
+                    agree = agreeing.get((before, piece))
+                    if self._agree(before, piece) if agree is None else agree:
                         break
                 length -= 1
             if length:
@@ -106,12 +109,10 @@ class PieceBpe:
 
     def _agree(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both pieces anew gives just these two pieces."""
-        agree = self._agreeing.get((before, piece))
-        if agree is None:
-            agree = self._merge(before + piece) == ([before, piece] if before else [piece])
-            if len(self._agreeing) >= REMEMBERED:
-                self._agreeing.clear()
-            self._agreeing[before, piece] = agree
+        agree = self._merge(before + piece) == ([before, piece] if before else [piece])
+        if len(self._agreeing) >= REMEMBERED:
+            self._agreeing.clear()
+        self._agreeing[before, piece] = agree
         return agree
 
     def _merge(self, text: str) -> list[str]:

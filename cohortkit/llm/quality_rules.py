@@ -20,8 +20,8 @@ WHITE = r"[\x20\x09-\x0D]+"
 NOT_WHITE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW_WORDS = 5
-# What each kind of character leaves when all others are deleted; the rest is a kind of its own.
-CHARACTER_KINDS = (r"[^\p{Ll}\p{Lo}\p{M}]+", r"[^\p{Lu}\p{Lt}]+", r"[^\p{N}]+", r"[^.,;:!?'\"()-]+")
+# What stays of a text for each kind of character when all others are deleted: capitals, punctuation, symbols.
+CHARACTER_KINDS = (r"[^\p{Lu}]+", r"[^.,;:!?'\"()-]+", SYMBOLS)
 
 
 def words_of(text: Column) -> Column:
@@ -30,7 +30,7 @@ def words_of(text: Column) -> Column:
 
 
 def character_counts(text: Column) -> Column:
-    """How many characters of each kind ``text`` (without white space) has."""
+    """How many characters of each kind ``text`` (without white space) has; all others are the last kind."""
     kinds = [F.length(F.regexp_replace(text, pattern, "")) for pattern in CHARACTER_KINDS]
     return F.array(*kinds, F.length(text) - reduce(Column.__add__, kinds))
 
@@ -40,17 +40,19 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in a window of five words that occurs twice or more.
+def window_hashes(words: Column) -> Column:
+    """A hash of each window of five words; none if there are fewer words."""
+    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
+    return F.when(F.size(words) >= WINDOW_WORDS, hashes).otherwise(F.array().cast("array<bigint>"))
 
-    The windows' hashes are sorted with their positions, so equal ones are
-    neighbours; each position found then covers up to five words that the one
-    before doesn't.
-    """
 
-    def hashes(of: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(of) - WINDOW_WORDS + 1)
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(of, i, WINDOW_WORDS)))
+def repeated_words(windows: Column) -> Column:
+    """How many words lie in a window of five words that occurs twice or more, given all windows' hashes.
+
+    The hashes are sorted with their positions, so equal ones are neighbours;
+    each position found then covers up to five words that the one before doesn't.
+    """
 
     def alike(pairs: Column) -> Column:
         def same(x: Column, k: Column) -> Column:
@@ -68,14 +70,11 @@ def repeated_words(words: Column) -> Column:
         none = F.struct(F.lit(0).alias("words"), F.lit(-WINDOW_WORDS).alias("last"))
         return F.aggregate(starts, none, add, lambda so_far: so_far["words"])
 
-    def count(found: Column) -> Column:
-        pairs = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(covered(bound(pairs, alike)))
-
-    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(bound(bound(words, hashes), count))
+    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(bound(pairs, alike)))
 
 
-def base_counts(text: Column, words: Column) -> dict[str, Column]:
+def base_counts(text: Column, words: Column, windows: Column) -> dict[str, Column]:
     """The counting rules' inputs: words, their characters, symbols, repeated lines and repeated words."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_WHITE))
@@ -84,7 +83,7 @@ def base_counts(text: Column, words: Column) -> dict[str, Column]:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")),
         "n_dup_lines": bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": repeated_words(words),
+        "n_repeat_words": repeated_words(windows),
     }
 
 
@@ -137,7 +136,7 @@ def assess_documents(
     docs: DataFrame,
     text_column: str = "text",
     language_column: str = "lang",
-    common_words: int = 32,
+    common_words: int = 20,
     min_words: int = 50,
     max_kind_distance: float = 0.3,
     max_word_distance: float = 0.4,
@@ -155,8 +154,10 @@ def assess_documents(
     text = F.col(f"row.`{text_column}`")
     references = language_references(docs, text_column, language_column, common_words)
     cut = docs.select(F.struct("*").alias("row")).withColumn("words", words_of(text))
+    cut = cut.withColumn("windows", window_hashes(F.col("words")))
+    counts = base_counts(text, F.col("words"), F.col("windows"))
     counted = cut.select(
-        "row", "words", *[value.cast("long").alias(name) for name, value in base_counts(text, F.col("words")).items()]
+        "row", "words", *[value.cast("long").alias(name) for name, value in counts.items()]
     )
     joined = counted.join(references, F.col(f"row.`{language_column}`").eqNullSafe(references["language"]), "left")
     kind_shares = bound(

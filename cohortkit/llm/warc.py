@@ -171,7 +171,7 @@ class WarcReader(DataSourceReader):
         for each in filters:
             known = isinstance(each, (EqualTo, In, StringStartsWith)) and each.attribute[0] in HEADERS
             if known and len(each.attribute) == 1:
-                self._tests.append((each.attribute[0], isinstance(each, StringStartsWith), each.value))
+                self._tests.append((each.attribute[0], type(each), each.value))
             else:
                 yield each
 
@@ -194,11 +194,8 @@ class WarcReader(DataSourceReader):
         return [ArchiveFiles(paths) for paths in parts]
 
     def _wanted(self, columns: dict) -> bool:
-        for column, prefix, value in self._tests:
-            own = columns[column]
-            if own is None or not (own.startswith(value) if prefix else own in value if isinstance(value, tuple) else own == value):
-                return False
-        return True
+        passed = {StringStartsWith: str.startswith, In: lambda own, values: own in values, EqualTo: str.__eq__}
+        return all(columns[name] is not None and passed[kind](columns[name], value) for name, kind, value in self._tests)
 
     def read(self, partition: ArchiveFiles) -> Iterator[tuple]:
         store, root = fs.FileSystem.from_uri(self._path)
