@@ -44,8 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName("cohortkit").getOrCreate()
     if args.command == "nightly":
-        from cohortkit.plans.pipeline import NIGHTLY_AS_OF, run_nightly
-        as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else NIGHTLY_AS_OF
+        from cohortkit.plans.pipeline import run_nightly
+        as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
         result = run_nightly(spark, args.tables_dir, as_of=as_of, raise_on_failure=False)
         result.quality_report.show(truncate=False)
         print(f"status: {result.status}; tables under {result.root}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.time import ntz
 from cohortkit.functions.labs import lab_file_name_ok, lab_value_number
-from cohortkit.operators.sizing import LOOKUP_ROWS, PER_PATIENT_ROWS, bounded_broadcast
+from cohortkit.operators.sizing import PER_PATIENT_ROWS, bounded_broadcast
 
 TYPED_COLUMNS = ("result_id", "patient_id", "test_name", "test_value_num", "collected_at")
 CURATED_COLUMNS = (*TYPED_COLUMNS, "merged_at")
@@ -63,25 +63,20 @@ def first_deliveries(raw: DataFrame, merged_at=None) -> DataFrame:
     )
 
 
-def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, max_broadcast_keys: int = LOOKUP_ROWS,
-                      dedupe_source: bool = False) -> DataFrame:
+def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, dedupe_source: bool = False) -> DataFrame:
     """Rows of ``source`` a MERGE ... WHEN NOT MATCHED THEN INSERT on result_id would insert.
 
     Every source row with a null id or an id absent from the target lands,
     repeats included.  With ``dedupe_source``, null ids are dropped and each
     new id lands once, from its first delivery (as ``dedupe_first_delivery``
-    picks it).  When the source's distinct ids are proven few, the target's
-    ids are first filtered map-side by a broadcast of them; otherwise the
-    source is anti-joined with the target's ids in one shuffled join.
+    picks it).  Rows with a null id never
+    enter the anti join, so they don't meet in one task.
     """
     if dedupe_source:
         source = first_delivery_rows(source)
     existing = target_ids.select("result_id").where(F.col("result_id").isNotNull())
-    source_ids = source.where(F.col("result_id").isNotNull()).select("result_id").distinct()
-    if source_ids.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        # Few new ids: filter the large target map-side by a broadcast of them.
-        existing = existing.join(F.broadcast(source_ids), "result_id", "left_semi")
-    inserted = source.join(existing, "result_id", "left_anti")
+    new = source.where(F.col("result_id").isNotNull()).join(existing, "result_id", "left_anti")
+    inserted = new.unionByName(source.where(F.col("result_id").isNull()))
     return type_lab_values(inserted).withColumn("merged_at", _instant(merged_at))
 
 
@@ -215,32 +210,15 @@ def labs_with_current_version(labs: DataFrame, current: DataFrame) -> DataFrame:
     return labs.join(starts, "patient_id", "inner").select(*TYPED_COLUMNS, "patient_version_from")
 
 
-def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
-    """The ``k`` patients with the most labs, without a full per-patient count when a sketch suffices.
+def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` patients with the most labs: counts pre-aggregated in every task, then the top ``k`` of them.
 
-    A frequent-items sketch (built partially per task and merged) is exact
-    while it holds every distinct item, which a theta-sketch estimate of the
-    distinct patients checks first (with a wide margin).  Then the sketch's
-    top ``k`` are the true top ``k``, and their counts are recounted exactly
-    through a broadcast of those ``k`` ids.  When there are too many patients
-    for that guarantee, the exact per-patient count (pre-aggregated in every
-    task) ranks them instead, so no heavy hitter can be missed.
+    The counts are exact, which a sketch could not promise for any number of patients.
     """
     patients = bounded_broadcast(current.select("patient_id"), PER_PATIENT_ROWS)
     eligible = labs.where(F.col("patient_id").isNotNull()).join(patients, "patient_id", "left_semi")
-    distinct_estimate = eligible.agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", 14)).alias("n")
-    ).first()["n"] or 0
-    if distinct_estimate * 1.1 <= tracked / 2:
-        top = eligible.agg(F.expr(f"approx_top_k(patient_id, {int(k)}, {int(tracked)})").alias("_top"))
-        candidates = F.broadcast(top.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias("patient_id")))
-        counts = eligible.join(candidates, "patient_id", "left_semi").groupBy("patient_id").agg(
-            F.count(F.lit(1)).cast("double").alias("lab_count_est")
-        )
-    else:
-        counts = eligible.groupBy("patient_id").agg(F.count(F.lit(1)).cast("double").alias("lab_count_est")) \
-            .orderBy(F.col("lab_count_est").desc(), "patient_id").limit(k)
-    return counts.orderBy(F.col("lab_count_est").desc(), "patient_id")
+    counts = eligible.groupBy("patient_id").agg(F.count(F.lit(1)).cast("double").alias("lab_count_est"))
+    return counts.orderBy(F.col("lab_count_est").desc(), "patient_id").limit(k)
 
 
 def cluster_by(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -277,13 +255,14 @@ def late_arrivals(raw: DataFrame, late_days: int = 30) -> DataFrame:
     The insert-only merge accepts late rows whatever their age; this report
     shows how late they come, per file.
     """
+    delay = F.col("_loaded_at") - F.col("collected_at")
     delay_days = F.datediff(F.col("_loaded_at"), F.col("collected_at"))
     return (
         raw.where(F.col("_file").isNotNull())
         .groupBy("_file")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(delay_days > late_days).alias("late_rows"),
+            F.count_if(delay > F.expr(f"INTERVAL '{int(late_days)}' DAY")).alias("late_rows"),
             F.max(delay_days).alias("max_delay_days"),
         )
     )

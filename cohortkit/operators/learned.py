@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.sizing import bounded_broadcast
 
 FOLDS = 5
-MAX_WORDS = 3
+NOT_WORD = r"[^\p{L}\p{N}]+"
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.6
 VOCABULARY_MIN_PRECISION = 0.3
@@ -47,16 +47,16 @@ class LearnedExtraction:
     accuracy: DataFrame     # notes, correct, accuracy
 
 
-def note_ngrams(notes: DataFrame, max_words: int = MAX_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+def note_ngrams(notes: DataFrame, max_words: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Word n-grams (1 to ``max_words`` words) of each note row: (note_id, *keep, gram, words).
 
-    The word list is zipped with itself shifted by one and two places and
+    The word list is zipped with itself shifted place by place and
     exploded once, so each n-gram is a plain projection of neighbouring words
     (linear in the text, inside whole-stage code generation).  A gram
     repeated within a note appears repeatedly; callers that count notes per
     gram take distinct rows.
     """
-    words = F.filter(F.split(F.lower(F.col("note_text")), "[^a-z]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.col("note_text")), NOT_WORD), lambda w: w != "")
     w = F.col("_w")
     shifted = [F.slice(w, k + 1, F.greatest(F.size(w), F.lit(1))).alias(f"w{k}") for k in range(max_words)]
     positions = (
@@ -114,7 +114,7 @@ def train_rules(grams: DataFrame, labels: DataFrame, folds: int = FOLDS, min_sup
 
 def label_words(label: Column) -> Column:
     """A label as the lower-case words note n-grams are made of."""
-    return F.array_join(F.filter(F.split(F.lower(label), "[^a-z]+"), lambda w: w != ""), " ")
+    return F.array_join(F.filter(F.split(F.lower(label), NOT_WORD), lambda w: w != ""), " ")
 
 
 def train_vocabulary(grams: DataFrame, labels: DataFrame, folds: int = FOLDS,
@@ -148,7 +148,7 @@ def train_vocabulary(grams: DataFrame, labels: DataFrame, folds: int = FOLDS,
 
 
 def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int = FOLDS,
-            prefer: tuple[str, ...] = ("precision", "words", "support")) -> DataFrame:
+            prefer: tuple[str, ...] = ("precision", "words", "support"), max_words: int = 1) -> DataFrame:
     """Best firing rule per note under the note's model; null when none fires.
 
     A labelled note uses the model of its fold, every other note the model
@@ -159,7 +159,7 @@ def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int
     model = F.when(F.col("_t"), fold_of(F.col("note_id"), folds)).otherwise(F.lit(folds))
     tagged = notes.join(bounded_broadcast(train_ids.select("note_id", F.lit(True).alias("_t")), RULE_ROWS), "note_id", "left")
     tagged = tagged.withColumn("model", model)
-    fired = note_ngrams(tagged, keep=("model",)).join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
+    fired = note_ngrams(tagged, max_words, keep=("model",)).join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
     best = F.max(F.struct(*prefer, F.col("label")))
     chosen = fired.groupBy("note_id").agg(best.alias("_b")).select("note_id", F.col("_b.label").alias("prediction"))
     note_ids = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).select("note_id").distinct()
@@ -178,7 +178,9 @@ def learn_and_predict(notes: DataFrame, gold: DataFrame, label: Column, folds: i
     texts = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull())
     labels = single_labels(gold, label)
     train_labels = labels.join(texts.select("note_id").distinct(), "note_id", "left_semi")
-    train_grams = note_ngrams(texts.join(train_labels.select("note_id"), "note_id", "left_semi")).distinct()
+    # Rules reach as far as the longest label that is to be found.
+    longest = train_labels.agg(F.max(F.size(F.split(label_words(F.col("label")), " "))).alias("words")).first()["words"] or 1
+    train_grams = note_ngrams(texts.join(train_labels.select("note_id"), "note_id", "left_semi"), longest).distinct()
     if method == "vocabulary":
         threshold = VOCABULARY_MIN_PRECISION if min_precision is None else min_precision
         rules = train_vocabulary(train_grams, train_labels, folds, threshold)
@@ -191,7 +193,7 @@ def learn_and_predict(notes: DataFrame, gold: DataFrame, label: Column, folds: i
         raise ValueError(f"unknown method {method!r}")
     if save_rules is not None:
         rules = save_rules(rules)
-    predictions = predict(notes, train_labels.select("note_id"), rules, folds, prefer)
+    predictions = predict(notes, train_labels.select("note_id"), rules, folds, prefer, longest)
     if save_predictions is not None:
         predictions = save_predictions(predictions)
     labelled_ids = gold.select("note_id").distinct()

@@ -46,14 +46,17 @@ def call_backend(df: DataFrame, text_col: str, backend, method: str, out_schema:
         outputs, errors = [None] * len(texts), [None] * len(texts)
         sent = [i for i, text in enumerate(texts) if text is not None]
         try:
-            for i, out in zip(sent, getattr(backend, method)([texts[i] for i in sent]) if sent else []):
+            answers = list(getattr(backend, method)([texts[i] for i in sent])) if sent else []
+            if len(answers) != len(sent):
+                raise ValueError(f"{len(answers)} answers to {len(sent)} texts")
+            for i, out in zip(sent, answers):
                 outputs[i] = out
         except Exception:
             for i in sent:
                 try:
-                    outputs[i] = getattr(backend, method)([texts[i]])[0]
+                    (outputs[i],) = getattr(backend, method)([texts[i]])
                 except Exception as failure:
-                    outputs[i], errors[i] = empty, f"{type(failure).__name__}: {failure}"[:500]
+                    outputs[i], errors[i] = empty, f"{type(failure).__name__}: {failure}"
         return outputs, errors
 
     def run(batches):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import cohort, extraction, history, labs, marts, notes, pathology, quality
 from cohortkit.operators.files import file_name_alerts
-from cohortkit.plans.registry import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, RegistryBuild
+from cohortkit.plans.registry import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, RegistryBuild, SNAPSHOT_RUNS
 from cohortkit.session import fresh_folder
 from cohortkit.sources.storage import VersionedTable
 from cohortkit.sources.tables import read_table
@@ -164,8 +164,11 @@ def accepted_stage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written quality report; failing tests are recorded on the build, not raised."""
-    return RegistryBuild(spark, tables_dir).quality_report(fail=False)
+    """The written quality report; a failing test marks the run failed in the table ``run_log`` beside it."""
+    build = RegistryBuild(spark, tables_dir)
+    report = build.quality_report(fail=False)
+    build.record_run(SNAPSHOT_RUNS[-1])
+    return report
 
 
 def marts_nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +177,7 @@ def marts_nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     A failing data test marks the run failed in its run record; the marts stay written.
     """
     from cohortkit.plans.pipeline import run_nightly
-    return run_nightly(spark, tables_dir, raise_on_failure=False).cohort_mart
+    return run_nightly(spark, tables_dir, as_of=SNAPSHOT_RUNS[-1], raise_on_failure=False).cohort_mart
 
 
 # ---- cohort explorer ---------------------------------------------------------------------------
@@ -295,19 +298,19 @@ def lab_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def psa_lab_counts_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSA-like labs (test name containing 'psa' in any case) per current patient, ranked."""
     build = RegistryBuild(spark, tables_dir)
-    return labs.lab_counts(labs.labs_matching(curated_labs(spark, tables_dir), "%psa%"), build.current_versions)
+    return labs.lab_counts(labs.labs_matching(labs.first_deliveries(_raw_labs(spark, tables_dir)), "%psa%"), build.current_versions)
 
 
 def psa_lab_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labs named exactly 'PSA' per current patient, ranked."""
     build = RegistryBuild(spark, tables_dir)
-    return labs.lab_counts(labs.labs_named(curated_labs(spark, tables_dir), "PSA"), build.current_versions)
+    return labs.lab_counts(labs.labs_named(labs.first_deliveries(_raw_labs(spark, tables_dir)), "PSA"), build.current_versions)
 
 
 def approx_top_lab_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty patients with the most PSA-like labs."""
     build = RegistryBuild(spark, tables_dir)
-    return labs.approx_top_patients(labs.labs_matching(curated_labs(spark, tables_dir), "%psa%"), build.current_versions, 20)
+    return labs.approx_top_patients(labs.labs_matching(labs.first_deliveries(_raw_labs(spark, tables_dir)), "%psa%"), build.current_versions, 20)
 
 
 def labs_of_current_patients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,16 +13,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cohortkit.functions.time import ntz
 
 from cohortkit.operators.quality import DataTestFailure
 from cohortkit.plans.registry import RegistryBuild
 
-NIGHTLY_AS_OF = dt.datetime(2027, 6, 1)
-
-
 @dataclass
 class NightlyRun:
     root: str
@@ -32,8 +26,10 @@ class NightlyRun:
     status: str
 
 
-def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime = NIGHTLY_AS_OF,
+def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                 root: str | None = None, raise_on_failure: bool = True) -> NightlyRun:
+    """Build all tables under ``root`` as of a moment, by default now; runs on one ``root`` share its patient history."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     build = RegistryBuild(spark, tables_dir, root=root, snapshot_runs=(as_of,), load_crosswalk=True)
     build.extraction_store
     build.crosswalk
@@ -42,10 +38,7 @@ def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime = NIGHT
     build.encounters
     mart = build.cohort_mart
     report = build.quality_report(fail=False)
-    status = "failed" if build.failed_tests else "succeeded"
-    record = spark.range(1).select(ntz(as_of).alias("as_of"), F.lit(status).alias("status"),
-                                   F.lit(len(build.failed_tests)).alias("failed_tests"))
-    build.table("run_log").write(record)
+    status = build.record_run(as_of)
     if raise_on_failure and build.failed_tests:
         raise DataTestFailure(f"nightly build at {as_of} failed data tests: {build.failed_tests}")
     return NightlyRun(build.root, mart, report, build.failed_tests, status)

@@ -70,12 +70,18 @@ class RegistryBuild:
 
     @cached_property
     def history(self) -> DataFrame:
-        """Patient history after the snapshot runs, each run written before the next reads it."""
+        """Patient history after the snapshot runs, each run written before the next reads it.
+
+        A build whose folder already holds a history continues it.  The last run
+        covers every reply; runs before it see the replies dated before them.
+        """
         store = self.table("patient_history")
-        current = hist.empty_history(self.spark)
+        current = store.read() if store.exists() else hist.empty_history(self.spark)
         for as_of in self.snapshot_runs:
             hist.check_run_order(current, as_of)
-            rows = self.extraction_store.where(F.col("replied_at") < ntz(as_of))
+            rows = self.extraction_store
+            if as_of != self.snapshot_runs[-1]:
+                rows = rows.where(F.col("replied_at") < ntz(as_of))
             current = store.write(hist.snapshot(current, hist.latest_per_patient(rows), as_of))
         return current
 
@@ -95,6 +101,15 @@ class RegistryBuild:
     def cohort_mart(self) -> DataFrame:
         return self.table("cohort_data_mart").write(marts.cohort_mart(self.current_versions, self.diagnoses))
 
+    def record_run(self, as_of: dt.datetime) -> str:
+        """Write whether the data tests of this run passed to the table ``run_log``; returns the status."""
+        status = "failed" if self.failed_tests else "succeeded"
+        record = self.spark.range(1).select(
+            ntz(as_of).alias("as_of"), F.lit(status).alias("status"), F.lit(len(self.failed_tests)).alias("failed_tests")
+        )
+        self.table("run_log").write(record)
+        return status
+
     def quality_report(self, fail: bool = False) -> DataFrame:
         """Run the five data tests on the written marts, write the report, optionally raise on failure."""
         report = self.table("quality_report").write(quality.quality_report(self.diagnoses, self.cohort_mart))

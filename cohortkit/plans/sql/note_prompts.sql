@@ -1,6 +1,4 @@
 -- One prompt per note: the fixed extraction instruction followed by the note text (null text, null prompt).
-SELECT note_id, patient_id, 'You are a cancer registry abstractor. Read the clinical note below and return only valid JSON, with no prose, no explanation and no code fences. Use exactly these keys: "primary_site" (string), "histology" (string), "tnm_stage" (string), "ajcc_stage" (string), "treatments" (array of strings) and "biomarkers" (array of strings). Use null for a field the note does not state and [] for an empty list.
-
-Note:
+SELECT note_id, patient_id, 'Abstract the note at the end for a tumour registry. Answer with valid JSON and no prose: a single object whose keys are primary_site, histology, tnm_stage, ajcc_stage, treatments (an array) and biomarkers (an array). What the note leaves open is null, or an empty array.
 ' || note_text AS prompt
 FROM clinical_notes

@@ -35,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  When neither is set, as in a local test, a fresh temporary
-    folder is created and set as the checkpoint directory.
+    context).  When neither is set, a local session gets a fresh
+    temporary folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

@@ -35,13 +35,13 @@ def key_range_predicates(column: str, boundaries: list[str]) -> list[str]:
 
 def sample_boundaries(spark: SparkSession, url: str, table: str, column: str, properties: dict,
                       slices: int, sample_rows: int = 10_000) -> list[str]:
-    """Boundaries from a bounded sample of the key column, evenly spaced in key order."""
+    """Boundaries from a sample of about ``sample_rows`` keys, evenly spaced in key order."""
     keys = spark.read.jdbc(url, f"(SELECT {column} FROM {table} WHERE {column} IS NOT NULL) keys", properties=properties)
     total = keys.count()
     if total == 0:
         return []
     fraction = min(1.0, sample_rows / total)
-    sample = sorted(r[0] for r in keys.sample(fraction=fraction, seed=17).limit(sample_rows).collect())
+    sample = sorted(r[0] for r in keys.sample(fraction=fraction, seed=17).collect())
     step = max(1, len(sample) // slices)
     return sample[step::step][: slices - 1]
 

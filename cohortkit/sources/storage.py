@@ -93,30 +93,41 @@ class BatchTable:
     batches, so a long-running stream does not list and open one folder per
     micro-batch forever.  Batch folders are kept, so a request for an older
     prefix (a replayed micro-batch) still reads exactly the batches before it.
+
+    Jobs that append to one table each name themselves as its ``writer``: batch
+    ids then count per writer, and no writer replaces another's batches.  A
+    full read returns the batches of all writers.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, writer: str = ""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.writer = f"{writer}-" if writer else ""
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        return f"{self.path}/batch={self.writer}{batch_id}"
+
+    def _other_batches(self) -> list[str]:
+        """Complete batches of the table's other writers."""
+        names = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
+        others = [name for name in names if not _numbered([name], f"batch={self.writer}")]
+        return [f"{self.path}/{name}" for name in sorted(others) if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
 
     def compact_path(self, through: int) -> str:
-        return f"{self.path}/compact={through}"
+        return f"{self.path}/compact={self.writer}{through}"
 
     def _complete(self, prefix: str, path_of) -> list[int]:
         return [i for i in _numbered(child_names(self.spark, self.path), prefix)
                 if path_exists(self.spark, f"{path_of(i)}/_SUCCESS")]
 
     def batch_ids(self) -> list[int]:
-        return self._complete("batch=", self.batch_path)
+        return self._complete(f"batch={self.writer}", self.batch_path)
 
     def compactions(self) -> list[int]:
-        return self._complete("compact=", self.compact_path)
+        return self._complete(f"compact={self.writer}", self.compact_path)
 
     def next_batch_id(self) -> int:
-        ids = _numbered(child_names(self.spark, self.path), "batch=")
+        ids = _numbered(child_names(self.spark, self.path), f"batch={self.writer}")
         return (ids[-1] + 1) if ids else 0
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
@@ -125,10 +136,11 @@ class BatchTable:
     def _paths(self, before: int | None) -> list[str]:
         ids = [i for i in self.batch_ids() if before is None or i < before]
         usable = [c for c in self.compactions() if before is None or c < before]
+        others = self._other_batches() if before is None else []
         if usable:
             base = usable[-1]
-            return [self.compact_path(base)] + [self.batch_path(i) for i in ids if i > base]
-        return [self.batch_path(i) for i in ids]
+            return [self.compact_path(base)] + [self.batch_path(i) for i in ids if i > base] + others
+        return [self.batch_path(i) for i in ids] + others
 
     def read(self, schema=None, before: int | None = None) -> DataFrame | None:
         """All complete batches (or those with id below ``before``); ``None`` when there are none."""
@@ -156,7 +168,9 @@ class BatchTable:
         last = ids[-1]
         if last in self.compactions() and not rewrite:
             return last
-        rows = self.read(before=last + 1)
+        # Never read the folder that is written: start from the compaction before it.
+        earlier = self._paths(last) + [self.batch_path(last)]
+        rows = self.spark.read.parquet(*earlier)
         rows.write.mode("overwrite").parquet(self.compact_path(last))
         return last
 

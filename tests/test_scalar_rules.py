@@ -19,10 +19,10 @@ def test_lab_values(spark):
     assert got == [e for _, e in VALUES]
 
 
-NAMES = [("lab_results/lab_results_20260719_a1.csv", True), ("lab_results_2026071_a1.csv", False),
-         ("lab_results_20260719_A1.csv", False), ("lab_results_20260719_a1.txt", False), ("notes_deidentified.csv", False),
-         ("x/y/lab_results_99999999_z9.csv", True), ("lab_results_２０２６０７１９_a.csv", True),
-         ("lab_results_20260719_a1.csv.partial", False), ("lab_results_20260719_a1.csv\n", False)]
+NAMES = [("inbox/lab_results_20241105_k7q.csv", True), ("lab_results_241105_k7q.csv", False),
+         ("lab_results_20241105_K7q.csv", False), ("lab_results_20241105_k7q.tsv", False), ("vitals_20241105_k7q.csv", False),
+         ("p/q/lab_results_00000000_0.csv", True), ("lab_results_２０２４１１０５_k.csv", True),
+         ("lab_results_20241105_k7q.csv.gz", False), ("lab_results_20241105_k7q.csv\n", False)]
 
 
 @pytest.mark.parametrize("key,ok", NAMES)
