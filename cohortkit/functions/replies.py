@@ -4,26 +4,13 @@ A reply is meant to be one JSON object with the registry fields.  Replies
 arrive fenced in Markdown code blocks, padded with white space, followed by
 prose, truncated, with repeated keys or as some other JSON value.
 
-Cleaning and projection are JVM expressions.  Strict validation (exactly one
-JSON value, no object repeating a key) is the one step Spark's own parser does
-not enforce, since it accepts trailing text after a value; an Arrow-batched
-pandas UDF checks it and hands back compact JSON, which Spark then reads as a
-VARIANT for the projection.
+Every step is a JVM expression.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# The UDFs below travel to Python workers by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Opening or closing Markdown fence, with the language tag right after it.
 FENCE_PATTERN = r"```[A-Za-z]*"
@@ -40,53 +27,18 @@ def clean_reply(reply: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(reply, FENCE_PATTERN, ""), EDGE_SPACE_PATTERN, "")
 
 
-class _RepeatedKey(ValueError):
-    pass
-
-
-def _pairs_without_repeats(pairs):
-    seen = set()
-    for key, _ in pairs:
-        if key in seen:
-            raise _RepeatedKey(key)
-        seen.add(key)
-    return dict(pairs)
-
-
-def _reject_constant(name):
-    raise ValueError(f"{name} is not JSON")
-
-
-def canonical_json_text(text: str | None) -> str | None:
-    """Compact JSON for a text that is exactly one JSON value with no repeated key; else None."""
-    if text is None:
-        return None
-    try:
-        value = json.loads(text, object_pairs_hook=_pairs_without_repeats, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    return compact_json(value)
-
-
-def compact_json(value) -> str:
-    """Compact JSON with characters kept as they are; escaped only where UTF-8 cannot carry them (lone surrogates)."""
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    try:
-        text.encode("utf-8")
-    except UnicodeEncodeError:
-        text = json.dumps(value, ensure_ascii=True, separators=(",", ":"))
-    return text
-
-
-@F.pandas_udf(StringType())
-def strict_json(texts: pd.Series) -> pd.Series:
-    """Vectorised ``canonical_json_text``: null unless the text is one valid JSON value."""
-    return texts.map(canonical_json_text, na_action="ignore")
-
-
 def parse_reply(cleaned: Column) -> Column:
-    """VARIANT of a cleaned reply; null when it is not exactly one JSON value."""
-    return F.try_parse_json(strict_json(cleaned))
+    """VARIANT of a cleaned reply; null when it is not exactly one JSON value or an object repeats a key.
+
+    Spark's parser ignores text after a value.  So the reply is parsed as the
+    first of two array elements, the second being the reply's own hash: a
+    reply that holds more than one value, or closes the array itself, leaves
+    something else in the second place.
+    """
+    seal = F.xxhash64(cleaned).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), seal, F.lit("]")))
+    sealed = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "string") == seal)
+    return F.variant_get(F.get(sealed, F.lit(0)), "$[0]", "variant")
 
 
 def _is_type(value: Column, prefix: str) -> Column:
@@ -97,10 +49,14 @@ def is_object(parsed: Column) -> Column:
     return _is_type(parsed, "OBJECT")
 
 
+def string_value(value: Column) -> Column:
+    """A VARIANT that is a JSON string, as text; null when missing, null or of another type."""
+    return F.when(_is_type(value, "STRING"), F.variant_get(value, "$", "string"))
+
+
 def string_field(parsed: Column, key: str) -> Column:
     """The key's value when it is a JSON string; null when missing, null or of another type."""
-    value = F.variant_get(parsed, f"$.{key}", "variant")
-    return F.when(_is_type(value, "STRING"), F.variant_get(value, "$", "string"))
+    return string_value(F.variant_get(parsed, f"$.{key}", "variant"))
 
 
 def list_field(parsed: Column, key: str, missing: str = "empty") -> Column:

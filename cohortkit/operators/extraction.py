@@ -63,20 +63,9 @@ def note_prompts(notes: DataFrame, instruction: str = EXTRACTION_INSTRUCTION) ->
 
 
 def smallest_keys(df: DataFrame, column: str, k: int) -> list:
-    """The ``k`` least distinct non-null values of ``column``, without shuffling the column.
-
-    Takes the least rows with a top-k (each task keeps only its own least
-    rows) and widens the take until it holds ``k`` distinct values or the
-    whole column, so repeated values cannot crowd others out.
-    """
-    keys = df.select(column).where(F.col(column).isNotNull())
-    take = max(4 * k, 16)
-    while True:
-        rows = keys.orderBy(column).limit(take).collect()
-        values = sorted({r[0] for r in rows})
-        if len(values) >= k or len(rows) < take:
-            return values[:k]
-        take *= 4
+    """The ``k`` least distinct non-null values of ``column``."""
+    keys = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return [row[0] for row in keys.orderBy(column).limit(k).collect()]
 
 
 def extraction_preview(notes: DataFrame, k: int = 5, instruction: str = EXTRACTION_INSTRUCTION) -> DataFrame:

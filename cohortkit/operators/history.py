@@ -190,3 +190,20 @@ def history_from_runs(arrivals: DataFrame, run_instants: list[dt.datetime]) -> D
         F.col("valid_from").alias("loaded_at"), "valid_from",
         F.lead("valid_from").over(by_start).alias("valid_to"),
     )
+
+
+def changes_by_run(history: DataFrame) -> DataFrame:
+    """What each run changed: the versions that it opened, still open, and those that it closed, by its date ``run``."""
+    def change(run: str, valid_to: F.Column) -> F.Column:
+        kept = [F.col(name) for name in HISTORY_COLUMNS[:-1]]
+        return F.struct(*kept, valid_to.alias("valid_to"), F.to_date(run).alias("run"))
+
+    opened = change("valid_from", F.lit(None).cast("timestamp_ntz"))
+    closed = F.when(F.col("valid_to").isNotNull(), change("valid_to", F.col("valid_to")))
+    return history.select(F.explode(F.array_compact(F.array(opened, closed))).alias("c")).select("c.*")
+
+
+def history_after(changes: DataFrame, run: dt.date | None = None) -> DataFrame:
+    """The history as it stood after the run of that date (None: the last), from what each run changed."""
+    seen = changes if run is None else changes.where(F.col("run") <= F.lit(run))
+    return seen.groupBy(*HISTORY_COLUMNS[:-1]).agg(F.max("valid_to").alias("valid_to"))

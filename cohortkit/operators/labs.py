@@ -103,9 +103,14 @@ def dedupe_first_delivery(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_results(raw: DataFrame) -> DataFrame:
-    """Result ids with two or more rows: rows, deliveries, distinct values, first and last load."""
+    """Result ids with two or more rows: rows, deliveries, distinct values, first and last load.
+
+    Distinct counts multiply their input, so they only see the ids that repeat.
+    """
+    rows = raw.where(F.col("result_id").isNotNull()).select("result_id", "_loaded_at", "test_value")
+    repeated = rows.groupBy("result_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return (
-        raw.where(F.col("result_id").isNotNull())
+        rows.join(repeated, "result_id", "left_semi")
         .groupBy("result_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -114,7 +119,6 @@ def duplicate_results(raw: DataFrame) -> DataFrame:
             F.min("_loaded_at").alias("first_loaded_at"),
             F.max("_loaded_at").alias("last_loaded_at"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 

@@ -73,8 +73,7 @@ def patient_counts(rows: DataFrame, name: str) -> DataFrame:
 
 def with_lab_counts(mart: DataFrame, labs: DataFrame) -> DataFrame:
     """The mart with each patient's number of curated labs, zero when none; rows never multiply."""
-    counts = bounded_broadcast(patient_counts(labs, "lab_count"), PER_PATIENT_ROWS)
-    return mart.join(counts, "patient_id", "left").select(
+    return mart.join(patient_counts(labs, "lab_count"), "patient_id", "left").select(
         *COHORT_COLUMNS, F.coalesce("lab_count", F.lit(0)).cast("long").alias("lab_count")
     )
 

@@ -7,21 +7,23 @@ Arrow batches, and a failure on one row is recorded in an ``error`` column
 instead of failing the job.  Callers write the results once, since every
 action on a lazy plan would call the model again.
 
-Without a backend, each job uses a deterministic offline backend written as
-JVM expressions over the note text.  The offline backends say nothing about
-model quality.
+Without a backend, extraction calls ``NoteRules``, a fixed offline one; the
+other jobs use JVM expressions over the note text.  These stand-ins say nothing
+about model quality.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import EXTRACTION_INSTRUCTION, extraction_prompt
-from cohortkit.operators.extraction import extract_replies
+from cohortkit.functions.text import EXTRACTION_INSTRUCTION
+from cohortkit.operators.extraction import extract_replies, note_prompts
 
 # Backends and the batch runner travel to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,11 +32,12 @@ STAGE_QUESTION = "What is the cancer stage?"
 
 
 def call_backend(df: DataFrame, text_col: str, backend, method: str, out_schema: str,
-                 keep: tuple[str, ...] = ("note_id", "patient_id"), batch_size: int = 64) -> DataFrame:
+                 keep: tuple[str, ...] = ("note_id", "patient_id"), batch_size: int = 64, **settings) -> DataFrame:
     """Apply ``getattr(backend, method)`` to ``text_col`` in batches; outputs go to columns of ``out_schema``.
 
     ``method`` returns, per text, a tuple matching the non-key output columns.
-    Rows whose call raised get null outputs and the error text.
+    Rows whose call raised get null outputs and the error text.  ``settings``
+    are passed on with every call.
     """
     out_cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
 
@@ -46,7 +49,7 @@ def call_backend(df: DataFrame, text_col: str, backend, method: str, out_schema:
         outputs, errors = [None] * len(texts), [None] * len(texts)
         sent = [i for i, text in enumerate(texts) if text is not None]
         try:
-            answers = list(getattr(backend, method)([texts[i] for i in sent])) if sent else []
+            answers = list(getattr(backend, method)([texts[i] for i in sent], **settings)) if sent else []
             if len(answers) != len(sent):
                 raise ValueError(f"{len(answers)} answers to {len(sent)} texts")
             for i, out in zip(sent, answers):
@@ -54,7 +57,7 @@ def call_backend(df: DataFrame, text_col: str, backend, method: str, out_schema:
         except Exception:
             for i in sent:
                 try:
-                    (outputs[i],) = getattr(backend, method)([texts[i]])
+                    (outputs[i],) = getattr(backend, method)([texts[i]], **settings)
                 except Exception as failure:
                     outputs[i], errors[i] = empty, f"{type(failure).__name__}: {failure}"
         return outputs, errors
@@ -94,40 +97,46 @@ def _nullif_empty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def _list(text: Column, pattern: str) -> Column:
-    found = F.regexp_extract(text, pattern, 1)
-    items = F.split(F.regexp_replace(found, r"\s+and\s+", ", "), r",\s*")
-    return F.when(found != "", F.filter(items, lambda x: x != "")).otherwise(F.array().cast("array<string>"))
+class NoteRules:
+    """An offline backend that reads the registry fields from the prompt's note by fixed patterns."""
 
+    def __init__(self, instruction: str = EXTRACTION_INSTRUCTION):
+        self.instruction = instruction
 
-def offline_reply(note_text: Column) -> Column:
-    """A reply shaped like a model's, read from the note text with regular expressions."""
-    stage = F.concat(F.upper(F.regexp_extract(note_text, STAGE_PATTERN, 1)), F.upper(F.regexp_extract(note_text, STAGE_PATTERN, 2)))
-    fields = F.struct(
-        _nullif_empty(F.regexp_replace(F.lower(F.regexp_extract(note_text, SITE_PATTERN, 1)), r"\s+", " ")).alias("primary_site"),
-        _nullif_empty(F.lower(F.regexp_extract(note_text, HISTOLOGY_PATTERN, 1))).alias("histology"),
-        _nullif_empty(F.regexp_extract(note_text, TNM_PATTERN, 1)).alias("tnm_stage"),
-        _nullif_empty(stage).alias("ajcc_stage"),
-        _list(note_text, TREATMENT_PATTERN).alias("treatments"),
-        _list(note_text, BIOMARKER_PATTERN).alias("biomarkers"),
-    )
-    return F.when(note_text.isNotNull(), F.to_json(fields, {"ignoreNullFields": "false"}))
+    def complete(self, prompts: list[str], max_tokens: int) -> list[tuple[str]]:
+        """One JSON reply per prompt; they are short, so ``max_tokens`` cuts none."""
+        return [(self._reply(prompt.removeprefix(self.instruction)),) for prompt in prompts]
+
+    def _reply(self, note: str) -> str:
+        def first(pattern: str) -> str | None:
+            found = re.search(pattern, note, re.ASCII)
+            return "".join(part or "" for part in found.groups()) if found else None
+
+        def items(pattern: str) -> list[str]:
+            return [item for item in re.split(r",\s*|\s+and\s+", first(pattern) or "") if item]
+
+        site, histology, stage = first(SITE_PATTERN), first(HISTOLOGY_PATTERN), first(STAGE_PATTERN)
+        return json.dumps({
+            "primary_site": site and " ".join(site.lower().split()),
+            "histology": histology and histology.lower(),
+            "tnm_stage": first(TNM_PATTERN),
+            "ajcc_stage": stage and stage.upper(),
+            "treatments": items(TREATMENT_PATTERN),
+            "biomarkers": items(BIOMARKER_PATTERN),
+        })
 
 
 def extract_notes(notes: DataFrame, backend=None, model_name: str = "offline-rules",
-                  instruction: str = EXTRACTION_INSTRUCTION) -> DataFrame:
+                  instruction: str = EXTRACTION_INSTRUCTION, max_tokens: int = 1024) -> DataFrame:
     """One model call per note with the extraction prompt; replies parsed into the extraction table.
 
-    The backend's method is ``complete(prompts) -> list[(reply,)]``.
+    The backend's method is ``complete(prompts, max_tokens) -> list[(reply,)]``,
+    where ``max_tokens`` bounds the length of each reply.
     """
-    prompts = notes.select("note_id", "patient_id", "note_text", extraction_prompt(F.col("note_text"), instruction).alias("prompt"))
-    if backend is None:
-        replies = prompts.select("note_id", "patient_id", offline_reply(F.col("note_text")).alias("reply"),
-                                 F.lit(None).cast("string").alias("error"))
-    else:
-        replies = call_backend(prompts, "prompt", backend, "complete", "reply string")
-    replies = replies.withColumn("model", F.lit(model_name))
-    return extract_replies(replies, keep=("model", "error"))
+    prompts = note_prompts(notes, instruction)
+    replies = call_backend(prompts, "prompt", backend or NoteRules(instruction), "complete", "reply string",
+                           max_tokens=max_tokens)
+    return extract_replies(replies.withColumn("model", F.lit(model_name)), keep=("model", "error"))
 
 
 # ---- question answering ------------------------------------------------------------------------
@@ -179,6 +188,3 @@ def score_sentiment(notes: DataFrame, backend=None) -> DataFrame:
         score = F.when(pos + neg > 0, (pos - neg) / (pos + neg)).otherwise(F.lit(0.0))
         return notes.select("note_id", "patient_id", F.when(F.col("note_text").isNotNull(), score).alias("sentiment"))
     return call_backend(notes, "note_text", backend, "sentiment", "sentiment double")
-
-
-

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.documents import PATHOLOGY_FILE_PATTERN, json_documents, whole_match
-from cohortkit.functions.replies import is_object, string_field
+from cohortkit.functions.replies import string_value
 
 REPORT_FIELDS = ("report_id", "patient_id", "specimen", "diagnosis", "grade")
 
@@ -40,23 +40,24 @@ def land_documents(files: DataFrame, pattern: str = PATHOLOGY_FILE_PATTERN) -> D
 
 
 def landing_outcomes(files: DataFrame, pattern: str = PATHOLOGY_FILE_PATTERN) -> DataFrame:
-    """Per file (``_file``, ``body``): picked, parsed (null when not picked) and documents landed."""
-    docs = json_documents(F.col("body"))
-    is_picked = picked(F.col("_file"), pattern)
-    return files.select(
-        "_file",
-        is_picked.alias("picked"),
-        F.when(is_picked, docs.isNotNull()).alias("parsed"),
-        F.when(is_picked, F.coalesce(F.size(docs), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("documents"),
+    """``files`` with picked, parsed (null when not picked) and documents landed, in place of ``body``.
+
+    Bodies of files that the pattern doesn't pick are not parsed.
+    """
+    judged = files.withColumn("picked", picked(F.col("_file"), pattern))
+    judged = judged.withColumn("_docs", json_documents(F.when(F.col("picked"), F.col("body"))))
+    return judged.select(
+        *[name for name in files.columns if name != "body"],
+        "picked",
+        F.when(F.col("picked"), F.col("_docs").isNotNull()).alias("parsed"),
+        F.coalesce(F.size("_docs"), F.lit(0)).cast("long").alias("documents"),
     )
 
 
 def load_report(landed_files: DataFrame, pattern: str = PATHOLOGY_FILE_PATTERN) -> DataFrame:
     """Per distinct landed path, judged on its earliest landing: picked, parsed, documents, landings."""
-    first = first_landings(landed_files)
-    outcomes = landing_outcomes(first.select(F.col("file_path").alias("_file"), "body", "landings"), pattern)
-    counts = first.select(F.col("file_path").alias("_file"), "landings")
-    return outcomes.join(counts, "_file").select(
+    first = first_landings(landed_files).select(F.col("file_path").alias("_file"), "body", "landings")
+    return landing_outcomes(first, pattern).select(
         F.col("_file").alias("file_path"), "picked", "parsed", "documents", F.col("landings").cast("long")
     )
 
@@ -67,12 +68,15 @@ def _report_date(text: F.Column) -> F.Column:
 
 
 def flatten_reports(documents: DataFrame) -> DataFrame:
-    """One typed row per document that is a JSON object; keys matched exactly, case-sensitively."""
-    parsed = documents.select(F.try_parse_json("doc").alias("_v"))
-    v = F.col("_v")
-    return parsed.where(is_object(v)).select(
-        *[string_field(v, k).alias(k) for k in REPORT_FIELDS],
-        _report_date(string_field(v, "collected_at")).alias("collected_at"),
+    """One typed row per document that is a JSON object; keys matched exactly, case-sensitively.
+
+    Of a repeated key, the last value counts.
+    """
+    fields = ", ".join(f"{name} variant" for name in (*REPORT_FIELDS, "collected_at"))
+    parsed = documents.where(F.col("doc").startswith("{")).select(F.from_json("doc", fields).alias("_v"))
+    return parsed.select(
+        *[string_value(F.col("_v")[name]).alias(name) for name in REPORT_FIELDS],
+        _report_date(string_value(F.col("_v.collected_at"))).alias("collected_at"),
     )
 
 

@@ -82,8 +82,10 @@ def current_patient_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_history(build: RegistryBuild, first_month: str = BACKFILL_FIRST_MONTH,
                      last_month: str = BACKFILL_LAST_MONTH) -> DataFrame:
-    """The history left by monthly snapshot runs replayed in order, computed in one pass and written.
+    """The history left by monthly snapshot runs replayed in order.
 
+    What each run changes is written to a folder of its own, so the history
+    can be read as it stood after any of them (``history.history_after``).
     Each reply is tagged with the first monthly run that sees it; the
     version sequence then follows from running maxima over runs (see
     ``history.history_from_runs``), which is what replaying the runs one by
@@ -91,7 +93,9 @@ def backfill_history(build: RegistryBuild, first_month: str = BACKFILL_FIRST_MON
     """
     runs = history.month_starts(first_month, last_month)
     tagged = build.extraction_store.withColumn("_run", history.run_index(F.col("replied_at"), runs))
-    return build.table("patient_history_backfill").write(history.history_from_runs(tagged, runs))
+    changes = history.changes_by_run(history.history_from_runs(tagged, runs))
+    by_run = changes.repartitionByRange("run", "patient_id")
+    return history.history_after(build.table("patient_history_backfill").write(by_run, partition_by=("run",)))
 
 
 def replay_runs(build: RegistryBuild, runs: list, table: str = "patient_history_replay") -> DataFrame:

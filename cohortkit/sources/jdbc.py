@@ -2,9 +2,10 @@
 
 Spark's numeric ``partitionColumn`` slicing does not apply to a text key such
 as patient_id, so the read is split by ``predicates``: one WHERE clause per
-slice, built from sorted boundary values, plus one for null keys.  Every row
-satisfies exactly one clause, whatever the key distribution, so slices
-neither drop nor repeat rows; a heavy key range only makes one slice larger.
+slice, built from boundary values, plus one for null keys.  Every row
+satisfies exactly one clause, whatever the key distribution and however the
+database sorts text, so slices neither drop nor repeat rows; a heavy key range
+only makes one slice larger.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ def _literal(value: str) -> str:
 
 
 def key_range_predicates(column: str, boundaries: list[str]) -> list[str]:
-    """WHERE clauses that split all rows into disjoint slices at the sorted ``boundaries``."""
-    bounds = sorted(set(boundaries))
+    """WHERE clauses that split all rows into disjoint slices at the ``boundaries``.
+
+    A row belongs to the first boundary that is greater than its key, or to the
+    last slice.  Each clause names the boundaries before it, so slices stay
+    disjoint where the database sorts otherwise than Python, by case for example.
+    """
+    bounds = [_literal(value) for value in sorted(set(boundaries))]
     if not bounds:
         return [f"{column} IS NOT NULL", f"{column} IS NULL"]
-    clauses = [f"{column} < {_literal(bounds[0])}"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        clauses.append(f"{column} >= {_literal(lo)} AND {column} < {_literal(hi)}")
-    clauses.append(f"{column} >= {_literal(bounds[-1])}")
-    clauses.append(f"{column} IS NULL")
-    return clauses
+    reached = [f"{column} >= {bound}" for bound in bounds]
+    clauses = [" AND ".join([*reached[:i], f"{column} < {bound}"]) for i, bound in enumerate(bounds)]
+    return [*clauses, " AND ".join(reached), f"{column} IS NULL"]
 
 
 def sample_boundaries(spark: SparkSession, url: str, table: str, column: str, properties: dict,

@@ -76,13 +76,16 @@ class VersionedTable:
             raise FileNotFoundError(f"table {self.path} has no complete version")
         return self.spark.read.parquet(self._version_path(versions[-1]))
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the new version as read back."""
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as the next version, a folder per value of ``partition_by``, and return it as read back."""
         existing = _numbered(child_names(self.spark, self.path), "v=")
         version = (existing[-1] + 1) if existing else 1
         target = self._version_path(version)
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
 
 class BatchTable:

@@ -138,10 +138,14 @@ def test_quality_checks(build, reference):
 def test_backfill_closed_form_equals_replay(build, reference):
     ex, _, _, _ = reference
     runs = brute.month_starts()
-    hist = []
+    hist, after = [], {}
     for as_of in runs:
         hist = brute.snapshot(hist, brute.latest([r for r in ex if r["replied_at"] is not None and r["replied_at"] < as_of]), as_of)
-    assert brute.spark_bag(jobs.backfill_history(build), HISTORY_COLS) == brute.bag(hist, HISTORY_COLS)
+        after[as_of] = brute.bag(hist, HISTORY_COLS)
+    assert brute.spark_bag(jobs.backfill_history(build), HISTORY_COLS) == after[runs[-1]]
+    written = build.table("patient_history_backfill").read()
+    for run in (runs[0], runs[len(runs) // 2]):
+        assert brute.spark_bag(history.history_after(written, run.date()), HISTORY_COLS) == after[run]
 
 
 def test_backfill_replay_matches_closed_form_on_few_runs(build):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 
 from cohortkit.operators import models
 
@@ -10,7 +11,7 @@ from cohortkit.operators import models
 class EchoBackend:
     """A made-up backend: replies with a fixed object, fenced, and fails on notes that say 'boom'."""
 
-    def complete(self, prompts):
+    def complete(self, prompts, max_tokens):
         if any("boom" in p for p in prompts):
             if len(prompts) > 1:
                 raise RuntimeError("batch failed")
@@ -37,6 +38,47 @@ def test_backend_extraction_records_failures(spark):
     assert got["N3"]["treatments"] == ["x"]
 
 
+class CountingBackend:
+    """A made-up backend that notes each prompt it gets in a file and answers with its token limit."""
+
+    def __init__(self, folder):
+        self.folder = str(folder)
+
+    def complete(self, prompts, max_tokens):
+        for prompt in prompts:
+            with tempfile.NamedTemporaryFile("w", dir=self.folder, delete=False) as call:
+                call.write(prompt)
+        return [(json.dumps({"primary_site": str(max_tokens)}),) for _ in prompts]
+
+
+class SilentBackend:
+    """A made-up backend that leaves prompts about lungs without an answer."""
+
+    def complete(self, prompts, max_tokens):
+        return [("{}",) for prompt in prompts if "lung" not in prompt]
+
+
+def test_each_note_is_sent_once(spark, tmp_path):
+    got = models.extract_notes(notes(spark), CountingBackend(tmp_path), max_tokens=77).collect()
+    assert [r["primary_site"] for r in got] == ["77"] * 3
+    sent = sorted(call.read_text().splitlines()[-1] for call in tmp_path.iterdir())
+    assert sent == ["AJCC stage IIIA.", "Stage IV lung.", "boom"]
+
+
+def test_missing_answer_is_an_error_of_its_note(spark):
+    errors = {r["note_id"]: r["error"] for r in models.extract_notes(notes(spark), SilentBackend()).collect()}
+    assert errors["N1"] is not None and errors["N2"] is None and errors["N3"] is None
+
+
+def test_offline_extraction_reads_every_field(spark):
+    text = "Primary: Sigmoid  colon, adenocarcinoma. AJCC stage iiib, T3N1M0. Started on FOLFOX and bevacizumab. Biomarkers tested: KRAS, MSI."
+    rows = spark.createDataFrame([("N1", "P1", text), ("N2", "P2", None)], "note_id string, patient_id string, note_text string")
+    got = {r["note_id"]: r for r in models.extract_notes(rows).collect()}
+    assert got["N1"]["primary_site"] == "sigmoid colon" and got["N1"]["ajcc_stage"] == "IIIB" and got["N1"]["tnm_stage"] == "T3N1M0"
+    assert got["N1"]["treatments"] == ["FOLFOX", "bevacizumab"] and got["N1"]["biomarkers"] == ["KRAS", "MSI"]
+    assert got["N2"]["raw_json"] is None and got["N2"]["error"] is None
+
+
 def test_offline_backends(spark):
     answers = {r["note_id"]: (r["answer"], r["score"]) for r in models.answer_question(notes(spark)).collect()}
     assert answers == {"N1": ("IV", 1.0), "N2": (None, 0.0), "N3": ("IIIA", 1.0)}

@@ -43,3 +43,11 @@ def test_flattened_reports(spark):
     }
     docs = [r["doc"] for r in pathology.land_documents(files(spark)).collect()]
     assert '"not an object"' in docs and json.dumps(REPORT, separators=(",", ":")) in docs
+
+
+def test_numbers_and_repeated_keys_stay_as_written(spark):
+    body = '[{"report_id": "PA8", "size": 1.23456789012345678901, "grade": "1", "grade": "2", "n": 1E400}]'
+    documents = pathology.land_documents(spark.createDataFrame([("pathology/long.json", body)], "_file string, body string"))
+    assert documents.first()["doc"] == body[1:-1].replace(": ", ":").replace(", ", ",")
+    report = pathology.flatten_reports(documents).first()
+    assert (report["report_id"], report["grade"]) == ("PA8", "2")

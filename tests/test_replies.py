@@ -18,6 +18,12 @@ CASES = [
     ("wrong-case key", '{"Primary_Site": "lung", "ajcc_stage": 4}', (None, None, None, [], []), None),
     ("null list", '{"treatments": null}', (None, None, None, [], []), None),
     ("unicode", '{"primary_site": "\\u00e9sophage", "tnm_stage": "T1N0M0 ≥"}', ("ésophage", None, "T1N0M0 ≥", [], []), None),
+    ("two values", '{"primary_site": "lung"}, {"primary_site": "colon"}', (None,) * 5, "invalid_json"),
+    ("closes an array", '{"primary_site": "lung"}, 1] and more', (None,) * 5, "invalid_json"),
+    ("not a number", '{"primary_site": NaN}', (None,) * 5, "invalid_json"),
+    ("repeated inner key", '{"primary_site": "lung", "more": {"a": 1, "a": 2}}', (None,) * 5, "invalid_json"),
+    ("fence only", "```json\n```", (None,) * 5, "invalid_json"),
+    ("null value", "null", (None,) * 5, "not_object"),
     ("null reply", None, (None,) * 5, "null_reply"),
 ]
 
