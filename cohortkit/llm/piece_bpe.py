@@ -63,7 +63,11 @@ class PieceBpe:
         if not text:
             return []
         marked = self._prefix + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self._word, WORDS.findall(marked) if self._by_word else [marked])))
+        words = WORDS.findall(marked) if self._by_word else [marked]
+        ids = list(map(self._known.get, words))
+        if None in ids:
+            ids = [self._word(word) if known is None else known for word, known in zip(words, ids)]
+        return list(chain.from_iterable(ids))
 
     def _word(self, word: str) -> tuple[int, ...]:
         ids = self._known.get(word)
