@@ -27,6 +27,7 @@ SPACE = "▁"  # how the model writes a space
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
+UNKNOWN = float("-inf")  # the score of a pair that is no piece
 
 
 class PieceBpe:
@@ -54,6 +55,12 @@ class PieceBpe:
         for piece in self._ids:
             self._matches.add_word(piece, len(piece))
         self._matches.make_automaton()
+        # The length of the longest piece that a piece begins with; a single character always counts as one.
+        self._shorter = {
+            piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self._ids), 1)
+            for piece in self._ids
+            if len(piece) > 1
+        }
         self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
         self._agreeing: dict[tuple[str, str], bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
@@ -68,7 +75,10 @@ class PieceBpe:
     def _word(self, word: str) -> tuple[int, ...]:
         ids = self._known.get(word)
         if ids is None:
-            ids = tuple(chain.from_iterable(map(self._piece_ids, self._pieces(word))))
+            pieces = self._pieces(word)
+            ids = tuple(map(self._ids.get, pieces))
+            if None in ids:
+                ids = tuple(chain.from_iterable(map(self._piece_ids, pieces)))
             if len(word) <= LONGEST_REMEMBERED:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
@@ -86,25 +96,25 @@ class PieceBpe:
             longest[last - length + 1] = length
         failed = 0  # bit i: no cut of the rest from position i agrees
         pieces: list[str] = []
-        agreeing = self._agreeing
+        agreeing, shorter = self._agreeing, self._shorter
         at, length, end = 0, longest[0], len(word)
         while at < end:
+            before = pieces[-1] if pieces else ""
             while length:
                 piece = word[at : at + length]
-                if (length == 1 or piece in self._ids) and not failed >> (at + length) & 1:
-                    before = pieces[-1] if pieces else ""
+                if not failed >> (at + length) & 1:
                     agree = agreeing.get((before, piece))
                     if self._agree(before, piece) if agree is None else agree:
                         break
-                length -= 1
+                length = shorter.get(piece, 0)
             if length:
                 pieces.append(piece)
                 at += length
                 length = longest[at] if at < end else 0
             else:
                 failed |= 1 << at
-                length = len(pieces.pop())
-                at, length = at - length, length - 1
+                piece = pieces.pop()
+                at, length = at - len(piece), shorter.get(piece, 0)
         return pieces
 
     def _agree(self, before: str, piece: str) -> bool:
@@ -117,13 +127,17 @@ class PieceBpe:
 
     def _merge(self, text: str) -> list[str]:
         """Merge the pair with the best score, the first of equals, until no pair is a piece."""
-        parts = list(text)
-        while True:
-            pairs = [(-self._scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._scores]
-            if not pairs:
-                return parts
-            _, i = min(pairs)
+        parts, score = list(text), self._scores.get
+        scores = [score(a + b, UNKNOWN) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > UNKNOWN:
+            i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], UNKNOWN)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], UNKNOWN)
+        return parts
 
 
 @lru_cache(maxsize=2)
