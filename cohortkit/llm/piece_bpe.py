@@ -23,8 +23,13 @@ from pyspark.sql import types as T
 from cohortkit.llm.row_maps import fields, map_rows
 
 SPACE = "▁"  # how the model writes a space
-# A run of spaces belongs to the word after it.
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Ways to cut a text into words that are encoded on their own, the finest first: letters apart from marks (_ and a
+# raised two are marks), or at spaces only.  A run of spaces belongs to the word after it.
+WORDS = (
+    re.compile(rf"{SPACE}*(?:[^\W_²]+|(?:[^\w{SPACE}]|[_²])+)|{SPACE}+"),
+    re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+    re.compile(r"(?s).+"),
+)
 REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
 UNKNOWN = float("-inf")  # the score of a pair that is no piece
@@ -61,7 +66,8 @@ class PieceBpe:
             for piece in self._ids
             if len(piece) > 1
         }
-        self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
+        # No piece may lie across a cut.
+        self._cut = next(words.findall for words in WORDS if all(len(words.findall(piece)) == 1 for piece in self._ids))
         self._agreeing: dict[tuple[str, str], bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
 
@@ -70,7 +76,7 @@ class PieceBpe:
         if not text:
             return []
         marked = self._prefix + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self._word, WORDS.findall(marked) if self._by_word else [marked])))
+        return list(chain.from_iterable(map(self._word, self._cut(marked))))
 
     def _word(self, word: str) -> tuple[int, ...]:
         ids = self._known.get(word)
