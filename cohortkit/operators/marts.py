@@ -41,9 +41,16 @@ def _version_starts(current: DataFrame) -> DataFrame:
 
 
 def encounters_fact(staged: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per staged note with the start of its patient's current version (not an as-of join)."""
-    starts = bounded_broadcast(_version_starts(current), PER_PATIENT_ROWS)
-    return staged.join(starts, "patient_id", "left").select(
+    """One row per staged note with the start of its patient's current version (not an as-of join).
+
+    Notes without a patient stay out of the join, so they never meet in one task.
+    """
+    starts = _version_starts(current)
+    known = staged.where(F.col("patient_id").isNotNull())
+    known = known.join(bounded_broadcast(starts, PER_PATIENT_ROWS), "patient_id", "left")
+    none = F.lit(None).cast(starts.schema["patient_version_from"].dataType)
+    unknown = staged.where(F.col("patient_id").isNull()).withColumn("patient_version_from", none)
+    return known.unionByName(unknown).select(
         F.col("note_id").alias("encounter_id"), "patient_id", "primary_site", "ajcc_stage", "tnm_stage",
         "patient_version_from",
     )

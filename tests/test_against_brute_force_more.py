@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortkit.operators import extraction, history, labs, marts, pathology
+from cohortkit.operators import cohort, extraction, history, labs, marts, pathology
 from cohortkit.plans import jobs
 from cohortkit.plans.registry import RegistryBuild
 from cohortkit.sources.tables import read_table
@@ -152,3 +152,49 @@ def test_lab_joins_with_patients(spark, tables_dir, build, reference):
     expected = [{**m, "lab_count": counts.get(m["patient_id"], 0)} for m in mart]
     cols = list(marts.COHORT_COLUMNS) + ["lab_count"]
     assert brute.spark_bag(marts.with_lab_counts(build.cohort_mart, curated_df), cols) == brute.bag(expected, cols)
+
+
+def test_cohort_panels(build, reference):
+    _, _, _, mart = reference
+    staged = [r for r in mart if r["ajcc_stage"] is not None]
+    stages = sorted({r["ajcc_stage"] for r in staged})
+    assert [r["ajcc_stage"] for r in cohort.stage_list(build.cohort_mart).collect()] == stages
+
+    def distinct(column, rows):
+        return float(len({r[column] for r in rows if r[column] is not None}))
+
+    sizes = (distinct("patient_id", staged), distinct("primary_site", staged), len(stages))
+    assert tuple(cohort.approx_cohort_summary(build.cohort_mart).first()) == sizes  # few enough for exact sketches
+    mentions = Counter(t for r in staged for t in (r["treatments"] or []))
+    top = sorted(mentions.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:15]
+    expected = [("summary", name, float(size)) for name, size in zip(("patients", "sites", "stages_selected"), sizes)]
+    expected += [("patients_by_stage", s, distinct("patient_id", [r for r in staged if r["ajcc_stage"] == s])) for s in stages]
+    expected += [("top_treatments", "(null)" if t is None else t, float(n)) for t, n in top]
+    for column in ("primary_site", "ajcc_stage"):
+        filled = sum(r[column] is not None for r in mart)
+        expected.append(("fill_rate", column, (2000 * filled + len(mart)) // (2 * len(mart)) / 10))
+    assert brute.spark_bag(cohort.dashboard_metrics(build.cohort_mart)) == Counter(expected)
+
+
+def test_lab_reports(spark, tables_dir):
+    raw = brute.rows(tables_dir, "lab_results_raw")
+    paths = {"lab_results": "stream", "exports": "batch"}
+    tagged = Counter(
+        (r["result_id"], r["_file"], paths.get(r["_file"].split("/")[0], "unknown") if r["_file"] else "unknown") for r in raw
+    )
+    assert brute.spark_bag(jobs.lab_ingest_paths_union(spark, tables_dir), ["result_id", "_file", "ingest_path"]) == tagged
+    by_test, by_file = defaultdict(list), defaultdict(list)
+    for r in raw:
+        by_test[r["test_name"]].append(r["test_value"])
+        if r["_file"] is not None:
+            by_file[r["_file"]].append(r["_loaded_at"] - r["collected_at"] if r["collected_at"] else None)
+    quality = Counter()
+    for name, values in by_test.items():
+        numeric, missing = sum(brute.lab_number(v) is not None for v in values), values.count(None)
+        share = brute.norm(numeric / len(values))
+        quality[name, len(values), numeric, len(values) - numeric - missing, missing, share] += 1
+    assert brute.spark_bag(jobs.lab_value_quality(spark, tables_dir)) == quality
+    late = Counter(
+        (name, len(delays), sum(d is not None and d > dt.timedelta(days=30) for d in delays)) for name, delays in by_file.items()
+    )
+    assert brute.spark_bag(jobs.late_lab_arrivals(spark, tables_dir), ["_file", "rows", "late_rows"]) == late
