@@ -21,8 +21,8 @@ from cohortkit.llm.token_counts import count_section_tokens, tokens_per_section
 
 RANKS = default_vocabulary("byte_bpe_50k.tiktoken")
 PIECES = default_vocabulary("piece_bpe_32k.model")
-# Texts made up for the test: runs of spaces, several scripts, names of special tokens.
-PARTS = [" ", "  ", "a", "the", "ing", "\n", "é", "中", "😀", "1", "0", ".", "▁", "\t", "er", "aaa", "--", "\x00", "<s>", "'s"]
+# Texts made up for the test: runs of spaces, several scripts, names of special tokens, marks next to letters.
+PARTS = [" ", "  ", "a", "the", "ing", "\n", "é", "中", "😀", "1", "0", ".", "▁", "\t", "er", "aaa", "--", "\x00", "<s>", "'s", "²", "_", "{", "\\"]
 
 
 def odd_texts(n: int) -> list[str]:
