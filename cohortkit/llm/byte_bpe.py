@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from functools import lru_cache
 
 import numpy as np
 
-# How this family of vocabularies cuts a text into words before merging bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
 def default_vocabulary(name: str) -> str:
@@ -20,31 +16,31 @@ def default_vocabulary(name: str) -> str:
 
 
 class ByteBpe:
-    """A byte-level BPE vocabulary stored as ranks: one base64 token and its rank a line.
+    """A byte-level BPE vocabulary with its merges, as the tokenizers library stores it.
 
-    Ids equal those of the same vocabulary in its merge-list form, encoded
-    without special tokens.  The name of a special token in a text is plain text.
+    No special tokens are added to a text.  One that a text names, such as an
+    end-of-text mark, is read as that token.
     """
 
-    def __init__(self, rank_file: str):
-        import tiktoken
+    def __init__(self, vocabulary_file: str):
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = len(token)
-        self._encoding = tiktoken.Encoding(
-            os.path.basename(rank_file), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._tokenizer = Tokenizer.from_file(vocabulary_file)
+        # Each character of a stored token stands for a byte, but added tokens are stored as written.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        lengths |= {number: len(token.content.encode()) for number, token in added.items()}
+        self.token_bytes = np.zeros(max(lengths) + 1, np.int64)
+        self.token_bytes[list(lengths)] = list(lengths.values())
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; a null text has none."""
-        return np.array(self._encoding.encode_ordinary(text or ""), dtype="<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, dtype="<u4")
 
 
 @lru_cache(maxsize=2)
-def load_byte_bpe(rank_file: str) -> ByteBpe:
+def load_byte_bpe(vocabulary_file: str) -> ByteBpe:
     """The vocabulary of a file, read once per Python worker."""
-    return ByteBpe(rank_file)
-
+    return ByteBpe(vocabulary_file)

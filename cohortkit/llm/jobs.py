@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.byte_bpe import DEFAULT_RANKS, default_vocabulary
+from cohortkit.llm.byte_bpe import DEFAULT_VOCABULARY, default_vocabulary
 from cohortkit.llm.html_text import extract_main_text
 from cohortkit.llm.line_dedup import remove_widespread_lines
 from cohortkit.llm.packing import pack_documents
@@ -46,7 +46,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokens_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tokens of each line of each document, counted in the whole text's encoding."""
-    return count_section_tokens(table(spark, tables_dir, "documents"), default_vocabulary(DEFAULT_RANKS))
+    return count_section_tokens(table(spark, tables_dir, "documents"), default_vocabulary(DEFAULT_VOCABULARY))
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
-    pieces = pack_documents(table(spark, tables_dir, "documents"), default_vocabulary(DEFAULT_RANKS))
+    pieces = pack_documents(table(spark, tables_dir, "documents"), default_vocabulary(DEFAULT_VOCABULARY))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to files in order and check each document read back from them."""
     folder = fresh_folder(spark, "tokens")
-    write_token_files(table(spark, tables_dir, "documents"), folder, default_vocabulary(DEFAULT_RANKS))
+    write_token_files(table(spark, tables_dir, "documents"), folder, default_vocabulary(DEFAULT_VOCABULARY))
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )

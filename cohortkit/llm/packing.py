@@ -28,11 +28,11 @@ def binary_lengths(n_tokens: int, longest: int) -> list[int]:
     return [longest] * (n_tokens // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def document_pieces(docs: DataFrame, rank_file: str, longest: int, end_id: int) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary_file: str, longest: int, end_id: int) -> DataFrame:
     """Cut the documents (id, text): one row per piece, numbered within its task and length."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        vocabulary, task = load_byte_bpe(rank_file), TaskContext.get().partitionId()
+        vocabulary, task = load_byte_bpe(vocabulary_file), TaskContext.get().partitionId()
         made = {1 << b: 0 for b in range(longest.bit_length())}
         for key, text in rows:
             ids, start = np.append(vocabulary.encode(text), np.uint32(end_id)).astype("<u4"), 0
@@ -50,7 +50,7 @@ def document_pieces(docs: DataFrame, rank_file: str, longest: int, end_id: int)
 
 def pack_documents(
     docs: DataFrame,
-    rank_file: str,
+    vocabulary_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     longest: int = 1024,
@@ -73,7 +73,7 @@ def pack_documents(
         raise ValueError("longest must be a power of two")
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "pieces")
     narrow = docs.select(F.col(id_column), F.col(text_column))
-    document_pieces(narrow, rank_file, longest, end_id).write.parquet(f"{folder}/pieces")
+    document_pieces(narrow, vocabulary_file, longest, end_id).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     # A row per task and length holds how many sequences come before: shorter ones, then those of earlier tasks.
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))

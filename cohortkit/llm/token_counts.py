@@ -48,7 +48,7 @@ def paragraph_lengths(text: Column) -> Column:
 
 def count_section_tokens(
     docs: DataFrame,
-    rank_file: str,
+    vocabulary_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     section_lengths: Column | None = None,
@@ -68,7 +68,7 @@ def count_section_tokens(
     narrow = docs.select(F.col(id_column).alias("id"), text.alias("text"), lengths.cast("array<bigint>").alias("lengths"))
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        vocabulary = load_byte_bpe(rank_file)
+        vocabulary = load_byte_bpe(vocabulary_file)
         for key, whole, sizes in rows:
             edges = np.concatenate(([0], np.cumsum(np.array(sizes or [0], np.int64))))
             if edges[-1] != len(whole):

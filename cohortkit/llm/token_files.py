@@ -113,7 +113,7 @@ def read_token_file(source: BinaryIO, wanted: set | None = None) -> Iterator[tup
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, rank_file: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = 0
+    docs: DataFrame, folder: str, vocabulary_file: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = 0
 ) -> None:
     """Encode documents and write their ids in ascending order of ``id_column``, each document ended by ``end_id``.
 
@@ -138,7 +138,7 @@ def write_token_files(
             return
         from pyspark.sql.pandas.types import to_arrow_type
 
-        vocabulary, part = load_byte_bpe(rank_file), TaskContext.get().partitionId()
+        vocabulary, part = load_byte_bpe(vocabulary_file), TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.zst"
         store, path = fs.FileSystem.from_uri(f"{kept}/data")
         store.create_dir(path, recursive=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm.byte_bpe import DEFAULT_RANKS, default_vocabulary
+from cohortkit.llm.byte_bpe import DEFAULT_VOCABULARY, default_vocabulary
 from cohortkit.llm.line_dedup import remove_widespread_lines
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.quality_rules import keep_good_documents
@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences, with the documents' ids and token ids."""
-    return pack_documents(docs, default_vocabulary(DEFAULT_RANKS))
+    return pack_documents(docs, default_vocabulary(DEFAULT_VOCABULARY))
 
 
 STAGES = [

@@ -19,10 +19,11 @@ from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.piece_bpe import PieceBpe, encode_and_decode
 from cohortkit.llm.token_counts import count_section_tokens, tokens_per_section
 
-RANKS = default_vocabulary("byte_bpe_50k.tiktoken")
+BYTES = default_vocabulary("byte_bpe_50k.json")
 PIECES = default_vocabulary("piece_bpe_32k.model")
 # Texts made up for the test: runs of spaces, several scripts, names of special tokens, marks next to letters.
-PARTS = [" ", "  ", "a", "the", "ing", "\n", "é", "中", "😀", "1", "0", ".", "▁", "\t", "er", "aaa", "--", "\x00", "<s>", "'s", "²", "_", "{", "\\"]
+PARTS = [" ", "  ", "a", "the", "ing", "\n", "é", "中", "😀", "1", "0", ".", "▁", "\t", "er", "aaa", "--", "\x00", "<s>", "'s", "²", "_", "{", "\\",
+         "<|endoftext|>"]
 
 
 def odd_texts(n: int) -> list[str]:
@@ -42,11 +43,17 @@ def byte_ids(text: str | None) -> list[int]:
 
 
 def test_byte_ids_equal_the_full_tokenizer():
-    ours, texts = ByteBpe(RANKS), odd_texts(2000)
+    ours, texts = ByteBpe(BYTES), odd_texts(2000)
     full = Tokenizer.from_file(default_vocabulary("byte_bpe_50k.json"))
     assert [ours.encode(text).tolist() for text in texts] == [e.ids for e in full.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_special_tokens_in_a_text_are_one_token():
+    ours, text = ByteBpe(BYTES), "a<|endoftext|>b"
+    assert ours.encode(text).tolist() == [64, 50256, 65]
+    assert ours.token_bytes[ours.encode(text)].tolist() == [1, 13, 1]
+
+
 def test_pieces_equal_the_library():
     ours, library = PieceBpe(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     for text in odd_texts(5000):
@@ -60,7 +67,7 @@ def test_pieces_of_documents(docs):
 
 
 def test_packed_pieces_give_back_each_document(docs):
-    pieces = pack_documents(docs, RANKS, longest=64).toPandas()
+    pieces = pack_documents(docs, BYTES, longest=64).toPandas()
     assert set(pieces["length"]) <= {1 << b for b in range(7)} and set(pieces["offset"]) == {0}
     ordered = pieces.sort_values("sequence_id")
     assert ordered["sequence_id"].tolist() == list(range(len(pieces))) and ordered["length"].is_monotonic_increasing
@@ -68,7 +75,7 @@ def test_packed_pieces_give_back_each_document(docs):
     own = pieces[pieces["doc_id"] == 9].sort_values("start")
     assert [np.frombuffer(b"".join(own["tokens"]), "<u4").tolist()] == [[*byte_ids(text), 0] for text in texts]
     assert pieces["length"].sum() == sum(len(byte_ids(text)) + 1 for _, text in docs.collect())
-    assert pack_documents(docs.limit(0), RANKS).count() == 0
+    assert pack_documents(docs.limit(0), BYTES).count() == 0
 
 
 def test_tokens_over_an_edge_go_to_the_longest_part():
@@ -79,14 +86,14 @@ def test_tokens_over_an_edge_go_to_the_longest_part():
 
 
 def test_section_counts_add_up(docs):
-    counted = count_section_tokens(docs, RANKS).toPandas()
+    counted = count_section_tokens(docs, BYTES).toPandas()
     assert counted["n_tokens"].sum() == sum(len(byte_ids(text)) for _, text in docs.collect())
     assert len(counted) == sum((text or "").count("\n") + 1 for _, text in docs.collect())
 
 
 def test_token_files_read_back(spark, docs, tmp_path):
     folder = f"file://{tmp_path}/tokens"
-    token_files.write_token_files(docs, folder, RANKS)
+    token_files.write_token_files(docs, folder, BYTES)
     back = token_files.read_token_files(spark, folder).toPandas().sort_values("start")
     expected = [(key, zlib.crc32(np.array([*byte_ids(text), 0], "<u4").tobytes())) for key, text in docs.collect()]
     found = [(None if key != key else int(key), zlib.crc32(data)) for key, data in zip(back["id"], back["tokens"])]
@@ -94,7 +101,7 @@ def test_token_files_read_back(spark, docs, tmp_path):
     assert (back["start"] == back["n_tokens"].cumsum() - back["n_tokens"]).all()
     assert back["id"].dropna().is_monotonic_increasing
     assert {row["id"] for row in token_files.read_token_files(spark, folder, wanted=[5, 9]).collect()} == {5, 9}
-    token_files.write_token_files(docs.limit(0), f"{folder}-none", RANKS)
+    token_files.write_token_files(docs.limit(0), f"{folder}-none", BYTES)
     assert token_files.read_token_files(spark, f"{folder}-none").count() == 0
 
 
