@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import os
 import random
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cohortkit.llm import token_files
+from cohortkit.llm import byte_bpe, token_files
 from cohortkit.llm.byte_bpe import ByteBpe, default_vocabulary
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.piece_bpe import PieceBpe, encode_and_decode
@@ -37,9 +39,13 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
 
 
+@lru_cache
+def full_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(BYTES)
+
+
 def byte_ids(text: str | None) -> list[int]:
-    full = Tokenizer.from_file(default_vocabulary("byte_bpe_50k.json"))
-    return full.encode(text or "", add_special_tokens=False).ids
+    return full_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_byte_ids_equal_the_full_tokenizer():
@@ -54,6 +60,23 @@ def test_special_tokens_in_a_text_are_one_token():
     assert ours.token_bytes[ours.encode(text)].tolist() == [1, 13, 1]
 
 
+def test_merges_reach_every_token():
+    # So merging by lowest id gives what merging by the file's list of merges gives.
+    model = full_tokenizer().model
+    vocabulary = full_tokenizer().get_vocab(with_added_tokens=False)
+    assert all([piece.id for piece in model.tokenize(token)] == [number] for token, number in vocabulary.items())
+
+
+def test_long_texts(monkeypatch):
+    ours, spaces = ByteBpe(BYTES), "a" + " " * 1_200_000 + "x"
+    assert ours.encode(spaces).tolist() == byte_ids(spaces)
+    # From here on, all texts take the way of those with long runs, in short parts.
+    for name, value in (("LONG_RUN", 0), ("LONG_WHITE", re.compile("")), ("PART_CHARS", 8)):
+        monkeypatch.setattr(byte_bpe, name, value)
+    for text in odd_texts(2000):
+        assert "".join(byte_bpe.text_parts(text)) == text and ours.encode(text).tolist() == byte_ids(text), text
+
+
 def test_pieces_equal_the_library():
     ours, library = PieceBpe(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     for text in odd_texts(5000):
