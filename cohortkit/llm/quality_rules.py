@@ -20,6 +20,8 @@ WHITE = r"[\x20\x09-\x0D]+"
 NOT_WHITE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW_WORDS = 5
+# So many common words a text must lead one to expect before their absence says anything.
+EXPECTED_COMMON = 10
 # What stays of a text for each kind of character when all others are deleted: capitals, punctuation, symbols.
 CHARACTER_KINDS = (r"[^\p{Lu}]+", r"[^.,;:!?'\"()-]+", SYMBOLS)
 
@@ -90,6 +92,8 @@ def base_counts(text: Column, words: Column, windows: Column) -> dict[str, Colum
 def language_references(docs: DataFrame, text_column: str, language_column: str, common_words: int) -> DataFrame:
     """Per language: shares of each kind of character (``kinds``) and of its most common words (``common``).
 
+    ``common_total`` is the share of all common words together, and
+    ``none_distance`` how far a text without any of them is from the language.
     Counted over every word of every text.  The table is written, so Spark
     knows its size and decides by that how to join it.
     """
@@ -112,6 +116,11 @@ def language_references(docs: DataFrame, text_column: str, language_column: str,
         F.array(*[F.col(f"kind{k}") / characters for k in range(n_kinds)]).alias("kinds"),
         F.transform("common", lambda c: c["word"]).alias("common"),
         F.transform("common", lambda c: c["n"] / F.col("words")).alias("common_shares"),
+    ).withColumns(
+        {
+            "common_total": F.aggregate("common_shares", F.lit(0.0), lambda a, x: a + x),
+            "none_distance": distance(F.transform("common_shares", lambda x: F.lit(0.0)), F.col("common_shares")),
+        }
     ).coalesce(1).write.parquet(f"{folder}/references")
     return spark.read.parquet(f"{folder}/references")
 
@@ -140,13 +149,17 @@ def assess_documents(
     min_words: int = 50,
     max_kind_distance: float = 0.3,
     max_word_distance: float = 0.4,
+    max_of_none_distance: float = 0.93,
 ) -> DataFrame:
     """``docs`` as column ``row`` with the rules' inputs and their verdict ``kept``.
 
     ``base_failed`` marks documents of fewer than 10 words, or with over 20% of
     their words in repeated five-word windows.  Others are kept if they have
     fewer than ``min_words`` words, or if both distances to their language,
-    ``kind_distance`` and ``word_distance``, are within their limits.
+    ``kind_distance`` and ``word_distance``, are within their limits.  Where a
+    text of that length should have common words, ``word_distance`` must also
+    stay below ``max_of_none_distance`` of what a text without any would have;
+    text in another language or gibberish doesn't.
 
     A null or empty text fails.  Rows with a null language are a language of
     their own.  Repeated rows are judged alike.  An empty table gives none.
@@ -171,13 +184,17 @@ def assess_documents(
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     long_enough = ~F.col("base_failed") & (F.col("n_words") >= min_words)
-    like_language = (F.col("kind_distance") <= max_kind_distance) & (F.col("word_distance") <= max_word_distance)
+    telling = F.col("n_words") * F.col("common_total") >= EXPECTED_COMMON
+    lacks_common = telling & (F.col("word_distance") > max_of_none_distance * F.col("none_distance"))
+    like_language = (
+        (F.col("kind_distance") <= max_kind_distance) & (F.col("word_distance") <= max_word_distance) & ~lacks_common
+    )
     return (
         joined.withColumn("base_failed", failed)
         .withColumn("kind_distance", F.when(long_enough, distance(kind_shares, F.col("kinds"))))
         .withColumn("word_distance", F.when(long_enough, distance(word_shares, F.col("common_shares"))))
         .withColumn("kept", ~F.col("base_failed") & (~long_enough | F.coalesce(like_language, F.lit(True))))
-        .drop("words", "language", "kinds", "common", "common_shares")
+        .drop("words", "language", "kinds", "common", "common_shares", "common_total", "none_distance")
     )
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.llm.quality_rules import assess_documents, keep_good_documents
 
@@ -60,6 +61,21 @@ def test_clean_documents_stay_and_junk_goes(spark):
     assert judged[judged["quality"] == 0]["kept"].mean() < 0.1
 
 
+def test_texts_under_a_wrong_language_go(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    wrong = good.where("lang = 'de'").orderBy("doc_id").limit(30).withColumns({"lang": F.lit("en"), "doc_id": F.lit(-1)})
+    judged = assess_documents(docs.unionByName(wrong)).where("row.doc_id = -1 and n_words >= 50 and not base_failed").toPandas()
+    assert len(judged) > 10 and judged["kept"].mean() < 0.1
+
+
+def test_languages_without_common_words_are_not_judged_by_them(spark):
+    # Texts made up for the test: no word occurs twice.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(80)), "xx") for i in range(50)]
+    assert keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).count() == 50
+
+
 def test_empty_table_and_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, kept int")
     kept = keep_good_documents(docs)
