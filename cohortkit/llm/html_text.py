@@ -21,18 +21,18 @@ from cohortkit.llm.row_maps import fields, map_rows
 
 # Elements without text for readers, or outside of any article.
 DROPPED = frozenset(
-    "head script style noscript template title nav footer aside form button select option textarea dialog menu "
+    "script style noscript template title nav footer aside button select option textarea dialog menu "
     "iframe object svg canvas audio video math".split()
 )
 # Elements that start a new block of text.  All other elements are part of the text around them.
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption tr blockquote pre "
-    "figure figcaption address header hgroup details summary fieldset center hr".split()
+    "figure figcaption address header hgroup details summary fieldset center hr form".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACING = frozenset("br td th img".split())
 # Open elements that a start tag of the same group ends, up to the next element that holds such groups.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table".split())
 # Words in class, id or role that mark menus, notices, adverts and readers' comments.
 UNWANTED = frozenset(
@@ -44,17 +44,23 @@ UNWANTED = frozenset(
 # A tag or comment that the end of the page cuts off.
 CUT_OFF = re.compile(r"<[!/a-zA-Z][^<>]*\Z")
 ARTICLE = frozenset(("article", "main"))
+CELLS = frozenset(("td", "th"))
+# A marked element or form is part of the page's text if it has so many times the points of all text outside of such.
+MARKED_FACTOR = 3
+COMMENTS = frozenset("comment comments commentlist disqus reply replies respond".split())
 LEVELS = 5
 
 
-def marked_unwanted(attributes: dict[str, str | None]) -> bool:
-    """Whether an element's attributes say that it is hidden or not part of an article."""
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if re.search(r"display\s*:\s*none", attributes.get("style") or ""):
-        return True
+def hidden(attributes: dict[str, str | None]) -> bool:
+    """Whether an element's attributes hide it from readers."""
+    style = attributes.get("style") or ""
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", style))
+
+
+def unwanted_words(attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words in an element's attributes that say that it is not part of an article."""
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return not UNWANTED.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+    return UNWANTED.intersection(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
 
 
 class PageBlocks(HTMLParser):
@@ -62,12 +68,17 @@ class PageBlocks(HTMLParser):
 
     ``texts`` has the element, the text and the characters within links of
     each block, in page order.  Elements always come after their parents.
+    ``marked`` has the forms and the elements that may not be part of an
+    article, and whether they are marked as readers' comments; ``unseen`` has
+    hidden elements and page headers.
     """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags = [-1], ["html"]
         self.texts: list[tuple[int, str, int]] = []
+        self.marked: dict[int, bool] = {}
+        self.unseen: set[int] = set()
         self._at, self._parts, self._linked, self._in_link = 0, [], 0, False
         self._dropped: list[str] = []  # open elements from the outermost dropped one inwards
         self.feed(page)
@@ -75,36 +86,52 @@ class PageBlocks(HTMLParser):
         self._end_block()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self._dropped and self._dropped[0] not in DROPPED and tag in BLOCKS and self.tags[self._at] == "p":
+            self._dropped = []  # a block ends the paragraph, and with it what is open there
         if self._dropped:
-            if tag == self._dropped[0]:
+            if tag == self._dropped[0] or self._dropped[0] not in DROPPED and tag in BLOCKS and tag not in VOID:
                 self._dropped.append(tag)
             return
         if tag in SPACING:
             self._parts.append(" ")
-        outside_article = tag == "header" and not self._inside(ARTICLE)
-        if tag in DROPPED or outside_article or tag not in ("html", "body", *ARTICLE) and marked_unwanted(dict(attributes)):
-            if tag in BLOCKS or tag in DROPPED:
+        named = dict(attributes)
+        free = tag in ("html", "body", *ARTICLE)
+        words = frozenset() if free else unwanted_words(named)
+        unseen = not free and hidden(named) or tag == "header" and not self._inside(ARTICLE)
+        block = tag in BLOCKS or tag in CELLS and (unseen or bool(words))
+        if tag in DROPPED or not block and (unseen or words):
+            if tag in DROPPED:
                 self._end_block()
             if tag not in VOID:
                 self._dropped.append(tag)
         elif tag == "a":
             self._in_link = True
-        elif tag in BLOCKS:
+        elif block:
             self._end_block()
             self._close_implied(tag)
             if tag not in VOID:
                 self.parents.append(self._at)
                 self.tags.append(tag)
                 self._at = len(self.tags) - 1
+                if unseen:
+                    self.unseen.add(self._at)
+                elif words or tag == "form":
+                    self.marked[self._at] = not COMMENTS.isdisjoint(words)
+        elif tag in CELLS and self._open_cell():
+            self._end_block()
+            self._close_implied(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self._dropped:
-            if tag == self._dropped[0]:
-                self._dropped.pop()
-            return
+            if self._dropped[0] in DROPPED or tag not in BLOCKS or tag in self._dropped:
+                if tag in self._dropped:
+                    last = len(self._dropped) - 1 - self._dropped[::-1].index(tag)
+                    del self._dropped[last:]
+                return
+            self._dropped = []  # the end of the element around it also ends a dropped one that was left open
         if tag == "a":
             self._in_link = False
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or tag in CELLS and self._open_cell():
             self._end_block()
             at = self._at
             while at > 0 and self.tags[at] != tag:
@@ -125,6 +152,12 @@ class PageBlocks(HTMLParser):
             at = self.parents[at]
         return False
 
+    def _open_cell(self) -> bool:
+        at = self._at
+        while at > 0 and self.tags[at] not in HOLDERS and self.tags[at] not in CELLS:
+            at = self.parents[at]
+        return self.tags[at] in CELLS
+
     def _close_implied(self, tag: str) -> None:
         if self.tags[self._at] == "p":
             self._at = self.parents[self._at]
@@ -142,6 +175,42 @@ class PageBlocks(HTMLParser):
         self._parts, self._linked = [], 0
 
 
+def is_heading(tag: str) -> bool:
+    return tag[0] == "h" and tag[1:].isdigit()
+
+
+def text_points(tag: str, text: str, in_links: int) -> float:
+    """What a block of text earns; headings earn nothing."""
+    return 0.0 if is_heading(tag) else (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+
+
+def drop_marked(page: PageBlocks) -> None:
+    """Take out hidden texts and those of forms and marked elements that don't hold the page's text.
+
+    A text counts for the innermost such element around it, so a thread of
+    comments is many small ones, and a wrapper named after its sidebar is
+    judged without the sidebar.  Readers' comments are looked at last.
+    """
+    for element in range(1, len(page.tags)):
+        if page.parents[element] in page.unseen:
+            page.unseen.add(element)
+    page.texts = [found for found in page.texts if found[0] not in page.unseen]
+    inner = [0] * len(page.tags)  # the innermost marked element, 0 for none
+    for element in range(1, len(inner)):
+        inner[element] = element if element in page.marked else inner[page.parents[element]]
+    points = dict.fromkeys((0, *page.marked), 0.0)
+    for element, text, in_links in page.texts:
+        points[inner[element]] += text_points(page.tags[element], text, in_links)
+    kept, total = {0}, points[0]
+    for element in sorted(page.marked, key=lambda e: (page.marked[e], -points[e])):
+        if points[element] > MARKED_FACTOR * total:
+            while element not in kept:
+                kept.add(element)
+                total += points[element]
+                element = inner[page.parents[element]]
+    page.texts = [found for found in page.texts if inner[found[0]] in kept]
+
+
 def container_scores(page: PageBlocks) -> list[float]:
     """Each element's points, discounted by the share of links in its text."""
     n = len(page.tags)
@@ -149,9 +218,7 @@ def container_scores(page: PageBlocks) -> list[float]:
     for element, text, in_links in page.texts:
         length[element] += len(text)
         linked[element] += in_links
-        if page.tags[element][0] == "h" and page.tags[element][1:].isdigit():
-            continue
-        earned = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+        earned = text_points(page.tags[element], text, in_links)
         own = page.tags[element] in ("p", "li", "pre", "blockquote", "dd", "tr")
         at = page.parents[element] if own and element else element
         for level in range(LEVELS):
@@ -168,6 +235,7 @@ def container_scores(page: PageBlocks) -> list[float]:
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     blocks = PageBlocks(CUT_OFF.sub("", page or ""))
+    drop_marked(blocks)
     if not blocks.texts:
         return ""
     scores = container_scores(blocks)
