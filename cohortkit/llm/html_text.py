@@ -4,7 +4,8 @@ Each paragraph earns points for its length and its commas and passes them to
 the elements around it, in full to the nearest and less to those further out.
 An element's points are discounted by the share of its text that is links.  The
 element with the most points holds the article; siblings with enough points of
-their own belong to it.
+their own belong to it.  Where no element is marked as the article, so do
+siblings with sentences, however short, and the headings before them.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ CELLS = frozenset(("td", "th"))
 # A marked element or form is part of the page's text if it has so many times the points of all text outside of such.
 MARKED_FACTOR = 3
 COMMENTS = frozenset("comment comments commentlist disqus reply replies respond".split())
+SENTENCE = re.compile(r"(?:\w+\W+){3,}?\w+[^\w\s]*[.!?…]|[。！？]")
 LEVELS = 5
 
 
@@ -232,6 +234,30 @@ def container_scores(page: PageBlocks) -> list[float]:
     return [p * (1 - k / max(1, m)) for p, k, m in zip(points, linked, length)]
 
 
+def belonging_siblings(page: PageBlocks, best: int) -> set[int]:
+    """Elements beside the best container with sentences of their own, and headings directly before any of these."""
+    beside: dict[int, list[tuple[int, str, int]]] = {}
+    around = [-1] * len(page.tags)  # the child of the common parent that holds the element
+    for element in range(1, len(around)):
+        parent = page.parents[element]
+        around[element] = element if parent == page.parents[best] else around[parent]
+    for found in page.texts:
+        if around[found[0]] > 0:
+            beside.setdefault(around[found[0]], []).append(found)
+    belonging, follows = set(), False
+    for element in sorted(beside, reverse=True):
+        texts = beside[element]
+        if all(is_heading(page.tags[at]) for at, _, _ in texts):
+            belongs = follows
+        else:
+            few_links = 4 * sum(linked for _, _, linked in texts) < sum(len(text) for _, text, _ in texts)
+            belongs = element == best or few_links and any(SENTENCE.search(text) for _, text, _ in texts)
+        if belongs:
+            belonging.add(element)
+        follows = belongs
+    return belonging
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     blocks = PageBlocks(CUT_OFF.sub("", page or ""))
@@ -245,10 +271,11 @@ def main_text(page: str | None) -> str:
         best = at if blocks.tags[at] in ARTICLE else best
         at = blocks.parents[at]
     enough = max(10.0, scores[best] / 5)
+    belonging = set() if blocks.tags[best] in ARTICLE or best == 0 else belonging_siblings(blocks, best)
     kept = [False] * len(scores)
     for element, parent in enumerate(blocks.parents):
         sibling = parent == blocks.parents[best] and parent >= 0 and scores[element] >= enough
-        kept[element] = element == best or sibling or parent >= 0 and kept[parent]
+        kept[element] = element == best or sibling or element in belonging or parent >= 0 and kept[parent]
     return "\n".join(text for element, text, _ in blocks.texts if kept[element])
 
 
