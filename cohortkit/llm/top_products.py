@@ -148,7 +148,10 @@ def top_inner_products(
             for first_width, first_rows, _, first in longest:
                 if first_width == width and len(first) > k:
                     products = np.where(numbers[:, None] == first_rows, -np.inf, block @ first.T)
-                    bounds = np.maximum(bounds, np.partition(products, -k, axis=1)[:, -k])
+                    # The same product may be rounded otherwise in a matrix of another shape.
+                    rounding = 4 * width * np.finfo(float).eps * np.linalg.norm(first, axis=1).max()
+                    least_score = np.partition(products, -k, axis=1)[:, -k] - rounding * np.linalg.norm(block, axis=1)
+                    bounds = np.maximum(bounds, least_score)
             with np.errstate(divide="ignore", invalid="ignore"):
                 least = np.where(bounds > 0, bounds / np.linalg.norm(block, axis=1), 0.0).min() * (1 - 1e-9)
             yield width, float(least), *(part.tobytes() for part in (numbers, ids, block, bounds))
