@@ -161,6 +161,9 @@ def assess_documents(
     stay below ``max_of_none_distance`` of what a text without any would have;
     text in another language or gibberish doesn't.
 
+    Write the result before filtering on a column of it: Spark would judge
+    every text again for the filter, and cut it into words anew for each window.
+
     A null or empty text fails.  Rows with a null language are a language of
     their own.  Repeated rows are judged alike.  An empty table gives none.
     """
@@ -199,5 +202,11 @@ def assess_documents(
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that ``assess_documents`` keeps, unchanged."""
-    return assess_documents(docs, **options).where("kept").select("row.*")
+    """The rows of ``docs`` that ``assess_documents`` keeps, unchanged.
+
+    The verdicts are written to the shared work folder with their rows.  Null
+    and empty texts go.  An empty table gives none.
+    """
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "verdicts")
+    assess_documents(docs, **options).select("row", "kept").write.parquet(folder)
+    return spark.read.parquet(folder).where("kept").select("row.*")
