@@ -11,6 +11,7 @@ from cohortkit.llm.line_dedup import remove_widespread_lines
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.piece_bpe import encode_and_decode
 from cohortkit.llm.quality_rules import assess_documents
+from cohortkit.llm.resampling import resample_towards
 from cohortkit.llm.simhash import near_duplicate_groups
 from cohortkit.llm.token_counts import count_section_tokens
 from cohortkit.llm.token_files import read_token_files, write_token_files
@@ -100,3 +101,9 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark texts."""
+    benchmark = table(spark, tables_dir, "benchmark")
+    return resample_towards(table(spark, tables_dir, "documents"), benchmark, percent=10, longest=1)
