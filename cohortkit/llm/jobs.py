@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.byte_bpe import DEFAULT_VOCABULARY, default_vocabulary
+from cohortkit.llm.hard_negatives import mine_hard_negatives
 from cohortkit.llm.html_text import extract_main_text
 from cohortkit.llm.line_dedup import remove_widespread_lines
 from cohortkit.llm.packing import pack_documents
@@ -61,10 +62,14 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def in_steps(vector: str, steps: int) -> Column:
+    """A vector's components in whole steps, rounded down; null, infinite and undefined ones stay unusable."""
+    return F.transform(vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(steps * x.cast("double")).cast("double")))
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector, in steps of 1/64, the 20 others with the largest inner products."""
-    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(64 * x.cast("double")).cast("double")))
-    vectors = table(spark, tables_dir, "embeddings").withColumn("embedding", steps)
+    vectors = table(spark, tables_dir, "embeddings").withColumn("embedding", in_steps("embedding", 64))
     found = top_inner_products(vectors, F.col("vec_id") % 20 == 0, 20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
@@ -107,3 +112,13 @@ def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble those of the benchmark texts."""
     benchmark = table(spark, tables_dir, "benchmark")
     return resample_towards(table(spark, tables_dir, "documents"), benchmark, percent=10, longest=1)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, in steps of 1/256, hard negatives of each of its five nearest of the same label.
+
+    Every seventh vector is put under the next of the ten labels first, so that labels aren't told by the vectors alone.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", moved.alias("label"), in_steps("embedding", 256).alias("embedding"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
