@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.byte_bpe import DEFAULT_VOCABULARY, default_vocabulary
 from cohortkit.llm.hard_negatives import mine_hard_negatives
 from cohortkit.llm.html_text import extract_main_text
+from cohortkit.llm.jaccard_join import similar_documents
 from cohortkit.llm.line_dedup import remove_widespread_lines
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.piece_bpe import encode_and_decode
@@ -122,3 +123,8 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", moved.alias("label"), in_steps("embedding", 256).alias("embedding"))
     return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_with_equal_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by sharing nine tenths of their three-word shingles, by the smallest id of each group."""
+    return similar_documents(table(spark, tables_dir, "documents"), percent=90, shingle_words=3)
