@@ -49,9 +49,14 @@ def commonness(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """For each value of a hash's first bits: eight times the logarithm of how many documents' shingles have it."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        total = np.zeros(1 << ORDER_BITS, np.int64)
+        total, held, size = np.zeros(1 << ORDER_BITS, np.int64), [], 0
         for (text,) in rows:
-            np.add.at(total, shingle_hashes(text, shingle_words) >> np.uint64(64 - ORDER_BITS), 1)
+            held.append((shingle_hashes(text, shingle_words) >> np.uint64(64 - ORDER_BITS)).astype(np.int64))
+            size += len(held[-1])
+            if size >= 1 << ORDER_BITS:
+                total, held, size = total + np.bincount(np.concatenate(held), minlength=1 << ORDER_BITS), [], 0
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=1 << ORDER_BITS)
         yield from ((int(at), int(total[at])) for at in np.flatnonzero(total))
 
     counts = np.zeros(1 << ORDER_BITS)
@@ -100,26 +105,16 @@ class Candidates:
     """Distinct sets of a corpus, the groups they form, and which of them are known to be connected."""
 
     def __init__(self, stored: DataFrame, docs: DataFrame, shingle_words: int, percent: int):
-        self.spark, self.percent = stored.sparkSession, percent
+        self.spark, self.docs, self.shingle_words, self.percent = stored.sparkSession, docs, shingle_words, percent
         self.folder = fresh_folder(self.spark, "jaccard")
-        rest = ["n", "group", "prefix", *PARITIES]
+        rest = ["n", "group", *PARITIES]
         self.sets = self.kept("sets", stored.where("n > 0").groupBy("set").agg(
             F.min("source").alias("source"), *[F.any_value(name).alias(name) for name in rest]))
-        groups = self.sets.groupBy("group").agg(
-            F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("set").alias("first"), F.count("*").alias("sets"))
-        self.groups = self.kept("groups", groups)
+        self.groups = self.kept("groups", stored.where("n > 0").groupBy("group").agg(
+            F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("set").alias("first")))
         entries = self.groups.select("group", "n", F.posexplode("prefix").alias("position", "shingle"))
         shared = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
         self.entries = self.kept("entries", entries.join(shared, "shingle", "left_semi"))
-        # The shingles of all sets that may be compared, hashed again from one text of each.
-        compared = self.entries.select("group").union(self.groups.where("sets > 1").select("group")).distinct()
-        sources = self.sets.join(compared, "group", "left_semi").select("set", "source")
-        texts = docs.select("source", "text").join(self.kept("sources", sources), "source")
-        one_text = texts.groupBy("set").agg(F.any_value("text").alias("text"))
-        self.shingles = self.kept("shingles", map_rows(
-            one_text,
-            lambda rows: ((key, shingle_hashes(text, shingle_words).view(np.int64).tolist()) for key, text in rows),
-            fields(("set", LONG), ("shingles", T.ArrayType(LONG)))))
         self.links = self.spark.createDataFrame([], "a long, b long")
         self.roots = self.sets.select("set", "group", "n", *PARITIES, F.col("set").alias("root"))
 
@@ -131,7 +126,13 @@ class Candidates:
         """Compare pairs of sets (``a``, ``b``) in full, and connect those that are alike enough."""
         pairs = self.kept(f"{name}-pairs", pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        shingles = self.kept(f"{name}-shingles", self.shingles.join(ends, "set", "left_semi"))
+        sources = self.kept(f"{name}-sources", self.sets.join(ends, "set", "left_semi").select("set", "source"))
+        texts = self.docs.join(sources, "source").groupBy("set").agg(F.any_value("text").alias("text"))
+        shingle_words = self.shingle_words
+        shingles = self.kept(f"{name}-shingles", map_rows(
+            texts,
+            lambda rows: ((key, shingle_hashes(text, shingle_words).view(np.int64).tolist()) for key, text in rows),
+            fields(("set", LONG), ("shingles", T.ArrayType(LONG)))))
         first = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
         second = shingles.select(F.col("set").alias("b"), F.col("shingles").alias("of_b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
