@@ -30,7 +30,6 @@ from cohortkit.session import fresh_folder
 # How common a shingle is comes from counts by the first bits of its hash, so the order needs the same memory for any corpus.
 ORDER_BITS = 18
 PIVOT_ROUNDS = 2
-PARITIES = [f"parity{i}" for i in range(4)]
 LONG = T.LongType()
 
 
@@ -67,7 +66,11 @@ def commonness(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def prefix_rows(docs: DataFrame, common: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
-    """A row per document: its number of shingles (``n``), hashes of its set and of its group, its prefix and parities."""
+    """A row per document: its number of shingles (``n``), hashes of its set and of its group, its prefix and parities.
+
+    Shingles are dealt to about as many places as there are shingles, by the last bits of their hashes.  A bit of
+    ``parities`` tells whether its place has an odd number of them.
+    """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text, source in rows:
@@ -75,30 +78,45 @@ def prefix_rows(docs: DataFrame, common: np.ndarray, shingle_words: int, percent
             n = len(hashes)
             ordered = hashes[np.argsort(common[hashes >> np.uint64(64 - ORDER_BITS)], kind="stable")]
             prefix = ordered[: n + 1 - -(-percent * n // 100)] if n else ordered
-            odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            places = 1 << max(6, n.bit_length() - 1)
+            odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
             parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
             group = xxhash.xxh3_64_intdigest(prefix.tobytes(), n)
             both = np.array([xxhash.xxh3_64_intdigest(hashes.tobytes()), group], np.uint64).view(np.int64).tolist()
-            yield key, source, n, *both, prefix.view(np.int64).tolist(), *parities
+            yield key, source, n, *both, prefix.view(np.int64).tolist(), parities
 
     return map_rows(docs, describe, fields(
         ("id", docs.schema["id"].dataType), ("source", LONG), ("n", LONG), ("set", LONG), ("group", LONG),
-        ("prefix", T.ArrayType(LONG)), *[(name, LONG) for name in PARITIES]))
+        ("prefix", T.ArrayType(LONG)), ("parities", T.ArrayType(LONG))))
+
+
+def differing_parities(a: Column, b: Column) -> Column:
+    """In how many places one set has an odd number of shingles and the other an even one.
+
+    Of two sets with different numbers of places, the halves of the larger are
+    put together first.  If it has over twice as many, nothing is known: 0.
+    """
+
+    def differ(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def folded(of: Column, places: Column) -> Column:
+        halves = F.zip_with(F.slice(of, 1, places), F.slice(of, places + 1, places), differ)
+        return F.when(F.size(of) > places, halves).otherwise(of)
 
+    places = F.least(F.size(a), F.size(b))
+    counts = F.transform(F.zip_with(folded(a, places), folded(b, places), differ), lambda x: F.bit_count(x).cast("int"))
+    known = F.greatest(F.size(a), F.size(b)) <= 2 * places
+    return F.when(known, F.aggregate(counts, F.lit(0), lambda total, x: total + x)).otherwise(0)
 
-def may_be_alike(percent: int, position: bool = False, parity: bool = False) -> Column:
-    """Whether rows ``a`` and ``b`` can reach the similarity, by their sizes and the place of a shared shingle or parities."""
+
+def sizes_allow(percent: int) -> Column:
+    """Whether groups ``a`` and ``b`` can reach the similarity, by their sizes and the positions of a shared shingle."""
     total = F.col("a.n") + F.col("b.n")
-    condition = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    if position:
-        before = F.least("a.position", "b.position")
-        after = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
-        condition &= (100 + percent) * (before + after) >= percent * total
-    if parity:
-        differing = sum((F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in PARITIES), F.lit(0))
-        # Sets that share s of their n + m shingles differ in n + m - 2s, and in no more parities than that.
-        condition &= (100 + percent) * (total - differing) >= 2 * percent * total
-    return condition
+    before = F.least("a.position", "b.position")
+    after = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
+    return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (
+        (100 + percent) * (before + after) >= percent * total)
 
 
 class Candidates:
@@ -107,7 +125,7 @@ class Candidates:
     def __init__(self, stored: DataFrame, docs: DataFrame, shingle_words: int, percent: int):
         self.spark, self.docs, self.shingle_words, self.percent = stored.sparkSession, docs, shingle_words, percent
         self.folder = fresh_folder(self.spark, "jaccard")
-        rest = ["n", "group", *PARITIES]
+        rest = ["n", "group", "parities"]
         self.sets = self.kept("sets", stored.where("n > 0").groupBy("set").agg(
             F.min("source").alias("source"), *[F.any_value(name).alias(name) for name in rest]))
         self.groups = self.kept("groups", stored.where("n > 0").groupBy("group").agg(
@@ -116,12 +134,16 @@ class Candidates:
         shared = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
         self.entries = self.kept("entries", entries.join(shared, "shingle", "left_semi"))
         self.links = self.spark.createDataFrame([], "a long, b long")
-        self.roots = self.sets.select("set", "group", "n", *PARITIES, F.col("set").alias("root"))
+        self.roots = self.spark.createDataFrame([], "node long, root long")
 
     def kept(self, name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def labelled(self, sets: DataFrame) -> DataFrame:
+        """Sets with the ``root`` of all that they are connected to, which is their own hash if there is nothing."""
+        return sets.join(self.roots, sets["set"] == self.roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
+
     def compare(self, name: str, pairs: DataFrame) -> None:
         """Compare pairs of sets (``a``, ``b``) in full, and connect those that are alike enough."""
         pairs = self.kept(f"{name}-pairs", pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -141,15 +163,14 @@ class Candidates:
         if found.isEmpty():
             return
         self.links = self.links.union(found)
-        roots = connected_components(self.links).withColumnRenamed("root", "linked")
-        joined = self.sets.join(roots, self.sets["set"] == roots["node"], "left")
-        self.roots = self.kept(f"{name}-roots", joined.select(
-            "set", "group", "n", *PARITIES, F.coalesce("linked", "set").alias("root")))
+        self.roots = self.kept(f"{name}-roots", connected_components(self.links))
 
     def apart(self, pairs: DataFrame) -> DataFrame:
         """Pairs of sets ``a`` and ``b`` that are not yet connected and may be alike."""
-        different = F.col("a.root") != F.col("b.root")
-        return pairs.where(different & may_be_alike(self.percent, parity=True)).select(
+        different, total = F.col("a.root") != F.col("b.root"), F.col("a.n") + F.col("b.n")
+        # Sets that share s of their shingles differ in the others, and in no more parities than that.
+        most_shared = total - differing_parities(F.col("a.parities"), F.col("b.parities"))
+        return pairs.where(different & ((100 + self.percent) * most_shared >= 2 * self.percent * total)).select(
             F.col("a.set").alias("a"), F.col("b.set").alias("b"))
 
     def compare_with_pivots(self, turn: int) -> None:
@@ -158,27 +179,29 @@ class Candidates:
         pivots = self.entries.groupBy("shingle").agg(F.min(F.struct(drawn.alias("drawn"), "group", "n", "position")).alias("p"))
         pivots = pivots.select("shingle", "p.*")
         near = self.entries.alias("a").join(pivots.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
-            (F.col("a.group") != F.col("b.group")) & may_be_alike(self.percent, position=True))
+            (F.col("a.group") != F.col("b.group")) & sizes_allow(self.percent))
         near = near.select(F.col("a.group").alias("one"), F.col("b.group").alias("other")).distinct()
-        first = self.roots.join(self.groups.select(F.col("first").alias("set")), "set", "left_semi")
+        sets = self.labelled(self.sets)
+        first = sets.join(self.groups.select(F.col("first").alias("set")), "set", "left_semi")
         between = near.join(first.alias("a"), F.col("one") == F.col("a.group")).join(
             first.alias("b"), F.col("other") == F.col("b.group"))
-        within = self.roots.alias("a").join(first.alias("b"), F.col("a.group") == F.col("b.group"))
+        within = sets.alias("a").join(first.alias("b"), F.col("a.group") == F.col("b.group"))
         self.compare(f"pivots{turn}", self.apart(between).union(self.apart(within)))
 
     def compare_the_rest(self) -> None:
         """Compare all sets that share a prefix shingle or a group and are not yet connected."""
-        spans = self.kept("spans", self.roots.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most")))
+        sets = self.labelled(self.sets)
+        spans = self.kept("spans", sets.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most")))
         entries = self.entries.join(spans, "group")
         mixed = entries.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m")).where("l < m")
         left = self.kept("rest", entries.join(mixed, "shingle", "left_semi"))
         connected = (F.col("a.least") == F.col("b.most")) & (F.col("a.most") == F.col("b.least"))
         near = left.alias("a").join(left.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
-            (F.col("a.group") < F.col("b.group")) & ~connected & may_be_alike(self.percent, position=True))
+            (F.col("a.group") < F.col("b.group")) & ~connected & sizes_allow(self.percent))
         near = near.select(F.col("a.group").alias("one"), F.col("b.group").alias("other")).distinct()
-        between = near.join(self.roots.alias("a"), F.col("one") == F.col("a.group")).join(
-            self.roots.alias("b"), F.col("other") == F.col("b.group"))
-        split = self.roots.join(spans.where("least < most"), "group", "left_semi")
+        between = near.join(sets.alias("a"), F.col("one") == F.col("a.group")).join(
+            sets.alias("b"), F.col("other") == F.col("b.group"))
+        split = sets.join(spans.where("least < most"), "group", "left_semi")
         within = split.alias("a").join(split.alias("b"), F.col("a.group") == F.col("b.group")).where("a.set < b.set")
         self.compare("rest", self.apart(between).union(self.apart(within)))
 
@@ -206,7 +229,7 @@ def similar_documents(
     for turn in range(PIVOT_ROUNDS):
         candidates.compare_with_pivots(turn)
     candidates.compare_the_rest()
-    least = stored.where("n > 0").groupBy("set").agg(F.min("id").alias("id")).join(candidates.roots.select("set", "root"), "set")
+    least = candidates.labelled(stored.where("n > 0").groupBy("set").agg(F.min("id").alias("id")))
     components = least.groupBy("root").agg(F.min("id").alias("component_id")).join(least.select("set", "root"), "root")
     joined = stored.where("n > 0").join(components.select("set", "component_id"), "set")
     alone = stored.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
