@@ -74,10 +74,12 @@ def remove_widespread_lines(
     )
     narrow.select("document", "id", "site", "position", line.alias("value")).where("value <> ''").select(
         "document", "id", "site", "position", F.xxhash64("value").alias("line")
-    ).write.parquet(folder)
-    lines = spark.read.parquet(folder)
+    ).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    # Written, the few widespread lines have a known size, and their many copies need not meet in one task.
+    widespread_lines(lines, min_sites).write.parquet(f"{folder}/widespread")
     removals = (
-        lines.join(widespread_lines(lines, min_sites), "line").where("document <> keeper")
+        lines.join(spark.read.parquet(f"{folder}/widespread"), "line").where("document <> keeper")
         .groupBy("document").agg(F.collect_set("position").alias("positions"))
     )
     text = F.col(f"row.`{text_column}`")
