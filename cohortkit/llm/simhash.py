@@ -71,14 +71,11 @@ def spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]
 
 
 def links_in_tables(entries: DataFrame, radius: int) -> DataFrame:
-    """Links between fingerprints of equal ``table`` and ``key``; ``b`` is null for those under a crowded key."""
+    """Links between fingerprints (column a) of equal ``table`` and ``key``, at most ``CROWDED`` of them for each."""
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         held = []
         for _, _, value, sharing in rows:  # the rows of a key follow one another
-            if sharing > CROWDED:
-                yield value, None
-                continue
             held.append(value)
             if len(held) == sharing:
                 yield from spanning_links(np.array(held, np.int64), radius)
@@ -120,10 +117,13 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         "table", F.col("a").bitwiseAND(F.col("mask")).alias("key"), "a"
     )
     spark, folder = prints.sparkSession, fresh_folder(prints.sparkSession, "links")
-    links_in_tables(entries, radius).distinct().write.parquet(folder)
-    found = spark.read.parquet(folder)
-    crowded = links_by_middle(found.where("b is null").select("a").distinct(), radius)
-    return found.where("b is not null").union(crowded)
+    counts = entries.groupBy("table", "key").agg(F.count("*").alias("n"))
+    counts.where(F.col("n") > CROWDED).select("table", "key").write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    entries.join(crowded, ["table", "key"], "left_semi").select("a").distinct().write.parquet(f"{folder}/under-crowded")
+    links_in_tables(entries.join(crowded, ["table", "key"], "left_anti"), radius).distinct().write.parquet(f"{folder}/links")
+    by_middle = links_by_middle(spark.read.parquet(f"{folder}/under-crowded"), radius)
+    return spark.read.parquet(f"{folder}/links").union(by_middle)
 
 
 def near_duplicate_groups(
