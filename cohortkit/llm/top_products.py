@@ -126,8 +126,8 @@ def top_inner_products(
         values.alias("vector"),
         F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)).alias("length"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
-    ).write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    ).write.parquet(f"{folder}/rows")
+    stored = spark.read.parquet(f"{folder}/rows")
     columns = ["width", "row", "id", "vector"]
     # A fixed number of the longest vectors gives every query its first bound.
     longest = list(pack_blocks(iter(stored.orderBy(F.desc("length"), "row").select(columns).limit(FIRST_ROWS).collect()), FIRST_ROWS))
@@ -153,8 +153,11 @@ def top_inner_products(
                     least_score = np.partition(products, -k, axis=1)[:, -k] - rounding * np.linalg.norm(block, axis=1)
                     bounds = np.maximum(bounds, least_score)
             with np.errstate(divide="ignore", invalid="ignore"):
-                least = np.where(bounds > 0, bounds / np.linalg.norm(block, axis=1), 0.0).min() * (1 - 1e-9)
-            yield width, float(least), *(part.tobytes() for part in (numbers, ids, block, bounds))
+                least = np.where(bounds > 0, bounds / np.linalg.norm(block, axis=1), 0.0) * (1 - 1e-9)
+            for shard, reach in reaches.get(width, []):
+                at = np.flatnonzero(least <= reach)
+                if len(at):
+                    yield width, shard, float(least[at].min()), *(part[at].tobytes() for part in (numbers, ids, block, bounds))
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         for width, row_bytes, id_bytes, vector_bytes, q_rows, q_ids, q_vectors, q_bounds in rows:
@@ -171,16 +174,21 @@ def top_inner_products(
                     yield int(own[q]), int(own_ids[q]), score, key, number
 
     whole, real, data = T.LongType(), T.DoubleType(), T.BinaryType()
-    packed = map_rows(
+    map_rows(
         stored.repartitionByRange(shards, *order).sortWithinPartitions(*order).select(columns),
         buckets,
         fields(("width", whole), ("shard", whole), ("longest", real), ("rows", data), ("ids", data), ("vectors", data)),
-    )
+    ).write.parquet(f"{folder}/buckets")
+    packed = spark.read.parquet(f"{folder}/buckets")
+    # Queries are sent only to the shards, at most one for each task, whose longest vector can reach their bound.
+    reaches: dict[int, list[tuple[int, float]]] = {}
+    for width, shard, reach in packed.groupBy("width", "shard").agg(F.max("longest")).collect():
+        reaches.setdefault(width, []).append((shard, reach))
     asked = map_rows(
         stored.where("is_query").repartitionByRange(*order).sortWithinPartitions(*order).select(columns),
         queries,
-        fields(("width", whole), ("least", real), ("q_rows", data), ("q_ids", data), ("q_vectors", data), ("q_bounds", data)),
-    ).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))
+        fields(("width", whole), ("shard", whole), ("least", real), ("q_rows", data), ("q_ids", data), ("q_vectors", data), ("q_bounds", data)),
+    )
     meetings = packed.join(asked, ["width", "shard"]).where("longest >= least")
     found = map_rows(
         meetings.select("width", "rows", "ids", "vectors", "q_rows", "q_ids", "q_vectors", "q_bounds"),
