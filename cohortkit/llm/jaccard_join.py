@@ -29,7 +29,7 @@ from cohortkit.session import fresh_folder
 
 # How common a shingle is comes from counts by the first bits of its hash, so the order needs the same memory for any corpus.
 ORDER_BITS = 18
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 LONG = T.LongType()
 
 
@@ -69,7 +69,7 @@ def prefix_rows(docs: DataFrame, common: np.ndarray, shingle_words: int, percent
     """A row per document: its number of shingles (``n``), hashes of its set and of its group, its prefix and parities.
 
     Shingles are dealt to about as many places as there are shingles, by the last bits of their hashes.  A bit of
-    ``parities`` tells whether its place has an odd number of them.
+    ``parities`` tells whether its place has an odd number of them, and ``brief`` the same for 256 places.
     """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -78,16 +78,17 @@ def prefix_rows(docs: DataFrame, common: np.ndarray, shingle_words: int, percent
             n = len(hashes)
             ordered = hashes[np.argsort(common[hashes >> np.uint64(64 - ORDER_BITS)], kind="stable")]
             prefix = ordered[: n + 1 - -(-percent * n // 100)] if n else ordered
-            places = 1 << max(6, n.bit_length() - 1)
+            places = 1 << max(8, n.bit_length() - 1)
             odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
-            parities = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+            parities = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            brief = np.bitwise_xor.reduce(parities.reshape(-1, 4), axis=0).tolist()
             group = xxhash.xxh3_64_intdigest(prefix.tobytes(), n)
             both = np.array([xxhash.xxh3_64_intdigest(hashes.tobytes()), group], np.uint64).view(np.int64).tolist()
-            yield key, source, n, *both, prefix.view(np.int64).tolist(), parities
+            yield key, source, n, *both, prefix.view(np.int64).tolist(), parities.tolist(), brief
 
     return map_rows(docs, describe, fields(
         ("id", docs.schema["id"].dataType), ("source", LONG), ("n", LONG), ("set", LONG), ("group", LONG),
-        ("prefix", T.ArrayType(LONG)), ("parities", T.ArrayType(LONG))))
+        ("prefix", T.ArrayType(LONG)), ("parities", T.ArrayType(LONG)), ("brief", T.ArrayType(LONG))))
 
 
 def differing_parities(a: Column, b: Column) -> Column:
@@ -110,6 +111,15 @@ def differing_parities(a: Column, b: Column) -> Column:
     return F.when(known, F.aggregate(counts, F.lit(0), lambda total, x: total + x)).otherwise(0)
 
 
+def few_differ(differing: Column, percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` with so many differing parities can reach the similarity.
+
+    Sets differ in all shingles that they don't share, and in no more parities than that.
+    """
+    total = F.col("a.n") + F.col("b.n")
+    return (100 + percent) * (total - differing) >= 2 * percent * total
+
+
 def sizes_allow(percent: int) -> Column:
     """Whether groups ``a`` and ``b`` can reach the similarity, by their sizes and the positions of a shared shingle."""
     total = F.col("a.n") + F.col("b.n")
@@ -125,7 +135,7 @@ class Candidates:
     def __init__(self, stored: DataFrame, docs: DataFrame, shingle_words: int, percent: int):
         self.spark, self.docs, self.shingle_words, self.percent = stored.sparkSession, docs, shingle_words, percent
         self.folder = fresh_folder(self.spark, "jaccard")
-        rest = ["n", "group", "parities"]
+        rest = ["n", "group", "parities", "brief"]
         self.sets = self.kept("sets", stored.where("n > 0").groupBy("set").agg(
             F.min("source").alias("source"), *[F.any_value(name).alias(name) for name in rest]))
         self.groups = self.kept("groups", stored.where("n > 0").groupBy("group").agg(
@@ -167,10 +177,8 @@ class Candidates:
 
     def apart(self, pairs: DataFrame) -> DataFrame:
         """Pairs of sets ``a`` and ``b`` that are not yet connected and may be alike."""
-        different, total = F.col("a.root") != F.col("b.root"), F.col("a.n") + F.col("b.n")
-        # Sets that share s of their shingles differ in the others, and in no more parities than that.
-        most_shared = total - differing_parities(F.col("a.parities"), F.col("b.parities"))
-        return pairs.where(different & ((100 + self.percent) * most_shared >= 2 * self.percent * total)).select(
+        differing = differing_parities(F.col("a.parities"), F.col("b.parities"))
+        return pairs.where((F.col("a.root") != F.col("b.root")) & few_differ(differing, self.percent)).select(
             F.col("a.set").alias("a"), F.col("b.set").alias("b"))
 
     def compare_with_pivots(self, turn: int) -> None:
@@ -192,15 +200,16 @@ class Candidates:
         """Compare all sets that share a prefix shingle or a group and are not yet connected."""
         sets = self.labelled(self.sets)
         spans = self.kept("spans", sets.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most")))
-        entries = self.entries.join(spans, "group")
-        mixed = entries.groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m")).where("l < m")
-        left = self.kept("rest", entries.join(mixed, "shingle", "left_semi"))
-        connected = (F.col("a.least") == F.col("b.most")) & (F.col("a.most") == F.col("b.least"))
+        mixed = self.entries.join(spans, "group").groupBy("shingle").agg(F.min("least").alias("l"), F.max("most").alias("m"))
+        entries = self.entries.join(mixed.where("l < m"), "shingle", "left_semi").drop("n")
+        left = self.kept("rest", entries.join(sets.select("group", "set", "n", "root", "brief"), "group"))
+        words = [F.bit_count(F.get("a.brief", F.lit(i)).bitwiseXOR(F.get("b.brief", F.lit(i)))) for i in range(4)]
         near = left.alias("a").join(left.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
-            (F.col("a.group") < F.col("b.group")) & ~connected & sizes_allow(self.percent))
-        near = near.select(F.col("a.group").alias("one"), F.col("b.group").alias("other")).distinct()
-        between = near.join(sets.alias("a"), F.col("one") == F.col("a.group")).join(
-            sets.alias("b"), F.col("other") == F.col("b.group"))
+            (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")) & sizes_allow(self.percent)
+            & few_differ(sum(words[1:], words[0]), self.percent))
+        near = near.select(F.col("a.set").alias("one"), F.col("b.set").alias("other")).distinct()
+        between = near.join(sets.alias("a"), F.col("one") == F.col("a.set")).join(
+            sets.alias("b"), F.col("other") == F.col("b.set"))
         split = sets.join(spans.where("least < most"), "group", "left_semi")
         within = split.alias("a").join(split.alias("b"), F.col("a.group") == F.col("b.group")).where("a.set < b.set")
         self.compare("rest", self.apart(between).union(self.apart(within)))
