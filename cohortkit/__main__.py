@@ -1,11 +1,13 @@
 """Command line: run the nightly build or one job over a folder of raw tables.
 
-    python -m cohortkit nightly TABLES_DIR [--as-of 2027-06-01T00:00:00]
+    python -m cohortkit nightly TABLES_DIR --root WAREHOUSE [--as-of 2027-06-01T00:00:00]
     python -m cohortkit run JOB TABLES_DIR [--output PATH] [--show N]
     python -m cohortkit list
 
-Uses the active Spark configuration (spark-submit or a local session); written
-tables go under ``spark.checkpoint.dir``.
+Uses the active Spark configuration (spark-submit or a local session).  Nightly
+runs with the same ``--root`` continue its patient history; without one, a run
+starts from an empty history in a new folder.  Other tables are written under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     nightly = sub.add_parser("nightly", help="extraction, snapshot, marts and data tests in one run")
     nightly.add_argument("tables_dir")
     nightly.add_argument("--as-of", default=None, help="snapshot instant, ISO format")
+    nightly.add_argument("--root", default=None, help="folder that keeps the tables and the patient history from run to run")
     run = sub.add_parser("run", help="run one job and show or write its result")
     run.add_argument("job")
     run.add_argument("tables_dir")
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "nightly":
         from cohortkit.plans.pipeline import run_nightly
         as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
-        result = run_nightly(spark, args.tables_dir, as_of=as_of, raise_on_failure=False)
+        result = run_nightly(spark, args.tables_dir, as_of=as_of, root=args.root, raise_on_failure=False)
         result.quality_report.show(truncate=False)
         print(f"status: {result.status}; tables under {result.root}")
         return 0 if result.status == "succeeded" else 1

@@ -23,3 +23,9 @@ def ntz(value) -> Column:
     elif isinstance(value, dt.date):
         value = value.isoformat() + " 00:00:00"
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def full_years(born: Column, on: Column) -> Column:
+    """Full years from one date to another, by month and day; null when a date is missing or ``born`` is later."""
+    before_birthday = F.date_format(on, "MMdd") < F.date_format(born, "MMdd")
+    return F.when(born <= on, F.year(on) - F.year(born) - before_birthday.cast("int"))

@@ -140,3 +140,19 @@ def score_extractions(extractions: DataFrame, gold: DataFrame) -> DataFrame:
         ratio(tp, tp + fn).alias("recall"),
         ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
     )
+
+
+def extraction_backlog(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Notes with a text that no model reply has been read from: never sent, or without a usable reply.
+
+    One usable reply takes a note off the list, whatever its other replies are.
+    """
+    waiting = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).groupBy("note_id").agg(
+        F.min("_loaded_at").alias("waiting_since"))
+    usable = is_object(parse_reply(clean_reply(F.col("reply"))))
+    tried = replies.where(F.col("note_id").isNotNull()).groupBy("note_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(usable).alias("usable"))
+    left = waiting.join(tried, "note_id", "left").where(~F.coalesce("usable", F.lit(False)))
+    reason = F.when(F.col("attempts").isNull(), "never_sent").otherwise("no_usable_reply")
+    return left.select(
+        "note_id", reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "waiting_since")

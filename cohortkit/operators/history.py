@@ -59,10 +59,18 @@ def _version(key: str, key_value, tracked: dict, loaded_at, valid_from, valid_to
     )
 
 
+def without_run(history: DataFrame, as_of) -> DataFrame:
+    """The history as it was before the run of ``as_of``: its versions are gone, and those that it closed are open."""
+    at = _instant(as_of)
+    reopened = F.when(F.col("valid_to") != at, F.col("valid_to")).cast("timestamp_ntz")
+    return history.where(F.col("valid_from") != at).withColumn("valid_to", reopened)
+
+
 def snapshot(history: DataFrame, latest: DataFrame, as_of, key: str = "patient_id",
              tracked: tuple[str, ...] = TRACKED) -> DataFrame:
     """The history after one snapshot run at ``as_of`` over ``latest`` (one row per ``key``).
 
+    A run repeated at the same instant replaces what it did before, so it may see other rows.
     Closed versions pass through untouched.  Open versions meet the run's
     rows in one full outer join on the key, and each joined row emits the
     zero to two versions it stands for (kept, closed, opened).  Tracked
@@ -70,7 +78,7 @@ def snapshot(history: DataFrame, latest: DataFrame, as_of, key: str = "patient_i
     """
     at = _instant(as_of)
     columns = (key, *tracked, "loaded_at", "valid_from", "valid_to")
-    history = history.select(*columns)
+    history = without_run(history.select(*columns), as_of)
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull()).select(key, F.struct(*[F.col(c) for c in columns]).alias("o"))
     run = latest.select(key, F.struct(*[F.col(c) for c in tracked]).alias("c"))

@@ -225,9 +225,13 @@ def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20) -> Dat
     return counts.orderBy(F.col("lab_count_est").desc(), "patient_id").limit(k)
 
 
-def cluster_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition and sort by ``keys`` so each written file holds a disjoint key range."""
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def cluster_by(df: DataFrame, keys: list[str], files: int) -> DataFrame:
+    """Rows in ``files`` ranges of ``keys``, sorted; a key too frequent for one range fills several.
+
+    A hash of the whole row comes after the keys, so that rows of one key have an order to be cut by.
+    """
+    spread = df.withColumn("_row", F.xxhash64(*df.columns))
+    return spread.repartitionByRange(files, *keys, "_row").sortWithinPartitions(*keys, "_row").drop("_row")
 
 
 def file_key_ranges(df: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.documents import PATHOLOGY_FILE_PATTERN, json_documents, whole_match
 from cohortkit.functions.replies import string_value
+from cohortkit.operators.sizing import LOOKUP_ROWS, bounded_broadcast
 
 REPORT_FIELDS = ("report_id", "patient_id", "specimen", "diagnosis", "grade")
 
@@ -91,3 +92,45 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
         .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("variants"))
         .where(F.col("copies") >= 2)
     )
+
+
+def named_sites(specimens: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The site codes that each distinct ``specimen`` names: it holds a site's label with no letter next to it.
+
+    All stretches of a specimen that are as long as some label, and stand free,
+    are looked up among the labels by equality.  So no specimen meets every
+    label, however long the list of sites grows.
+    """
+    trimmed = F.lower(F.regexp_replace("site_label", r"(?U)^\s+|\s+\z", ""))
+    labels = crosswalk.select(trimmed.alias("_part"), F.col("icdo3_code").alias("site_code")).where("_part <> ''").distinct()
+    lengths = [row[0] for row in labels.select(F.length("_part")).distinct().collect()]  # at most the longest label
+    if not lengths:
+        return specimens.select("specimen", F.lit(None).cast("string").alias("site_code")).limit(0)
+    text = specimens.where(F.col("specimen").isNotNull()).select("specimen", F.lower("specimen").alias("_text")).distinct()
+    placed = text.select("specimen", "_text", F.explode(F.array(*map(F.lit, sorted(lengths)))).alias("_n")).where(
+        F.length("_text") >= F.col("_n"))
+    at = F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("_n") + 1)).alias("_at")
+    parts = placed.select("specimen", "_text", "_n", at)
+
+    def letter(position: F.Column) -> F.Column:
+        return F.when(position > 0, F.substring("_text", position, F.lit(1))).otherwise("").rlike(r"\p{L}")
+
+    free = parts.where(~letter(F.col("_at") - 1) & ~letter(F.col("_at") + F.col("_n")))
+    found = free.select("specimen", F.substring("_text", F.col("_at"), F.col("_n")).alias("_part"))
+    return found.join(bounded_broadcast(labels, LOOKUP_ROWS), "_part").select("specimen", "site_code").distinct()
+
+
+def site_confirmation(diagnoses: DataFrame, reports: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per patient and coded site: the patient's pathology reports, and how many of them name the site."""
+    cases = diagnoses.where(F.col("patient_id").isNotNull() & F.col("primary_site_code").isNotNull())
+    cases = cases.select("patient_id", "primary_site_code").distinct()
+    known = reports.where(F.col("patient_id").isNotNull() & F.col("report_id").isNotNull())
+    known = known.select("patient_id", "report_id", "specimen").distinct()
+    per_patient = known.groupBy("patient_id").agg(F.count_distinct("report_id").alias("reports"))
+    confirming = known.join(named_sites(known, crosswalk), "specimen").groupBy(
+        "patient_id", F.col("site_code").alias("primary_site_code")).agg(F.count_distinct("report_id").alias("confirming"))
+    joined = cases.join(per_patient, "patient_id", "left").join(confirming, ["patient_id", "primary_site_code"], "left")
+    status = F.when(F.col("reports").isNull(), "no_report").when(F.col("confirming").isNotNull(), "confirmed").otherwise("unconfirmed")
+    return joined.select(
+        "patient_id", "primary_site_code", F.coalesce("reports", F.lit(0)).cast("long").alias("reports"),
+        F.coalesce("confirming", F.lit(0)).cast("long").alias("confirming_reports"), status.alias("status"))

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import cohort, extraction, history, labs, marts, notes, pathology, quality
+from cohortkit.functions.pseudonyms import read_or_make_secret
+from cohortkit.operators import cohort, extraction, history, labs, marts, notes, pathology, progression, quality
 from cohortkit.operators.files import file_name_alerts
 from cohortkit.plans.registry import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, RegistryBuild, SNAPSHOT_RUNS
-from cohortkit.session import fresh_folder
+from cohortkit.session import checkpoint_root, fresh_folder
 from cohortkit.sources.storage import VersionedTable
 from cohortkit.sources.tables import read_table
 
@@ -28,6 +29,11 @@ BATCH_MERGE_SPLIT = dt.datetime(2025, 1, 1)
 BATCH_MERGE_TIME = dt.datetime(2027, 1, 1)
 # Merge time stamped on the closed-form curated lab table.
 CURATED_MERGE_TIME = dt.datetime(2027, 1, 1)
+# Nightly runs of the series, with the date up to which replies had arrived; the last two see all of them.
+SERIES_RUNS = [
+    *[(dt.datetime(year, 1, 1), dt.datetime(year, 1, 1)) for year in (2024, 2025, 2026)],
+    (dt.datetime(2027, 6, 1), None), (dt.datetime(2027, 6, 2), None),
+]
 
 
 # ---- extraction --------------------------------------------------------------------------------
@@ -433,3 +439,56 @@ def lab_value_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_lab_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed lab file: rows collected more than 30 days before the file landed."""
     return labs.late_arrivals(_raw_labs(spark, tables_dir))
+
+
+# ---- follow-up and research --------------------------------------------------------------------
+
+def nightly_build_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five nightly builds on one stored warehouse: what each did to the patient history, and its failed data tests."""
+    from cohortkit.plans.pipeline import run_series
+    return run_series(spark, tables_dir, SERIES_RUNS, fresh_folder(spark, "warehouse")).drop("status")
+
+
+def pathology_site_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each patient and coded site, how many of the patient's pathology reports name that site."""
+    build = RegistryBuild(spark, tables_dir)
+    return pathology.site_confirmation(build.diagnoses, pathology_flatten(spark, tables_dir), build.crosswalk)
+
+
+def psa_doubling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days in which each patient's PSA doubles, from all of the patient's results."""
+    return progression.doubling_times(labs.dedupe_first_delivery(_raw_labs(spark, tables_dir)))
+
+
+def stage_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how fast patients go from one AJCC stage to another."""
+    return progression.stage_transitions(RegistryBuild(spark, tables_dir).staged, read_table(spark, tables_dir, "clinical_notes"))
+
+
+def registry_case_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One registry abstract per patient and coded site, written as a table."""
+    abstracts = progression.case_abstracts(RegistryBuild(spark, tables_dir).diagnoses, read_table(spark, tables_dir, "clinical_notes"))
+    return VersionedTable(spark, fresh_folder(spark, "case_abstracts")).write(abstracts)
+
+
+def research_notes_release(spark: SparkSession, tables_dir: str, secret_file: str | None = None) -> DataFrame:
+    """Notes for research, without ids, dates and contact details, written as a table.
+
+    The secret behind the pseudonyms is kept in ``secret_file``, by default a
+    file in the shared work folder, and made by the first release.
+    """
+    secret = read_or_make_secret(spark, secret_file or f"{checkpoint_root(spark)}/cohortkit/pseudonyms.secret")
+    released = notes.release_for_research(
+        read_table(spark, tables_dir, "clinical_notes"), read_table(spark, tables_dir, "patient_demographics"), secret)
+    return VersionedTable(spark, fresh_folder(spark, "research_notes")).write(released)
+
+
+def extraction_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes that still need a model call, so that a run pays only for those."""
+    return extraction.extraction_backlog(read_table(spark, tables_dir, "clinical_notes"), read_table(spark, tables_dir, "model_replies"))
+
+
+def cohort_baseline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex, age group and vital status of the patients at each stage."""
+    return cohort.baseline_table(
+        _mart(spark, tables_dir), read_table(spark, tables_dir, "patient_demographics"), read_table(spark, tables_dir, "clinical_notes"))

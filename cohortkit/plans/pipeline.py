@@ -27,10 +27,17 @@ class NightlyRun:
 
 
 def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
-                root: str | None = None, raise_on_failure: bool = True) -> NightlyRun:
-    """Build all tables under ``root`` as of a moment, by default now; runs on one ``root`` share its patient history."""
+                root: str | None = None, raise_on_failure: bool = True,
+                replied_before: dt.datetime | None = None) -> NightlyRun:
+    """Build all tables under ``root`` as of a moment, by default now.
+
+    Runs on one ``root`` continue its patient history and its run log, and
+    replace all other tables.  With ``replied_before``, later replies are left
+    out, as if they had not arrived.
+    """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    build = RegistryBuild(spark, tables_dir, root=root, snapshot_runs=(as_of,), load_crosswalk=True)
+    build = RegistryBuild(spark, tables_dir, root=root, snapshot_runs=(as_of,), load_crosswalk=True,
+                          replied_before=replied_before)
     build.extraction_store
     build.crosswalk
     build.history
@@ -42,3 +49,14 @@ def run_nightly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     if raise_on_failure and build.failed_tests:
         raise DataTestFailure(f"nightly build at {as_of} failed data tests: {build.failed_tests}")
     return NightlyRun(build.root, mart, report, build.failed_tests, status)
+
+
+def run_series(spark: SparkSession, tables_dir: str, runs: list[tuple[dt.datetime, dt.datetime | None]], root: str) -> DataFrame:
+    """Nightly runs in order on one stored warehouse, each given by its date and the date up to which replies had arrived.
+
+    Returns the warehouse's run log.  A run whose data tests fail is marked
+    there and doesn't stop later ones.
+    """
+    for as_of, replied_before in runs:
+        run_nightly(spark, tables_dir, as_of, root, raise_on_failure=False, replied_before=replied_before)
+    return RegistryBuild(spark, tables_dir, root=root).run_log.read()

@@ -20,7 +20,7 @@ from cohortkit.operators import history as hist
 from cohortkit.operators import marts
 from cohortkit.operators import quality
 from cohortkit.session import fresh_folder
-from cohortkit.sources.storage import VersionedTable
+from cohortkit.sources.storage import BatchTable, VersionedTable
 from cohortkit.sources.tables import read_table
 
 # The two snapshot runs of the registry build: one early, one covering every reply.
@@ -34,12 +34,13 @@ class RegistryBuild:
     """One run of the registry build over the raw tables of ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None,
-                 snapshot_runs=SNAPSHOT_RUNS, load_crosswalk: bool = False):
+                 snapshot_runs=SNAPSHOT_RUNS, load_crosswalk: bool = False, replied_before: dt.datetime | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root or fresh_folder(spark, "registry")
         self.snapshot_runs = tuple(snapshot_runs)
         self.load_crosswalk = load_crosswalk
+        self.replied_before = replied_before  # leaves out later replies; None takes all
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
@@ -51,6 +52,8 @@ class RegistryBuild:
     def extraction_store(self) -> DataFrame:
         """The extraction table with replied_at kept for snapshot runs (full refresh)."""
         replies = self.raw("model_replies")
+        if self.replied_before is not None:
+            replies = replies.where(F.col("replied_at") < ntz(self.replied_before))
         parsed = ex.extract_replies(replies, keep=("replied_at",))
         return self.table("extractions").write(parsed)
 
@@ -101,13 +104,25 @@ class RegistryBuild:
     def cohort_mart(self) -> DataFrame:
         return self.table("cohort_data_mart").write(marts.cohort_mart(self.current_versions, self.diagnoses))
 
+    @property
+    def run_log(self) -> BatchTable:
+        """One row per run on this folder: what it did to the history, and whether its data tests passed."""
+        return BatchTable(self.spark, f"{self.root}/run_log")
+
     def record_run(self, as_of: dt.datetime) -> str:
-        """Write whether the data tests of this run passed to the table ``run_log``; returns the status."""
-        status = "failed" if self.failed_tests else "succeeded"
-        record = self.spark.range(1).select(
-            ntz(as_of).alias("as_of"), F.lit(status).alias("status"), F.lit(len(self.failed_tests)).alias("failed_tests")
+        """Add this run to the run log; returns its status, which is failed if a data test failed."""
+        status, at = "failed" if self.failed_tests else "succeeded", ntz(as_of)
+        changes = self.history.agg(
+            F.count_if(F.col("valid_from") == at).alias("versions_opened"),
+            F.count_if(F.col("valid_to") == at).alias("versions_closed"),
+            F.count(F.lit(1)).alias("versions"),
+        )
+        record = changes.select(
+            at.alias("as_of"), F.lit(self.extraction_store.count()).alias("extractions"), "*",
+            F.lit(self.cohort_mart.count()).alias("cohort_rows"),
+            F.lit(len(self.failed_tests)).cast("long").alias("failed_tests"), F.lit(status).alias("status"),
         )
-        self.table("run_log").write(record)
+        self.run_log.write_batch(record, self.run_log.next_batch_id())
         return status
 
     def quality_report(self, fail: bool = False) -> DataFrame:

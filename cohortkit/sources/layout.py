@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.operators.labs import cluster_by
 
 
-def cluster_table(spark: SparkSession, df: DataFrame, keys: list[str], path: str) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted by ``keys`` and read it back.
+def cluster_table(spark: SparkSession, df: DataFrame, keys: list[str], path: str, files: int | None = None) -> DataFrame:
+    """Write ``df`` in files ordered by ``keys`` and read it back.
 
-    Range partitioning never splits one key value across partitions, so the
-    files have pairwise disjoint key ranges and an equality filter on the key
-    reads the one file holding its value (Parquet min/max statistics skip the
-    others).
+    The key ranges of two files share at most one value.  An equality filter on
+    the key reads only the files that hold its value, as Parquet statistics
+    skip the others; a very frequent value fills several files of usual size.
+    There are as many files as the session has shuffle partitions, unless
+    ``files`` says otherwise.
     """
-    cluster_by(df, keys).write.mode("errorifexists").parquet(path)
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cluster_by(df, keys, files).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

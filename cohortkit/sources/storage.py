@@ -10,7 +10,8 @@ Two layouts cover every table the library writes:
 * ``BatchTable``: an append-only table made of ``batch=<id>`` folders.  A batch
   is written with overwrite under its own id, so replaying the same batch id
   (a retried streaming micro-batch, a rerun load) replaces it instead of adding
-  rows twice.
+  rows twice.  Where a stream reads the table, ``publish_batch`` shows each
+  batch once and whole, and a replay changes nothing.
 
 Paths go through the Hadoop file system API, so the same code works on local
 disk, HDFS and object stores.
@@ -18,8 +19,12 @@ disk, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+NO_BATCH = 2**63  # above every batch id
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -136,6 +141,27 @@ class BatchTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
+    def publish_batch(self, df: DataFrame, batch_id: int) -> bool:
+        """Write a batch under a hidden name and rename it when it is whole; a batch already there stays as it is.
+
+        Returns whether this call published the batch.  A stream that reads the
+        table takes each file once, so a finished batch must never be written anew.
+        """
+        fs, target = _fs(self.spark, self.batch_path(batch_id))
+        if fs.exists(target):
+            return False
+        written = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        df.write.parquet(written)
+        if fs.rename(_fs(self.spark, written)[1], target):
+            return True
+        if not fs.exists(target):
+            raise OSError(f"could not publish {target.toString()}")
+        return False
+
+    def read_own(self, schema) -> DataFrame:
+        """The complete batches of this writer alone."""
+        return self.read(schema, before=NO_BATCH)
+
     def _paths(self, before: int | None) -> list[str]:
         ids = [i for i in self.batch_ids() if before is None or i < before]
         usable = [c for c in self.compactions() if before is None or c < before]
