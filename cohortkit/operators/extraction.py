@@ -38,8 +38,8 @@ def extract_replies(replies: DataFrame, keep: tuple[str, ...] = (), strict: bool
     return rows.select("note_id", "patient_id", "raw_json", *registry_fields(F.col("_parsed"), missing_lists), *keep)
 
 
-def reply_failures(replies: DataFrame) -> DataFrame:
-    """Replies that gave no usable object, with the reason: null_reply, invalid_json or not_object."""
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Every reply with the ``reason`` why it gave no usable object: null_reply, invalid_json, not_object or null for none."""
     parsed = replies.select(
         "note_id", "model", F.col("reply").alias("raw_json"),
         parse_reply(clean_reply(F.col("reply"))).alias("_parsed"),
@@ -49,7 +49,12 @@ def reply_failures(replies: DataFrame) -> DataFrame:
         .when(F.col("_parsed").isNull(), F.lit("invalid_json"))
         .when(~is_object(F.col("_parsed")), F.lit("not_object"))
     )
-    return parsed.select("note_id", "model", "raw_json", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return parsed.select("note_id", "model", "raw_json", reason.alias("reason"))
+
+
+def reply_failures(replies: DataFrame) -> DataFrame:
+    """Only the replies that gave no usable object.  For large tables, write what ``judge_replies`` gives, then filter."""
+    return judge_replies(replies).where(F.col("reason").isNotNull())
 
 
 def stage_extractions(extractions: DataFrame) -> DataFrame:

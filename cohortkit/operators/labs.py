@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.time import ntz
 from cohortkit.functions.labs import lab_file_name_ok, lab_value_number
-from cohortkit.operators.sizing import PER_PATIENT_ROWS, bounded_broadcast
+from cohortkit.operators.sizing import LOOKUP_ROWS, PER_PATIENT_ROWS, bounded_broadcast
 
 TYPED_COLUMNS = ("result_id", "patient_id", "test_name", "test_value_num", "collected_at")
 CURATED_COLUMNS = (*TYPED_COLUMNS, "merged_at")
@@ -74,8 +74,12 @@ def merge_insert_only(target_ids: DataFrame, source: DataFrame, merged_at, dedup
     """
     if dedupe_source:
         source = first_delivery_rows(source)
-    existing = target_ids.select("result_id").where(F.col("result_id").isNotNull())
-    new = source.where(F.col("result_id").isNotNull()).join(existing, "result_id", "left_anti")
+    named = source.where(F.col("result_id").isNotNull())
+    # Of the target only ids that the source has go on: where these are proven few, they are broadcast and no
+    # row of the target is shuffled.
+    wanted = bounded_broadcast(named.select("result_id"), LOOKUP_ROWS)
+    existing = target_ids.select("result_id").join(wanted, "result_id", "left_semi").distinct()
+    new = named.join(existing, "result_id", "left_anti")
     inserted = new.unionByName(source.where(F.col("result_id").isNull()))
     return type_lab_values(inserted).withColumn("merged_at", _instant(merged_at))
 

@@ -7,9 +7,8 @@ Arrow batches, and a failure on one row is recorded in an ``error`` column
 instead of failing the job.  Callers write the results once, since every
 action on a lazy plan would call the model again.
 
-Without a backend, extraction calls ``NoteRules``, a fixed offline one; the
-other jobs use JVM expressions over the note text.  These stand-ins say nothing
-about model quality.
+Without a backend, the jobs call ``NoteRules``, a fixed offline one.  It says
+nothing about model quality.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import re
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import EXTRACTION_INSTRUCTION
@@ -93,12 +92,15 @@ TREATMENT_PATTERN = r"(?i)(?:receiving|started on)\s+([^.]+)\."
 BIOMARKER_PATTERN = r"(?i)biomarkers tested:\s*([^.]+)\."
 
 
-def _nullif_empty(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))
+# Words that lean positive or negative in clinical prose.
+POSITIVE_WORDS = frozenset(
+    "better improved improving stable tolerating controlled acceptable clean good fair responding remission unchanged".split())
+NEGATIVE_WORDS = frozenset(
+    "pain worse worsening progression progressive fatigue fevers nausea declined poor metastatic erythema concern complaints".split())
 
 
 class NoteRules:
-    """An offline backend that reads the registry fields from the prompt's note by fixed patterns."""
+    """An offline backend for all jobs: fixed patterns for registry fields and stages, and a word list for sentiment."""
 
     def __init__(self, instruction: str = EXTRACTION_INSTRUCTION):
         self.instruction = instruction
@@ -107,10 +109,28 @@ class NoteRules:
         """One JSON reply per prompt; they are short, so ``max_tokens`` cuts none."""
         return [(self._reply(prompt.removeprefix(self.instruction)),) for prompt in prompts]
 
+    def answer(self, texts: list[str]) -> list[tuple[str | None, float]]:
+        """The first stage that each text names, with score 1, or no answer with score 0."""
+        stages = [self._first(STAGE_PATTERN, text) for text in texts]
+        return [(stage and stage.upper(), float(stage is not None)) for stage in stages]
+
+    def sentiment(self, texts: list[str]) -> list[tuple[float]]:
+        """The balance of positive and negative words, from -1 to 1; 0 if there are none."""
+        scores = []
+        for text in texts:
+            words = re.findall("[a-z]+", text.lower())
+            good, bad = (sum(word in tone for word in words) for tone in (POSITIVE_WORDS, NEGATIVE_WORDS))
+            scores.append(((good - bad) / max(1, good + bad),))
+        return scores
+
+    @staticmethod
+    def _first(pattern: str, text: str) -> str | None:
+        found = re.search(pattern, text, re.ASCII)
+        return "".join(part or "" for part in found.groups()) if found else None
+
     def _reply(self, note: str) -> str:
         def first(pattern: str) -> str | None:
-            found = re.search(pattern, note, re.ASCII)
-            return "".join(part or "" for part in found.groups()) if found else None
+            return self._first(pattern, note)
 
         def items(pattern: str) -> list[str]:
             return [item for item in re.split(r",\s*|\s+and\s+", first(pattern) or "") if item]
@@ -141,50 +161,23 @@ def extract_notes(notes: DataFrame, backend=None, model_name: str = "offline-rul
 
 # ---- question answering ------------------------------------------------------------------------
 
-STAGE_SENTENCE = r"(?i)[^.]*\bstage\s+(?:IV|III|II|I)[ABC]?\b[^.]*\."
-
-
 def answer_question(notes: DataFrame, question: str = STAGE_QUESTION, backend=None) -> DataFrame:
-    """Answer ``question`` from each note: (note_id, answer, score).
+    """Answer ``question`` from each note: (note_id, patient_id, answer, score, error).
 
     The backend's method is ``answer(texts) -> list[(answer, score)]`` and
-    receives the question and the note joined by a blank line.  Offline, the
-    answer is the stage named in the note and the score is 1.0 when one is
-    found, else null and 0.0.
+    receives the question and the note joined by a blank line.  Notes without a
+    text are not sent.
     """
-    if backend is None:
-        stage = F.concat(F.upper(F.regexp_extract("note_text", STAGE_PATTERN, 1)),
-                         F.upper(F.regexp_extract("note_text", STAGE_PATTERN, 2)))
-        answer = _nullif_empty(stage)
-        return notes.select(
-            "note_id", "patient_id", answer.alias("answer"),
-            F.when(answer.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("score"),
-            _nullif_empty(F.trim(F.regexp_extract("note_text", STAGE_SENTENCE, 0))).alias("evidence"),
-        )
     asked = notes.select("note_id", "patient_id", F.concat(F.lit(question + "\n\n"), F.col("note_text")).alias("_q"))
-    return call_backend(asked, "_q", backend, "answer", "answer string, score double")
+    return call_backend(asked, "_q", backend or NoteRules(), "answer", "answer string, score double")
 
 
 # ---- sentiment ---------------------------------------------------------------------------------
 
-# Offline sentiment lexicon: words that lean positive or negative in clinical prose.
-POSITIVE_WORDS = ("better", "improved", "improving", "stable", "tolerating", "controlled", "acceptable", "clean",
-                  "good", "fair", "responding", "remission", "unchanged")
-NEGATIVE_WORDS = ("pain", "worse", "worsening", "progression", "progressive", "fatigue", "fevers", "nausea",
-                  "declined", "poor", "metastatic", "erythema", "concern", "complaints")
-
-
 def score_sentiment(notes: DataFrame, backend=None) -> DataFrame:
-    """Sentiment of each note in [-1, 1]: (note_id, sentiment).
+    """Sentiment of each note in [-1, 1]: (note_id, patient_id, sentiment, error).
 
-    The backend's method is ``sentiment(texts) -> list[(score,)]``.  Offline,
-    the score is (positive - negative) / (positive + negative) over lexicon
-    words, 0 when none occurs, null for a null note.
+    The backend's method is ``sentiment(texts) -> list[(score,)]``.  Notes
+    without a text are not sent.
     """
-    if backend is None:
-        words = F.split(F.lower(F.col("note_text")), "[^a-z]+")
-        pos = F.size(F.filter(words, lambda w: w.isin(list(POSITIVE_WORDS))))
-        neg = F.size(F.filter(words, lambda w: w.isin(list(NEGATIVE_WORDS))))
-        score = F.when(pos + neg > 0, (pos - neg) / (pos + neg)).otherwise(F.lit(0.0))
-        return notes.select("note_id", "patient_id", F.when(F.col("note_text").isNotNull(), score).alias("sentiment"))
-    return call_backend(notes, "note_text", backend, "sentiment", "sentiment double")
+    return call_backend(notes, "note_text", backend or NoteRules(), "sentiment", "sentiment double")

@@ -45,7 +45,10 @@ def reply_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reply_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies that gave no usable object, with the reason, to review or re-prompt."""
-    return extraction.reply_failures(read_table(spark, tables_dir, "model_replies"))
+    judged = extraction.judge_replies(read_table(spark, tables_dir, "model_replies"))
+    # Written before the filter, which would parse every reply again.
+    stored = VersionedTable(spark, fresh_folder(spark, "judged_replies")).write(judged)
+    return stored.where(F.col("reason").isNotNull())
 
 
 def staged_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Clustering by test name: same rows, pairwise disjoint file ranges, equality filters touch one file."""
+"""Clustering by test name: same rows, files in order of the name, frequent names in several files."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from cohortkit.sources.tables import read_table
 from tests import brute
 
 
-def test_clustered_files_have_disjoint_ranges(spark, tables_dir):
+def test_clustered_files_share_at_most_one_name(spark, tables_dir):
     curated = first_deliveries(read_table(spark, tables_dir, "lab_results_raw"), "2027-01-01 00:00:00")
-    clustered = cluster_table(spark, curated, ["test_name"], fresh_folder(spark, "clustered-test"))
+    clustered = cluster_table(spark, curated, ["test_name"], fresh_folder(spark, "clustered-test"), files=40)
     assert brute.spark_bag(clustered) == brute.spark_bag(curated)
-    ranges = sorted((r["lo"], r["hi"]) for r in file_key_ranges(clustered, "test_name").collect() if r["lo"] is not None)
-    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
-        assert hi1 < lo2
+    named = clustered.withColumn("test_name", F.coalesce("test_name", F.lit("")))
+    ranges = sorted((r["lo"], r["hi"]) for r in file_key_ranges(named, "test_name").collect())
+    for (_, hi1), (lo2, _) in zip(ranges, ranges[1:]):
+        assert hi1 <= lo2
     files_with_psa = clustered.where(F.col("test_name") == "PSA").select(F.input_file_name()).distinct().count()
-    assert files_with_psa == 1
+    assert 1 < files_with_psa < len(ranges)

@@ -44,12 +44,23 @@ class CountingBackend:
     def __init__(self, folder):
         self.folder = str(folder)
 
-    def complete(self, prompts, max_tokens):
-        for prompt in prompts:
+    def note(self, texts):
+        for text in texts:
             with tempfile.NamedTemporaryFile("w", dir=self.folder, delete=False) as call:
-                call.write(prompt)
+                call.write(text)
+
+    def complete(self, prompts, max_tokens):
+        self.note(prompts)
         return [(json.dumps({"primary_site": str(max_tokens)}),) for _ in prompts]
 
+    def answer(self, texts):
+        self.note(texts)
+        return [("II", 0.5) for _ in texts]
+
+    def sentiment(self, texts):
+        self.note(texts)
+        return [(-0.5,) for _ in texts]
+
 
 class SilentBackend:
     """A made-up backend that leaves prompts about lungs without an answer."""
@@ -65,6 +76,16 @@ def test_each_note_is_sent_once(spark, tmp_path):
     assert sent == ["AJCC stage IIIA.", "Stage IV lung.", "boom"]
 
 
+def test_questions_and_sentiment_call_the_model_once_per_note(spark, tmp_path):
+    with_null = notes(spark).union(notes(spark).selectExpr("'N4'", "patient_id", "cast(null as string)").limit(1))
+    for job, column, expected in ((models.answer_question, "answer", "II"), (models.score_sentiment, "sentiment", -0.5)):
+        folder = tmp_path / column
+        folder.mkdir()
+        got = {r["note_id"]: r[column] for r in job(with_null, backend=CountingBackend(folder)).collect()}
+        assert got == {"N1": expected, "N2": expected, "N3": expected, "N4": None}
+        assert sorted(call.read_text().splitlines()[-1] for call in folder.iterdir()) == ["AJCC stage IIIA.", "Stage IV lung.", "boom"]
+
+
 def test_missing_answer_is_an_error_of_its_note(spark):
     errors = {r["note_id"]: r["error"] for r in models.extract_notes(notes(spark), SilentBackend()).collect()}
     assert errors["N1"] is not None and errors["N2"] is None and errors["N3"] is None

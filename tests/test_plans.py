@@ -48,3 +48,20 @@ def test_mart_queries_read_only_their_columns(small_build):
 def test_lookup_is_broadcast_and_top_k_is_bounded(small_build):
     assert "BroadcastHashJoin" in plan(marts.diagnoses_fact(small_build.staged, small_build.crosswalk))
     assert "TakeOrderedAndProject" in plan(cohort.top_treatments(small_build.cohort_mart))
+
+
+def test_merging_a_small_batch_never_shuffles_the_curated_table(spark):
+    from cohortkit.operators.labs import merge_insert_only
+    from cohortkit.session import fresh_folder
+
+    path = fresh_folder(spark, "curated-plan")
+    spark.range(50_000).selectExpr("concat('R', id) result_id").write.parquet(path)
+    batch = spark.createDataFrame([("R1", None, None, None, None), ("new", None, None, None, None)],
+                                  "result_id string, patient_id string, test_name string, test_value string, collected_at timestamp_ntz")
+    merged = merge_insert_only(spark.read.parquet(path), batch, "2027-01-01 00:00:00")
+    assert [row["result_id"] for row in merged.collect()] == ["new"]
+    lines = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    above = [line for line in reversed(lines[:scan])]
+    # The first thing done with the table's ids is the join with the batch's, which are broadcast.
+    assert "Join" in next(line for line in above if "Join" in line or "Exchange" in line)
