@@ -129,6 +129,17 @@ def sizes_allow(percent: int) -> Column:
         (100 + percent) * (before + after) >= percent * total)
 
 
+def may_be_first(percent: int) -> Column:
+    """Whether entries ``a`` and ``b`` can be the first shingle that two sets share, if the sets reach the similarity.
+
+    Before their first one they share nothing, so what follows must be enough.
+    A pair that shares the shingles before these too is found by those.
+    """
+    after = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
+    return ((100 + percent) * after >= percent * (F.col("a.n") + F.col("b.n"))) & ~F.coalesce(
+        F.col("a.previous") == F.col("b.previous"), F.lit(False))
+
+
 class Candidates:
     """Distinct sets of a corpus, the groups they form, and which of them are known to be connected."""
 
@@ -140,7 +151,8 @@ class Candidates:
             F.min("source").alias("source"), *[F.any_value(name).alias(name) for name in rest]))
         self.groups = self.kept("groups", stored.where("n > 0").groupBy("group").agg(
             F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("set").alias("first")))
-        entries = self.groups.select("group", "n", F.posexplode("prefix").alias("position", "shingle"))
+        entries = self.groups.select("group", "n", "prefix", F.posexplode("prefix").alias("position", "shingle"))
+        entries = entries.withColumn("previous", F.get("prefix", F.col("position") - 1)).drop("prefix")
         shared = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
         self.entries = self.kept("entries", entries.join(shared, "shingle", "left_semi"))
         self.links = self.spark.createDataFrame([], "a long, b long")
@@ -206,7 +218,7 @@ class Candidates:
         words = [F.bit_count(F.get("a.brief", F.lit(i)).bitwiseXOR(F.get("b.brief", F.lit(i)))) for i in range(4)]
         near = left.alias("a").join(left.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
             (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")) & sizes_allow(self.percent)
-            & few_differ(sum(words[1:], words[0]), self.percent))
+            & may_be_first(self.percent) & few_differ(sum(words[1:], words[0]), self.percent))
         near = near.select(F.col("a.set").alias("one"), F.col("b.set").alias("other")).distinct()
         between = near.join(sets.alias("a"), F.col("one") == F.col("a.set")).join(
             sets.alias("b"), F.col("other") == F.col("b.set"))
