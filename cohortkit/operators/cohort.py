@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.time import full_years
+from cohortkit.functions.people import age_group, sex_group
 
 SKETCH_LG_ENTRIES = 16  # theta sketches keep up to 2**16 hashes: exact below that, ~0.4% error above
 
@@ -145,14 +145,10 @@ def baseline_table(mart: DataFrame, demographics: DataFrame, notes: DataFrame, s
     first_notes = notes.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(F.min("note_date").alias("first_note"))
     known = demographics.select("patient_id", "birth_date", "sex", "vital_status")
     joined = patients.join(known, "patient_id", "left").join(first_notes, "patient_id", "left")
-    code = F.lower(F.regexp_replace("sex", r"(?U)^\s+|\s+\z", ""))
-    sex = (
-        F.when(code.isNull() | (code == "u"), "unknown").when(code.isin("f", "female"), "female")
-        .when(code.isin("m", "male"), "male").otherwise("other")
-    )
-    decade = F.floor(full_years(F.col("birth_date"), F.col("first_note")) / 10) * 10
-    age = F.when(decade.isNull(), "unknown").when(decade >= 90, "90+").otherwise(F.concat_ws("-", decade, decade + 9))
-    values = {"sex": sex, "vital_status": F.coalesce("vital_status", F.lit("unknown")), "age_group": age}
+    values = {
+        "sex": sex_group(F.col("sex")), "vital_status": F.coalesce("vital_status", F.lit("unknown")),
+        "age_group": age_group(F.col("birth_date"), F.col("first_note")),
+    }
     described = joined.select("ajcc_stage", F.inline(F.array(*[
         F.struct(F.lit(name).alias("characteristic"), value.alias("value")) for name, value in values.items()])))
     counted = described.groupBy("ajcc_stage", "characteristic", "value").agg(F.count(F.lit(1)).alias("patients"))

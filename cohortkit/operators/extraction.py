@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.replies import clean_reply, is_object, parse_reply, registry_fields, require_parsed
-from cohortkit.functions.text import EXTRACTION_INSTRUCTION, extraction_prompt
+from cohortkit.functions.text import EXTRACTION_INSTRUCTION, extraction_prompt, normalised
 
 EXTRACTION_COLUMNS = (
     "note_id", "patient_id", "raw_json", "primary_site", "ajcc_stage", "tnm_stage", "treatments", "biomarkers",
@@ -85,14 +85,10 @@ def extraction_preview(notes: DataFrame, k: int = 5, instruction: str = EXTRACTI
 SCORED_FIELDS = ("primary_site", "ajcc_stage", "tnm_stage")
 
 
-def _normalised(c):
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
-
-
 def _field_values(df: DataFrame) -> DataFrame:
     """(note_id, field, value) with each scored field's normalised value, one row per input row and field."""
     return df.select("note_id", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), _normalised(F.col(f)).alias("value")) for f in SCORED_FIELDS
+        F.struct(F.lit(f).alias("field"), normalised(F.col(f)).alias("value")) for f in SCORED_FIELDS
     ])))
 
 
@@ -147,6 +143,49 @@ def score_extractions(extractions: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+LIST_FIELDS = ("treatments", "biomarkers")
+
+
+def _list_items(rows: DataFrame) -> DataFrame:
+    """(note_id, field, items) with the distinct normalised items of each list; null for a null list."""
+    def items(name):
+        return F.array_distinct(F.filter(F.transform(name, normalised), lambda x: x != ""))
+
+    return rows.select("note_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), items(name).alias("items")) for name in LIST_FIELDS])))
+
+
+def score_lists(extractions: DataFrame, gold: DataFrame) -> DataFrame:
+    """Hits (tp), inventions (fp) and misses (fn) per treatment and biomarker, and per field with a null ``item``.
+
+    Every gold row is paired with every extraction row of its note, or with an
+    empty list.  As in ``score_extractions``, the pairs are counted and never
+    built: an item that g of G gold rows and p of P extraction rows list gives
+    g * p hits, (G - g) * p inventions and g * (P - p) misses.
+    """
+    keys = ["note_id", "field"]
+    gold_lists = _list_items(gold).where(F.col("items").isNotNull())
+    found = _list_items(extractions.join(gold.select("note_id").distinct(), "note_id", "left_semi"))
+    one = F.count(F.lit(1))
+    rows = gold_lists.groupBy(*keys).agg(one.alias("gold_rows")).join(
+        found.groupBy(*keys).agg(one.alias("found_rows")), keys, "left")
+    listed = gold_lists.select(*keys, F.explode("items").alias("item"), F.lit(1).alias("g"), F.lit(0).alias("p")).unionAll(
+        found.select(*keys, F.explode("items").alias("item"), F.lit(0).alias("g"), F.lit(1).alias("p")))
+    per_note = listed.groupBy(*keys, "item").agg(F.sum("g").alias("g"), F.sum("p").alias("p")).join(rows, keys)
+    g, p, gold_rows, found_rows = F.col("g"), F.col("p"), F.col("gold_rows"), F.coalesce("found_rows", F.lit(1))
+    pairs = per_note.select(
+        "field", "item", (g * p).alias("tp"), ((gold_rows - g) * p).alias("fp"), (g * (found_rows - p)).alias("fn"))
+    # A row of zeros gives each field its total, even if no list has an item.
+    zeros = gold.sparkSession.createDataFrame([(name, None, 0, 0, 0) for name in LIST_FIELDS], pairs.schema)
+    counts = pairs.unionAll(zeros).rollup("field", "item").agg(
+        F.grouping_id().alias("level"), *[F.sum(name).alias(name) for name in ("tp", "fp", "fn")])
+    counts = counts.where("level = 1 or (level = 0 and item is not null)")
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        "field", "item", "tp", "fp", "fn", F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, tp + fn).alias("recall"), F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 def extraction_backlog(notes: DataFrame, replies: DataFrame) -> DataFrame:
     """Notes with a text that no model reply has been read from: never sent, or without a usable reply.
 

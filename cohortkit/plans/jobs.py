@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.pseudonyms import read_or_make_secret
-from cohortkit.operators import cohort, extraction, history, labs, marts, notes, pathology, progression, quality
+from cohortkit.operators import cohort, extraction, history, labs, marts, notes, pathology, progression, quality, screening, timeline
 from cohortkit.operators.files import file_name_alerts
 from cohortkit.plans.registry import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, RegistryBuild, SNAPSHOT_RUNS
 from cohortkit.session import checkpoint_root, fresh_folder
@@ -495,3 +495,43 @@ def cohort_baseline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sex, age group and vital status of the patients at each stage."""
     return cohort.baseline_table(
         _mart(spark, tables_dir), read_table(spark, tables_dir, "patient_demographics"), read_table(spark, tables_dir, "clinical_notes"))
+
+
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's notes, lab results and pathology reports in one order of time, written as a table."""
+    entries = timeline.patient_timeline(
+        read_table(spark, tables_dir, "clinical_notes"), labs.dedupe_first_delivery(_raw_labs(spark, tables_dir)),
+        pathology_flatten(spark, tables_dir))
+    return VersionedTable(spark, fresh_folder(spark, "patient_timeline")).write(entries)
+
+
+def trial_prescreening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lung cancer patients with each entry criterion of the example trial, and who is a candidate."""
+    return screening.prescreen(
+        RegistryBuild(spark, tables_dir).diagnoses, read_table(spark, tables_dir, "patient_demographics"),
+        labs.dedupe_first_delivery(_raw_labs(spark, tables_dir)))
+
+
+def treatment_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which order patients start their treatments at each tumour site."""
+    return progression.treatment_pathways(RegistryBuild(spark, tables_dir).diagnoses, read_table(spark, tables_dir, "clinical_notes"))
+
+
+def registry_incidence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases by year, tumour site, sex and age group, and how many were found late, written as a table."""
+    report = progression.incidence_report(
+        registry_case_abstracts(spark, tables_dir), read_table(spark, tables_dir, "patient_demographics"))
+    return VersionedTable(spark, fresh_folder(spark, "incidence_report")).write(report)
+
+
+def extraction_list_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted treatments and biomarkers scored item by item against hand-made lists."""
+    return extraction.score_lists(RegistryBuild(spark, tables_dir).extractions, read_table(spark, tables_dir, "gold_list_labels"))
+
+
+def psa_relapse_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's first PSA relapse, kept by a stream over the raw lab table."""
+    from cohortkit.streaming.relapses import RelapseWatch, lab_arrivals
+    watch = RelapseWatch(spark, fresh_folder(spark, "relapse_watch"))
+    watch.start(lab_arrivals(spark, f"{tables_dir.rstrip('/')}/lab_results_raw.parquet")).awaitTermination()
+    return watch.relapses()
