@@ -60,4 +60,6 @@ def lab_arrivals(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select("patient_id", "test_name", "test_value", F.col("collected_at").cast("timestamp_ntz"))
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    pattern = f"{folder}/{{{name}}}"  # matches the table alone; a stream takes a table of one file only by a pattern
+    return reader.parquet(pattern).select("patient_id", "test_name", "test_value", F.col("collected_at").cast("timestamp_ntz"))
