@@ -30,14 +30,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.sizing import bounded_broadcast
+from cohortkit.operators.sizing import LOOKUP_ROWS, bounded_broadcast
 
 FOLDS = 5
 NOT_WORD = r"[^\p{L}\p{N}]+"
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.6
 VOCABULARY_MIN_PRECISION = 0.3
-RULE_ROWS = 2_000_000
 
 
 @dataclass
@@ -157,9 +156,9 @@ def predict(notes: DataFrame, train_ids: DataFrame, rules: DataFrame, folds: int
     shuffle, one row per note after a partial maximum.
     """
     model = F.when(F.col("_t"), fold_of(F.col("note_id"), folds)).otherwise(F.lit(folds))
-    tagged = notes.join(bounded_broadcast(train_ids.select("note_id", F.lit(True).alias("_t")), RULE_ROWS), "note_id", "left")
+    tagged = notes.join(bounded_broadcast(train_ids.select("note_id", F.lit(True).alias("_t")), LOOKUP_ROWS), "note_id", "left")
     tagged = tagged.withColumn("model", model)
-    fired = note_ngrams(tagged, max_words, keep=("model",)).join(bounded_broadcast(rules, RULE_ROWS), ["model", "gram", "words"])
+    fired = note_ngrams(tagged, max_words, keep=("model",)).join(bounded_broadcast(rules, LOOKUP_ROWS), ["model", "gram", "words"])
     best = F.max(F.struct(*prefer, F.col("label")))
     chosen = fired.groupBy("note_id").agg(best.alias("_b")).select("note_id", F.col("_b.label").alias("prediction"))
     note_ids = notes.where(F.col("note_id").isNotNull() & F.col("note_text").isNotNull()).select("note_id").distinct()
