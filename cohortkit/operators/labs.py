@@ -24,6 +24,10 @@ CURATED_SCHEMA = (
     "collected_at timestamp_ntz, merged_at timestamp_ntz"
 )
 
+# A frequency sketch of this many items holds 2^20 counters; its error is at most 3.5 / 2^20 of all rows.
+SKETCH_ITEMS = 3 << 18
+SKETCH_MERGES = 32
+
 
 def _instant(value) -> F.Column:
     return ntz(value)
@@ -219,14 +223,25 @@ def labs_with_current_version(labs: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def approx_top_patients(labs: DataFrame, current: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` patients with the most labs: counts pre-aggregated in every task, then the top ``k`` of them.
+    """The ``k`` current patients with the most labs, from frequency sketches of fixed size.
 
-    The counts are exact, which a sketch could not promise for any number of patients.
+    A count is off by at most a 100,000th of all labs, however many patients
+    there are; it is exact while all patients fit into a sketch.  Every task
+    sketches its own rows.  The sketches are merged in ``SKETCH_MERGES`` groups
+    first, so no task takes in those of all tasks.
     """
     patients = bounded_broadcast(current.select("patient_id"), PER_PATIENT_ROWS)
-    eligible = labs.where(F.col("patient_id").isNotNull()).join(patients, "patient_id", "left_semi")
-    counts = eligible.groupBy("patient_id").agg(F.count(F.lit(1)).cast("double").alias("lab_count_est"))
-    return counts.orderBy(F.col("lab_count_est").desc(), "patient_id").limit(k)
+    eligible = labs.where(F.col("patient_id").isNotNull()).join(patients, "patient_id", "left_semi").select("patient_id")
+    parts = eligible.withColumn("_part", F.spark_partition_id() % SKETCH_MERGES).groupBy("_part").agg(
+        F.expr(f"approx_top_k_accumulate(patient_id, {SKETCH_ITEMS})").alias("sketch"))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
+    found = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {int(k)}))")).collect()  # k rows at most
+    top = labs.sparkSession.createDataFrame([(r["item"], float(r["count"])) for r in found], "patient_id string, lab_count_est double")
+    if len(found) == k:
+        return top
+    # A sketch leaves out patients whose counts are within its error.  Any of them may fill the remaining places.
+    others = eligible.distinct().join(F.broadcast(top), "patient_id", "left_anti").limit(k - len(found))
+    return top.union(others.withColumn("lab_count_est", F.lit(1.0)))
 
 
 def cluster_by(df: DataFrame, keys: list[str], files: int) -> DataFrame:

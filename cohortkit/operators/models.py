@@ -21,8 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import EXTRACTION_INSTRUCTION
+from cohortkit.functions.text import EXTRACTION_INSTRUCTION, normalised
 from cohortkit.operators.extraction import extract_replies, note_prompts
+from cohortkit.operators.sizing import LOOKUP_ROWS
 
 # Backends and the batch runner travel to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,35 +93,56 @@ TREATMENT_PATTERN = r"(?i)(?:receiving|started on)\s+([^.]+)\."
 BIOMARKER_PATTERN = r"(?i)biomarkers tested:\s*([^.]+)\."
 
 
-# Words that lean positive or negative in clinical prose.
-POSITIVE_WORDS = frozenset(
-    "better improved improving stable tolerating controlled acceptable clean good fair responding remission unchanged".split())
-NEGATIVE_WORDS = frozenset(
-    "pain worse worsening progression progressive fatigue fevers nausea declined poor metastatic erythema concern complaints".split())
+# Words that lean positive (1) or negative (-1) in clinical prose, for callers without a table of them.
+WORD_TONES = dict.fromkeys(
+    "better improved improving stable tolerating controlled acceptable clean good fair responding remission unchanged".split(), 1,
+) | dict.fromkeys(
+    "pain worse worsening progression progressive fatigue fevers nausea declined poor metastatic erythema concern complaints".split(), -1)
+
+
+def word_tones(terms: DataFrame) -> dict[str, int]:
+    """1 or -1 for each word of a lookup table (``term``, ``tone``), whose case and outer white space don't matter.
+
+    A word listed with both tones has none and is left out, as are nulls.
+    """
+    tone = F.when(normalised(F.col("tone")) == "positive", 1).when(normalised(F.col("tone")) == "negative", -1)
+    named = terms.select(normalised(F.col("term")).alias("word"), tone.alias("tone")).where("word <> '' and tone is not null")
+    words = named.groupBy("word").agg(F.min("tone").alias("tone"), F.max("tone").alias("most")).where("tone = most")
+    found = words.limit(LOOKUP_ROWS + 1).collect()
+    if len(found) > LOOKUP_ROWS:
+        raise ValueError(f"a table of word tones may have {LOOKUP_ROWS} words")
+    return {row["word"]: row["tone"] for row in found}
 
 
 class NoteRules:
-    """An offline backend for all jobs: fixed patterns for registry fields and stages, and a word list for sentiment."""
+    """An offline backend for all jobs: fixed patterns for registry fields and stages, and word tones for sentiment."""
 
-    def __init__(self, instruction: str = EXTRACTION_INSTRUCTION):
+    def __init__(self, instruction: str = EXTRACTION_INSTRUCTION, tones: dict[str, int] | None = None):
         self.instruction = instruction
+        self.tones = WORD_TONES if tones is None else tones
 
     def complete(self, prompts: list[str], max_tokens: int) -> list[tuple[str]]:
         """One JSON reply per prompt; they are short, so ``max_tokens`` cuts none."""
         return [(self._reply(prompt.removeprefix(self.instruction)),) for prompt in prompts]
 
     def answer(self, texts: list[str]) -> list[tuple[str | None, float]]:
-        """The first stage that each text names, with score 1, or no answer with score 0."""
-        stages = [self._first(STAGE_PATTERN, text) for text in texts]
-        return [(stage and stage.upper(), float(stage is not None)) for stage in stages]
+        """The stage that each text names most often, of equals the one named last, and its share of all mentions.
+
+        A text that names none gets no answer and score 0.
+        """
+        answers = []
+        for text in texts:
+            named = ["".join(found).upper() for found in re.findall(STAGE_PATTERN, text, re.ASCII)]
+            best = max(reversed(named), key=named.count, default=None)
+            answers.append((best, named.count(best) / max(1, len(named))))
+        return answers
 
     def sentiment(self, texts: list[str]) -> list[tuple[float]]:
-        """The balance of positive and negative words, from -1 to 1; 0 if there are none."""
+        """The mean tone of the words that have one, from -1 to 1; 0 if there are none."""
         scores = []
         for text in texts:
-            words = re.findall("[a-z]+", text.lower())
-            good, bad = (sum(word in tone for word in words) for tone in (POSITIVE_WORDS, NEGATIVE_WORDS))
-            scores.append(((good - bad) / max(1, good + bad),))
+            tones = [self.tones[word] for word in re.findall(r"[^\W\d_]+", text.lower()) if word in self.tones]
+            scores.append((sum(tones) / max(1, len(tones)),))
         return scores
 
     @staticmethod

@@ -321,7 +321,7 @@ def psa_lab_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_lab_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty patients with the most PSA-like labs."""
+    """The twenty patients with the most PSA-like labs, from frequency sketches."""
     build = RegistryBuild(spark, tables_dir)
     return labs.approx_top_patients(labs.labs_matching(labs.first_deliveries(_raw_labs(spark, tables_dir)), "%psa%"), build.current_versions, 20)
 
@@ -427,9 +427,21 @@ def stage_answer(spark: SparkSession, tables_dir: str, backend=None) -> DataFram
     return VersionedTable(spark, fresh_folder(spark, "stage_answers")).write(result)
 
 
+def board_stage_answers(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    """The stage that each case discussion settles on, with its score; a discussion may name several stages or none.
+
+    Notes written twice are asked about once.
+    """
+    from cohortkit.operators import models
+    discussions = read_table(spark, tables_dir, "tumor_board_notes").distinct()
+    result = models.answer_question(discussions, models.STAGE_QUESTION, backend)
+    return VersionedTable(spark, fresh_folder(spark, "board_stage_answers")).write(result)
+
+
 def note_sentiment(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
-    """A sentiment score in [-1, 1] for every note."""
+    """A sentiment score in [-1, 1] for every note; offline, from the tones in the table ``sentiment_terms``."""
     from cohortkit.operators import models
+    backend = backend or models.NoteRules(tones=models.word_tones(read_table(spark, tables_dir, "sentiment_terms")))
     result = models.score_sentiment(read_table(spark, tables_dir, "clinical_notes"), backend)
     return VersionedTable(spark, fresh_folder(spark, "note_sentiment")).write(result)
 

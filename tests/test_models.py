@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import tempfile
+from collections import Counter
 
 from cohortkit.operators import models
+from cohortkit.plans import jobs
+from tests import brute
 
 
 class EchoBackend:
@@ -109,3 +113,42 @@ def test_offline_backends(spark):
     assert offline == {"N1": "IV", "N2": None, "N3": "IIIA"}
     via_backend = {r["note_id"]: r["answer"] for r in models.answer_question(notes(spark), backend=EchoBackend()).collect()}
     assert via_backend == {"N1": "IV", "N2": "IV", "N3": "IV"}
+
+
+def test_word_tones_of_a_table(spark):
+    rows = [(" Mild", "positive"), ("mild", "positive"), ("mixed", "positive"), ("Mixed", "negative"), ("weak ", "Negative"), (None, "positive"),
+            ("odd", None), ("", "negative")]
+    tones = models.word_tones(spark.createDataFrame(rows, "term string, tone string"))
+    assert tones == {"mild": 1, "weak": -1}
+    assert models.NoteRules(tones=tones).sentiment(["Mild, mild; WEAK. mixed", "mildly weak_", "nothing"]) == [(1 / 3,), (-1.0,), (0.0,)]
+
+
+def test_stage_named_most_often_is_the_answer():
+    asked = ["Was stage IB. Now Stage  iv; board agrees on stage\nIV.", "Stage II, then stage III.", "Trial takes stages II and III only."]
+    assert models.NoteRules().answer(asked) == [("IV", 2 / 3), ("III", 0.5), (None, 0.0)]
+
+
+def test_registered_answers_and_sentiment_over_whole_tables(spark, tables_dir):
+    tones = {}
+    for row in brute.rows(tables_dir, "sentiment_terms"):
+        tones.setdefault(row["term"].strip().lower(), set()).add(row["tone"])
+    good, bad = ({word for word, found in tones.items() if found == {tone}} for tone in ("positive", "negative"))
+
+    def score(text):
+        words = ["".join(letters) for is_word, letters in itertools.groupby(text.lower(), str.isalpha) if is_word]
+        ups, downs = sum(word in good for word in words), sum(word in bad for word in words)
+        return (ups - downs) / (ups + downs) if ups + downs else 0.0
+
+    expected = Counter((r["note_id"], None if r["note_text"] is None else score(r["note_text"])) for r in brute.rows(tables_dir, "clinical_notes"))
+    assert Counter((r["note_id"], r["sentiment"]) for r in jobs.note_sentiment(spark, tables_dir).collect()) == expected
+
+    def settled(text):
+        words = (text or "").upper().replace(".", " ").replace(",", " ").split()
+        named = [after for word, after in zip(words, words[1:]) if word == "STAGE" and after.strip("ABC") in ("I", "II", "III", "IV")]
+        times = Counter(named)
+        answers = [stage for stage in named if times[stage] == max(times.values())]
+        return (answers[-1], times[answers[-1]] / len(named)) if named else (None, None if text is None else 0.0)
+
+    discussions = [dict(row) for row in {tuple(r.items()) for r in brute.rows(tables_dir, "tumor_board_notes")}]
+    expected = Counter((r["note_id"], *settled(r["note_text"])) for r in discussions)
+    assert Counter((r["note_id"], r["answer"], r["score"]) for r in jobs.board_stage_answers(spark, tables_dir).collect()) == expected
