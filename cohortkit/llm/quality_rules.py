@@ -31,9 +31,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE), "")
 
 
-def character_counts(text: Column) -> Column:
-    """How many characters of each kind ``text`` (without white space) has; all others are the last kind."""
-    kinds = [F.length(F.regexp_replace(text, pattern, "")) for pattern in CHARACTER_KINDS]
+def character_counts(text: Column, n_symbols: Column | None = None) -> Column:
+    """How many characters of each kind ``text`` (without white space) has; all others are the last kind.
+
+    ``n_symbols`` is the number of symbols, if it is known already.
+    """
+    known = {} if n_symbols is None else {SYMBOLS: n_symbols.cast("int")}
+    kinds = [known.get(pattern, F.length(F.regexp_replace(text, pattern, ""))) for pattern in CHARACTER_KINDS]
     return F.array(*kinds, F.length(text) - reduce(Column.__add__, kinds))
 
 
@@ -43,9 +47,16 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def window_hashes(words: Column) -> Column:
-    """A hash of each window of five words; none if there are fewer words."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
+    """A hash of each window of five words; none if there are fewer words.
+
+    Windows are hashed from their words' hashes.  A slice of the words would
+    copy the whole text's words for each window.
+    """
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    hashes = bound(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda each: F.transform(starts, lambda i: F.xxhash64(*[F.get(each, i + k) for k in range(WINDOW_WORDS)])),
+    )
     return F.when(F.size(words) >= WINDOW_WORDS, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -105,7 +116,7 @@ def language_references(docs: DataFrame, text_column: str, language_column: str,
     kinds = counted.groupBy("language").agg(
         F.sum("n").alias("words"), *[F.sum(F.col("kinds")[k] * F.col("n")).alias(f"kind{k}") for k in range(n_kinds)]
     )
-    lower = counted.groupBy("language", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    lower = counted.groupBy("language", lower_word(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "word")
     top = lower.withColumn("place", F.row_number().over(order)).where(F.col("place") <= common_words)
     common = top.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("common"))
@@ -125,6 +136,18 @@ def language_references(docs: DataFrame, text_column: str, language_column: str,
     return spark.read.parquet(f"{folder}/references")
 
 
+def lower_word(word: Column) -> Column:
+    """``word`` in lower case; most words are so already and are only looked at."""
+    return F.when(word.rlike("^[a-z]+$"), word).otherwise(F.lower(word))
+
+
+def occurrences(words: Column, word: Column) -> Column:
+    """How often ``word`` is among ``words``, given as one text with a space on either side of each word."""
+    spaced = F.concat(F.lit(" "), word, F.lit(" "))
+    without = F.replace(words, spaced, F.lit(""))
+    return (F.octet_length(words) - F.octet_length(without)) / F.octet_length(spaced)
+
+
 def distance(shares: Column, reference: Column) -> Column:
     """The Jensen-Shannon distance (0 to 1) of two lists of shares; what they leave of 1 is a share of its own."""
 
@@ -177,13 +200,11 @@ def assess_documents(
     )
     joined = counted.join(references, F.col(f"row.`{language_column}`").eqNullSafe(references["language"]), "left")
     kind_shares = bound(
-        character_counts(F.array_join("words", "")), lambda n: F.transform(n, lambda x: x / F.col("word_chars"))
+        character_counts(F.array_join("words", ""), F.col("n_symbols")), lambda n: F.transform(n, lambda x: x / F.col("word_chars"))
     )
     word_shares = bound(
-        F.split(F.lower(F.array_join("words", " ")), " "),
-        lambda words: F.transform(
-            "common", lambda word: (F.size(words) - F.size(F.array_remove(words, word))) / F.col("n_words")
-        ),
+        F.concat(F.lit(" "), F.lower(F.array_join("words", "  ")), F.lit(" ")),
+        lambda words: F.transform("common", lambda word: occurrences(words, word) / F.col("n_words")),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     long_enough = ~F.col("base_failed") & (F.col("n_words") >= min_words)
