@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.documents import PATHOLOGY_FILE_PATTERN, json_documents
 from cohortkit.operators.pathology import picked
-from cohortkit.sources.files import list_files, relative_file
+from cohortkit.sources.files import landed_files, relative_file
 from cohortkit.sources.storage import BatchTable
 
 RAW_DOCUMENT_SCHEMA = "doc string, _file string"
@@ -46,8 +46,7 @@ def land_json_files(spark: SparkSession, landing: str, raw: BatchTable, failed:
     """
     landed = raw.read(schema=RAW_DOCUMENT_SCHEMA)
     seen = landed.select("_file").unionByName(failed.read(schema=FAILED_FILE_SCHEMA)).distinct()
-    listing = spark.createDataFrame(list_files(spark, landing), "path string, _file string")
-    new = listing.where(picked(F.col("_file"), pattern)).join(seen, "_file", "left_anti").select("path").collect()
+    new = landed_files(spark, landing).where(picked(F.col("_file"), pattern)).join(seen, "_file", "left_anti").select("path").collect()
     batch_id = raw.next_batch_id()
     if new:
         files = read_whole_files(spark, landing, [row["path"] for row in new])

@@ -9,6 +9,9 @@ import pytest
 from cohortkit.llm import quality_rules
 from cohortkit.operators import labs
 from cohortkit.session import fresh_folder
+from cohortkit.sources.csv import load_lab_exports
+from cohortkit.sources.files import landed_files
+from cohortkit.sources.storage import BatchTable, _fs
 
 AT = dt.datetime(2027, 1, 1)
 RAW = "result_id string, patient_id string, test_name string, test_value string, collected_at timestamp_ntz, " \
@@ -42,3 +45,17 @@ def stored(spark, df):
 def test_words_are_not_copied_for_each_window(spark, plan):
     docs = stored(spark, spark.createDataFrame([("a b c d e " * 3, "en")], "text string, lang string"))
     assert not any("slice(" in line for line in plan(quality_rules.assess_documents(docs)))
+
+
+def test_files_are_listed_by_spark_and_loaded_once(spark):
+    landing = fresh_folder(spark, "landing")
+    for name in ("exports/a b.csv", "exports/deep/c.csv", "exports/_hidden.csv", "other/d.csv"):
+        fs, path = _fs(spark, f"{landing}/{name}")
+        out = fs.create(path)
+        out.write(bytearray(b"result_id,patient_id,test_name,test_value,collected_at\nR1,P1,PSA,1,\n"))
+        out.close()
+    assert landed_files(spark, landing).count() == 3
+    assert landed_files(spark, f"{landing}/absent").count() == 0
+    raw = BatchTable(spark, fresh_folder(spark, "raw"))
+    assert load_lab_exports(spark, landing, raw, AT, folder="exports/").count() == 2
+    assert load_lab_exports(spark, landing, raw, AT, folder="exports/").count() == 0
