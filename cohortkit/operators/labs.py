@@ -92,13 +92,16 @@ def first_delivery_rows(raw: DataFrame) -> DataFrame:
     """One raw row per non-null result id: least _loaded_at, then least test value (null last), then
     least collected_at (null last).  A grouped minimum of a struct, so it pre-aggregates in every task."""
     order = F.struct(
-        F.col("_loaded_at"), F.col("test_value").isNull(), F.col("test_value"),
-        F.col("collected_at").isNull(), F.col("collected_at"), F.col("patient_id"), F.col("test_name"),
+        F.col("_loaded_at"), F.col("test_value").isNull().alias("_no_value"), F.col("test_value"),
+        F.col("collected_at").isNull().alias("_no_time"), F.col("collected_at"), F.col("patient_id"), F.col("test_name"),
     )
-    others = [c for c in raw.columns if c != "result_id"]
+    ordering = ("_loaded_at", "test_value", "collected_at", "patient_id", "test_name")
+    # Each column is in the struct once: it is all that is sorted and shuffled.
+    others = [c for c in raw.columns if c != "result_id" and c not in ordering]
     best = F.min(F.struct(order.alias("_o"), *[F.col(c) for c in others]))
     rows = raw.where(F.col("result_id").isNotNull()).groupBy("result_id").agg(best.alias("_b"))
-    return rows.select("result_id", *[F.col(f"_b.{c}").alias(c) for c in others])
+    return rows.select("result_id", *[
+        F.col(f"_b._o.{c}" if c in ordering else f"_b.{c}").alias(c) for c in raw.columns if c != "result_id"])
 
 
 def dedupe_first_delivery(raw: DataFrame) -> DataFrame:

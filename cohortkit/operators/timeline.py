@@ -33,24 +33,26 @@ def patient_timeline(notes: DataFrame, labs: DataFrame, reports: DataFrame) -> D
     Entries are numbered within days, and days are offset by how many entries
     come before them.  So a patient who has a third of all entries is spread
     over tasks by day; no task sorts more of one patient than a day's entries
-    or the list of days.
+    or the list of days.  Entries are shuffled once: equal ones are neighbours
+    within their day, and the offsets are brought to where the days are.
     """
     undated = F.col("event_at").isNull()
-    # The order of these columns agrees with the order of entries.
+    # The order of these columns agrees with the order of entries.  None is null, so rows can be joined by equality.
     parts = {
-        "_day": F.to_date("event_at"), "_source": F.when(undated, F.col("source")),
-        "_part": F.when(undated, F.substring("record_id", 1, PART_LENGTH)),
+        "_undated": undated,
+        "_day": F.coalesce(F.to_date("event_at"), F.lit("1970-01-01").cast("date")),
+        "_source": F.when(undated, F.col("source")).otherwise(""),
+        "_unnamed": undated & F.col("record_id").isNull(),
+        "_part": F.when(undated, F.coalesce(F.substring("record_id", 1, PART_LENGTH), F.lit(""))).otherwise(""),
     }
-    rows = entries(notes, labs, reports).distinct().withColumns(parts)
-
-    def ascending(names):
-        return [F.col(name).asc_nulls_last() for name in names]
-
-    sizes = rows.groupBy("patient_id", *parts).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("patient_id").orderBy(*ascending(parts)).rowsBetween(Window.unboundedPreceding, -1)
+    rows = entries(notes, labs, reports).withColumns(parts)
+    within = Window.partitionBy("patient_id", *parts).orderBy(*[F.col(name).asc_nulls_last() for name in ENTRY[1:]])
+    # Of equal entries, all have the rank of the first; only the first has it as its row number, too.
+    placed = rows.withColumns({
+        "_at": F.dense_rank().over(within), "_rank": F.rank().over(within), "_row": F.row_number().over(within)})
+    numbered = placed.where(F.col("_rank") == F.col("_row")).drop("_rank", "_row")
+    sizes = numbered.groupBy("patient_id", *parts).agg(F.max("_at").alias("_n"))
+    earlier = Window.partitionBy("patient_id").orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("patient_id", *parts, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("patient_id", *parts).orderBy(*ascending(ENTRY[1:]))
-    numbered = rows.withColumn("_at", F.row_number().over(within)).alias("r").join(
-        offsets.alias("o"), [F.col(f"r.{name}").eqNullSafe(F.col(f"o.{name}")) for name in ("patient_id", *parts)])
-    return numbered.select(
-        "r.patient_id", (F.col("_before") + F.col("_at")).alias("position"), *[f"r.{name}" for name in ENTRY[1:]])
+    return numbered.join(offsets.hint("merge"), ["patient_id", *parts]).select(
+        "patient_id", (F.col("_before") + F.col("_at")).alias("position"), *ENTRY[1:])

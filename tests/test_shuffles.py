@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cohortkit.llm import quality_rules
-from cohortkit.operators import labs
+from cohortkit.operators import labs, timeline
 from cohortkit.session import fresh_folder
 from cohortkit.sources.csv import load_lab_exports
 from cohortkit.sources.files import landed_files
@@ -42,6 +42,16 @@ def stored(spark, df):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def test_timeline_shuffles_entries_once(spark, plan):
+    notes = stored(spark, spark.createDataFrame([("N1", "P1", AT.date(), "text")], "note_id string, patient_id string, note_date date, note_text string"))
+    typed = stored(spark, labs.type_lab_values(raw_labs(spark, [("R1", "a", 0)])))
+    reports = stored(spark, spark.createDataFrame([], "report_id string, patient_id string, diagnosis string, collected_at date"))
+    lines = plan(timeline.patient_timeline(notes, typed, reports))
+    shuffles = [line for line in lines if "- Exchange hashpartitioning(patient_id" in line]
+    assert len(shuffles) == 3  # the entries; the sizes of days by patient; the offsets, brought to the days
+    assert any("ReusedExchange" in line for line in lines)
+
+
 def test_words_are_not_copied_for_each_window(spark, plan):
     docs = stored(spark, spark.createDataFrame([("a b c d e " * 3, "en")], "text string, lang string"))
     assert not any("slice(" in line for line in plan(quality_rules.assess_documents(docs)))
