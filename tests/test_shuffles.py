@@ -52,6 +52,16 @@ def test_timeline_shuffles_entries_once(spark, plan):
     assert any("ReusedExchange" in line for line in lines)
 
 
+def test_merge_of_arrivals_shuffles_rows_once(spark, plan, monkeypatch):
+    monkeypatch.setattr(labs, "is_few", lambda df, max_rows: False)
+    source = stored(spark, raw_labs(spark, [("old", "a", 0), ("new", "a", 1), ("new", "a", 1), ("new", "b", 2), (None, "b", 2)]))
+    target = stored(spark, spark.createDataFrame([("old",)], "result_id string"))
+    merged = labs.merge_arrivals(target, source, AT)
+    assert sorted(row["result_id"] or "" for row in merged.collect()) == ["", "new", "new"]
+    by_id_and_load = [line for line in plan(merged) if "- Exchange hashpartitioning(result_id" in line and "_loaded_at" in line]
+    assert len(by_id_and_load) == 2  # the rows, and the ids that land
+
+
 def test_words_are_not_copied_for_each_window(spark, plan):
     docs = stored(spark, spark.createDataFrame([("a b c d e " * 3, "en")], "text string, lang string"))
     assert not any("slice(" in line for line in plan(quality_rules.assess_documents(docs)))
