@@ -27,6 +27,8 @@ CURATED_SCHEMA = (
 # A frequency sketch of this many items holds 2^20 counters; its error is at most 3.5 / 2^20 of all rows.
 SKETCH_ITEMS = 3 << 18
 SKETCH_MERGES = 32
+# A task tells apart about so many results of landed files, however large the raw table is.
+RESULTS_PER_TASK = 500_000
 
 
 def _instant(value) -> F.Column:
@@ -104,7 +106,6 @@ def merge_arrivals(target_ids: DataFrame, source: DataFrame, merged_at) -> DataF
     return type_lab_values(inserted).withColumn("merged_at", _instant(merged_at))
 
 
-
 def first_delivery_rows(raw: DataFrame) -> DataFrame:
     """One raw row per non-null result id: least _loaded_at, then least test value (null last), then
     least collected_at (null last).  A grouped minimum of a struct, so it pre-aggregates in every task."""
@@ -179,20 +180,22 @@ def ingest_status(raw: DataFrame) -> DataFrame:
 
 
 def landed_file_audit(raw: DataFrame) -> DataFrame:
-    """Per landed file: naming rule, deliveries, rows, distinct results, first and last load."""
-    return (
-        raw.where(F.col("_file").isNotNull())
-        .groupBy("_file")
-        .agg(
-            F.count_distinct("_loaded_at").alias("deliveries"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("result_id").alias("distinct_results"),
-            F.min("_loaded_at").alias("first_loaded_at"),
-            F.max("_loaded_at").alias("last_loaded_at"),
-        )
-        .select("_file", lab_file_name_ok(F.col("_file")).alias("name_ok"), "deliveries", "rows", "distinct_results",
-                "first_loaded_at", "last_loaded_at")
-    )
+    """Per landed file: naming rule, deliveries, rows, distinct results, first and last load.
+
+    Nearly every result of a file is another one, so results are dealt out by
+    file and id before they are told apart, to more tasks the more rows there
+    are.  So a task's memory doesn't grow with the table.
+    """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // RESULTS_PER_TASK + 1)
+    landed = raw.where(F.col("_file").isNotNull())
+    loads = landed.groupBy("_file", "_loaded_at").agg(F.count(F.lit(1)).alias("_n")).groupBy("_file").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("_n").alias("rows"),
+        F.min("_loaded_at").alias("first_loaded_at"), F.max("_loaded_at").alias("last_loaded_at"))
+    ids = landed.where(F.col("result_id").isNotNull()).select("_file", "result_id").repartition(tasks, "_file", "result_id")
+    results = ids.distinct().groupBy("_file").agg(F.count(F.lit(1)).alias("_results"))
+    return loads.join(results, "_file", "left").select(
+        "_file", lab_file_name_ok(F.col("_file")).alias("name_ok"), "deliveries", "rows",
+        F.coalesce("_results", F.lit(0)).cast("long").alias("distinct_results"), "first_loaded_at", "last_loaded_at")
 
 
 def pruning_report(raw: DataFrame, value: str = "PSA", key: str = "test_name", unit: str = "_file") -> DataFrame:

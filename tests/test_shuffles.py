@@ -62,6 +62,13 @@ def test_merge_of_arrivals_shuffles_rows_once(spark, plan, monkeypatch):
     assert len(by_id_and_load) == 2  # the rows, and the ids that land
 
 
+def test_file_audit_does_not_multiply_rows(spark, plan):
+    audit = labs.landed_file_audit(stored(spark, raw_labs(spark, [("R1", "a", 0), ("R1", "a", 1), (None, "a", 1), (None, "b", 0)])))
+    assert {row["_file"]: (row["deliveries"], row["rows"], row["distinct_results"]) for row in audit.collect()} == {
+        "a": (2, 3, 1), "b": (1, 1, 0)}
+    assert not any("Expand" in line for line in plan(audit))
+
+
 def test_words_are_not_copied_for_each_window(spark, plan):
     docs = stored(spark, spark.createDataFrame([("a b c d e " * 3, "en")], "text string, lang string"))
     assert not any("slice(" in line for line in plan(quality_rules.assess_documents(docs)))
