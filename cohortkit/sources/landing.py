@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.documents import PATHOLOGY_FILE_PATTERN, json_documents
 from cohortkit.operators.pathology import picked
+from cohortkit.session import small_files_session
 from cohortkit.sources.files import landed_files, relative_file
 from cohortkit.sources.storage import BatchTable
 
@@ -32,7 +33,7 @@ class JsonLanding:
 
 def read_whole_files(spark: SparkSession, landing: str, paths: list[str]) -> DataFrame:
     """(``_file``, ``body``) of files under ``landing``, each read whole."""
-    return spark.read.text(paths, wholetext=True).select(
+    return small_files_session(spark).read.text(paths, wholetext=True).select(
         relative_file(spark, landing).alias("_file"), F.col("value").alias("body")
     )
 

@@ -12,6 +12,7 @@ from cohortkit.session import fresh_folder
 from cohortkit.sources.csv import load_lab_exports
 from cohortkit.sources.files import landed_files
 from cohortkit.sources.storage import BatchTable, _fs
+from cohortkit.streaming.labs import ingest_lab_stream
 
 AT = dt.datetime(2027, 1, 1)
 RAW = "result_id string, patient_id string, test_name string, test_value string, collected_at timestamp_ntz, " \
@@ -86,3 +87,35 @@ def test_files_are_listed_by_spark_and_loaded_once(spark):
     raw = BatchTable(spark, fresh_folder(spark, "raw"))
     assert load_lab_exports(spark, landing, raw, AT, folder="exports/").count() == 2
     assert load_lab_exports(spark, landing, raw, AT, folder="exports/").count() == 0
+
+
+def most_tasks(spark, group):
+    """The number of tasks in the largest stage of a job group."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize("path", ["export"])
+def test_many_small_files_take_few_tasks(spark, path):
+    root, files = fresh_folder(spark, "small-files"), 150
+    fs, folder = _fs(spark, f"{root}/landing/labs")
+    fs.mkdirs(folder)
+    for i in range(files):
+        out = fs.create(_fs(spark, f"{root}/landing/labs/{i}.csv")[1])
+        out.write(f"result_id,patient_id,test_name,test_value,collected_at\nR{i},P1,PSA,1,\n".encode())
+        out.close()
+    before = spark.conf.getAll
+    raw = BatchTable(spark, f"{root}/raw")
+    if path == "export":
+        spark.sparkContext.setJobGroup(root, "load of many small files")
+        load_lab_exports(spark, f"{root}/landing", raw, AT)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        group = root
+    else:
+        query = ingest_lab_stream(spark, f"{root}/landing", "labs", raw, f"{root}/checkpoint")
+        query.awaitTermination()
+        group = query.runId
+    assert sorted(row["result_id"] for row in raw.read(RAW).collect()) == sorted(f"R{i}" for i in range(files))
+    assert most_tasks(spark, group) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == before
