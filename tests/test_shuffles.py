@@ -96,7 +96,7 @@ def most_tasks(spark, group):
     return max(stage.numTasks for stage in stages if stage)
 
 
-@pytest.mark.parametrize("path", ["export"])
+@pytest.mark.parametrize("path", ["export", "stream"])
 def test_many_small_files_take_few_tasks(spark, path):
     root, files = fresh_folder(spark, "small-files"), 150
     fs, folder = _fs(spark, f"{root}/landing/labs")
